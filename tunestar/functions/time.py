@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def epoch_ms_to_timestamp(ms: Column | str) -> Column:
     """Epoch milliseconds -> zoneless UTC timestamp, milliseconds kept."""
     ms = F.col(ms) if isinstance(ms, str) else ms
-    return F.timestamp_add("MILLISECOND", ms, _EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", ms, _epoch_ntz())
 
 
 def utc_date(ms: Column | str) -> Column:

@@ -32,7 +32,6 @@ from tunestar.plans.build import StarBuild
 from tunestar.plans.star import PlayMatches, plays
 from tunestar.schemas import ARRIVAL_ORDER, LOG_EVENT_FIELDS, PRIMARY_KEYS
 
-_FANOUT = PlayMatches.fanout()
 
 
 def _fact_counts(build: StarBuild, *keys: Column | str, timed: bool = False) -> DataFrame:
@@ -41,7 +40,7 @@ def _fact_counts(build: StarBuild, *keys: Column | str, timed: bool = False) ->
     if timed:
         counted = counted.where(F.col("__has_time"))
     names = [c for c in counted.columns if c not in ("song", "length", "artist", "lines", "songs", "artists", "__has_time")]
-    return counted.groupBy(*names).agg(F.sum(F.col("lines") * _FANOUT).alias("plays"))
+    return counted.groupBy(*names).agg(F.sum(F.col("lines") * PlayMatches.fanout()).alias("plays"))
 
 
 def _timed_parts(build: StarBuild, *parts: Column) -> list[Column]:
@@ -149,7 +148,7 @@ def plays_by_day(build: StarBuild) -> DataFrame:
     )
     return counted.groupBy("play_date").agg(
         F.sum("lines").cast("long").alias("plays"),
-        F.sum(F.col("lines") * _FANOUT).cast("long").alias("facts"),
+        F.sum(F.col("lines") * PlayMatches.fanout()).cast("long").alias("facts"),
     )
 
 
@@ -201,7 +200,7 @@ def match_outcomes(build: StarBuild) -> DataFrame:
 def fanout_report(build: StarBuild) -> DataFrame:
     """Play lines per number of fact rows they produce."""
     counted = build.matches.counted()
-    return counted.groupBy(_FANOUT.cast("long").alias("facts_per_play")).agg(
+    return counted.groupBy(PlayMatches.fanout().cast("long").alias("facts_per_play")).agg(
         F.sum("lines").cast("long").alias("plays")
     )
 
@@ -211,7 +210,7 @@ def resolution_counts(build: StarBuild) -> DataFrame:
     song and an artist)."""
     counted = build.matches.counted()
     return counted.agg(
-        F.coalesce(F.sum(F.col("lines") * _FANOUT), F.lit(0)).cast("long").alias("facts"),
+        F.coalesce(F.sum(F.col("lines") * PlayMatches.fanout()), F.lit(0)).cast("long").alias("facts"),
         F.coalesce(F.sum(F.col("lines") * F.col("songs") * F.col("artists")), F.lit(0))
         .cast("long")
         .alias("resolved"),
