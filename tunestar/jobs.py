@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.plans import reports, star
+from tunestar.plans import merges, quality, reports, star, warehouse
 from tunestar.plans.build import StarBuild
-from tunestar.sources import read_log_events, read_song_records
+from tunestar.plans.warehouse import Warehouse
+from tunestar.schemas import STAR_TABLES
+from tunestar.sources import RawSources, read_log_events, read_song_records, read_stored_table
 
 
 def _build(spark: SparkSession, source_dir: str) -> StarBuild:
@@ -184,3 +186,176 @@ def lookup_song_exact(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_resolved_plays(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = reports.resolution_counts(_build(spark, source_dir))
     return counts.select("facts", "resolved", (F.col("resolved") > 0).alias("ok"))
+
+
+# ------------------------------------------------------------------- checks
+
+
+def _built_tables(build: StarBuild, numbered: bool = True) -> dict[str, DataFrame]:
+    fact = build.songplays() if numbered else build.fact_rows().select(
+        F.lit(0).cast("long").alias("songplay_id"), *build.fact_rows().columns
+    )
+    return {
+        "songs": build.songs,
+        "artists": build.artists,
+        "time": build.time,
+        "users": build.users,
+        "songplays": fact,
+    }
+
+
+def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key violations of the five tables this load would write."""
+    return quality.primary_key_checks(_built_tables(_build(spark, source_dir)))
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nulls in the declared NOT NULL columns of the tables this load builds."""
+    build = _build(spark, source_dir)
+    dims = {"users": build.users, "songs": build.songs, "artists": build.artists}
+    return quality.fact_null_checks(build).unionByName(quality.not_null_checks(dims))
+
+
+def check_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Declared against built column types, and source values that do not convert."""
+    build = _build(spark, source_dir)
+    return quality.type_checks(_built_tables(build, numbered=False), build.events)
+
+
+def check_append_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key collisions of appending this load's tables to the stored snapshot."""
+    build = _build(spark, source_dir)
+    stored = {t: read_stored_table(spark, source_dir, t) for t in STAR_TABLES}
+    return quality.append_collisions(
+        stored, _built_tables(build, numbered=False), reports.resolution_counts(build)
+    )
+
+
+def check_replay_safe(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the same batch twice into the stored snapshot; the second merge
+    must change nothing."""
+    from tunestar.operators import count_unmatched_rows
+
+    raw = RawSources.from_folder(spark, source_dir)
+    steps = {
+        "songs": lambda t: merges.insert_new_songs(t, raw.records),
+        "artists": lambda t: merges.insert_new_artists(t, raw.records),
+        "time": lambda t: merges.insert_new_times(t, raw.events),
+        "users": lambda t: merges.upsert_users(t, raw.events),
+    }
+    parts = []
+    for name, merge in steps.items():
+        first = merge(read_stored_table(spark, source_dir, name))
+        second = merge(first)
+        counts = (
+            first.select(F.lit(1).alias("a"), F.lit(0).alias("b"))
+            .unionByName(second.select(F.lit(0).alias("a"), F.lit(1).alias("b")))
+            .agg(F.sum("a").alias("rows_after_first"), F.sum("b").alias("rows_after_second"))
+        )
+        diff = count_unmatched_rows(first, second)
+        both = counts.select(
+            "rows_after_first", "rows_after_second", F.lit(None).cast("long").alias("rows_changed")
+        ).unionByName(
+            diff.select(
+                F.lit(None).cast("long").alias("rows_after_first"),
+                F.lit(None).cast("long").alias("rows_after_second"),
+                F.col("unmatched").alias("rows_changed"),
+            )
+        )
+        parts.append(
+            both.agg(
+                F.max("rows_after_first").cast("long").alias("rows_after_first"),
+                F.max("rows_after_second").cast("long").alias("rows_after_second"),
+                F.max("rows_changed").cast("long").alias("rows_changed"),
+            ).select(F.lit(name).alias("table_name"), "*")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# ---------------------------------------------------------------- warehouse
+
+
+def run_etl(spark: SparkSession, source_dir: str, namespace: str = "music") -> DataFrame:
+    """Rebuild the star in ``namespace`` from the raw tables in ``source_dir``."""
+    return warehouse.run_etl(Warehouse(spark, namespace), RawSources.from_folder(spark, source_dir))
+
+
+def load_song_catalog(spark: SparkSession, source_dir: str, namespace: str = "music") -> DataFrame:
+    """Load only the catalog group (songs, artists) into ``namespace``."""
+    wh = Warehouse(spark, namespace)
+    wh.create_tables()
+    return warehouse.load_song_catalog(wh, read_song_records(spark, source_dir))
+
+
+def load_activity_log(spark: SparkSession, source_dir: str, namespace: str = "music") -> DataFrame:
+    """Load only the log group (time, users, songplays) into ``namespace``."""
+    wh = Warehouse(spark, namespace)
+    wh.create_tables()
+    raw = RawSources.from_folder(spark, source_dir)
+    return warehouse.load_activity_log(wh, raw.records, raw.events)
+
+
+def list_tables(spark: SparkSession, source_dir: str, namespace: str = "music") -> DataFrame:
+    """Rebuild the star, then list the namespace's tables."""
+    run_etl(spark, source_dir, namespace).collect()
+    return Warehouse(spark, namespace).list_tables()
+
+
+def export_star_delimited(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the five built tables as pipe-delimited text in a run folder of
+    the shared checkpoint location, read them back and compare."""
+    from tunestar.operators.staging import Stage
+
+    stage = Stage(spark, "export")
+    tables = _built_tables(_build(spark, source_dir))
+    return warehouse.export_delimited(tables, stage.path("text"))
+
+
+def incremental_load(spark: SparkSession, source_dir: str, namespace: str = "music") -> DataFrame:
+    """Merge the raw batch in ``source_dir`` into the stored tables of ``namespace``."""
+    return warehouse.incremental_load(Warehouse(spark, namespace), RawSources.from_folder(spark, source_dir))
+
+
+def insert_new_songs_into(wh: "Warehouse", source_dir: str) -> DataFrame:
+    """Append the batch's unseen songs to the stored ``songs`` and return it."""
+    records = read_song_records(wh.spark, source_dir)
+    return warehouse.append_new_rows(wh, "songs", merges.new_songs(wh.table("songs"), records))
+
+
+def insert_new_artists_into(wh: "Warehouse", source_dir: str) -> DataFrame:
+    """Append the batch's unseen artists to the stored ``artists`` and return it."""
+    records = read_song_records(wh.spark, source_dir)
+    return warehouse.append_new_rows(wh, "artists", merges.new_artists(wh.table("artists"), records))
+
+
+def insert_new_times_into(wh: "Warehouse", source_dir: str) -> DataFrame:
+    """Append the batch's unseen play instants to the stored ``time``."""
+    events = read_log_events(wh.spark, source_dir)
+    return warehouse.append_new_rows(wh, "time", merges.new_times(wh.table("time"), events))
+
+
+def upsert_users_into(wh: "Warehouse", source_dir: str) -> DataFrame:
+    """Replace the stored ``users`` with their merge with the batch."""
+    events = read_log_events(wh.spark, source_dir)
+    return warehouse.replace_table(wh, "users", merges.upsert_users(wh.table("users"), events))
+
+
+def append_songplays_into(wh: "Warehouse", source_dir: str) -> DataFrame:
+    """Append this load's facts with ids after the stored maximum."""
+    build = _build(wh.spark, source_dir)
+    start = merges.next_ids_start(wh.table("songplays"))
+    new = star.number_facts(build.fact_rows(), start=start)
+    return warehouse.append_new_rows(wh, "songplays", new)
+
+
+def insert_new_songplays_into(wh: "Warehouse", source_dir: str) -> DataFrame:
+    """Insert this load's facts, numbered 1..N by the fact build, whose id is
+    not stored yet; stored facts never change."""
+    batch = _build(wh.spark, source_dir).songplays()
+    stored = wh.table("songplays")
+    merged = merges.insert_new_songplays(stored, batch)
+    new = merged.join(stored.select("songplay_id"), "songplay_id", "left_anti")
+    return warehouse.append_new_rows(wh, "songplays", new)
