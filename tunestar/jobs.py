@@ -359,3 +359,48 @@ def insert_new_songplays_into(wh: "Warehouse", source_dir: str) -> DataFrame:
     merged = merges.insert_new_songplays(stored, batch)
     new = merged.join(stored.select("songplay_id"), "songplay_id", "left_anti")
     return warehouse.append_new_rows(wh, "songplays", new)
+
+
+# ------------------------------------------------------- approximate / learned
+
+
+def approx_daily_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tunestar.plans import approximate
+
+    return approximate.approx_daily_listeners(read_log_events(spark, source_dir))
+
+
+def approx_distinct_songs_played(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tunestar.plans import approximate
+
+    return approximate.approx_distinct_songs_played(read_log_events(spark, source_dir))
+
+
+def approx_session_length_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tunestar.plans import approximate
+
+    return approximate.approx_session_length_quantiles(read_log_events(spark, source_dir))
+
+
+def approx_top_songs(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tunestar.plans import approximate
+
+    return approximate.approx_top_songs(read_log_events(spark, source_dir))
+
+
+def artist_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tunestar.plans import identity
+
+    return identity.artist_identity_clusters(read_song_records(spark, source_dir))
+
+
+def recommend_songs(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tunestar.plans import learning
+
+    return learning.recommend_songs(_build(spark, source_dir))
+
+
+def predict_upgrade(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tunestar.plans import learning
+
+    return learning.predict_upgrade(read_log_events(spark, source_dir))
