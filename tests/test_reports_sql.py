@@ -68,3 +68,18 @@ def test_fact_rows_match_sql_apart_from_ids(spark, small_dir, name):
     assert_same(df, small_dir, sql, drop=("songplay_id",))
     ids = [r[0] for r in df.select("songplay_id").collect()]
     assert sorted(ids) == list(range(1, len(ids) + 1))
+
+
+MERGE_AND_CHECK_CASES = {
+    "check_primary_keys": q.CHECK_PRIMARY_KEYS_SQL,
+    "check_not_null": q.CHECK_NOT_NULL_SQL,
+    "check_types": q.CHECK_TYPES_SQL,
+    "check_append_collisions": q.CHECK_APPEND_COLLISIONS_SQL,
+    "check_replay_safe": q.CHECK_REPLAY_SAFE_SQL,
+    "export_star_delimited": q.EXPORT_STAR_DELIMITED_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(MERGE_AND_CHECK_CASES))
+def test_check_jobs_match_sql(spark, small_dir, name):
+    assert_same(getattr(jobs, name)(spark, small_dir), small_dir, MERGE_AND_CHECK_CASES[name])

@@ -287,3 +287,196 @@ FROM plays p
 JOIN (SELECT s.*, a.name FROM songs s JOIN artists a USING (artist_id)) s
   ON s.title = p.song AND s.name = p.artist AND s.duration = p.length
 """
+
+# ------------------------------------------------------------------ merges
+
+_BATCH_USERS = """
+b AS (
+  SELECT CAST(userId AS BIGINT) AS user_id, firstName, lastName, gender, level, src_file, src_line
+  FROM listen_log
+  WHERE page = 'NextSong' AND userId IS NOT NULL AND firstName IS NOT NULL
+    AND lastName IS NOT NULL AND gender IS NOT NULL AND level IS NOT NULL AND userId <> ''),
+firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY src_file, src_line) AS rn FROM b)
+  WHERE rn = 1),
+lasts AS (
+  SELECT user_id, level FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY src_file DESC, src_line DESC) AS rn
+    FROM b) WHERE rn = 1),
+merged_users AS (
+  SELECT coalesce(k.user_id, f.user_id) AS user_id,
+         CASE WHEN k.user_id IS NOT NULL THEN k.first_name ELSE f.firstName END AS first_name,
+         CASE WHEN k.user_id IS NOT NULL THEN k.last_name ELSE f.lastName END AS last_name,
+         CASE WHEN k.user_id IS NOT NULL THEN k.gender ELSE f.gender END AS gender,
+         CASE WHEN l.user_id IS NOT NULL THEN l.level ELSE k.level END AS level
+  FROM known_users k
+  FULL OUTER JOIN firsts f ON k.user_id = f.user_id
+  LEFT JOIN lasts l ON l.user_id = coalesce(k.user_id, f.user_id))
+"""
+
+UPSERT_USERS_SQL = "WITH " + _BATCH_USERS + "SELECT * FROM merged_users"
+
+_NEW_SONGS = """
+new_songs AS (
+  SELECT song_id, title, artist_id, year, duration FROM (
+    SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY src_file, src_line) AS rn
+    FROM song_files WHERE song_id IS NOT NULL) f
+  WHERE rn = 1 AND song_id NOT IN (SELECT song_id FROM known_songs)),
+merged_songs AS (SELECT * FROM known_songs UNION ALL SELECT * FROM new_songs)
+"""
+
+INSERT_NEW_SONGS_SQL = "WITH " + _NEW_SONGS + "SELECT * FROM merged_songs"
+
+_NEW_ARTISTS = """
+new_artists AS (
+  SELECT artist_id, artist_name AS name, artist_location AS location,
+         artist_latitude AS latitude, artist_longitude AS longitude FROM (
+    SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY src_file, src_line) AS rn
+    FROM song_files WHERE artist_id IS NOT NULL) f
+  WHERE rn = 1 AND artist_id NOT IN (SELECT artist_id FROM known_artists)),
+merged_artists AS (SELECT * FROM known_artists UNION ALL SELECT * FROM new_artists)
+"""
+
+INSERT_NEW_ARTISTS_SQL = "WITH " + _NEW_ARTISTS + "SELECT * FROM merged_artists"
+
+INSERT_NEW_TIMES_SQL = STAR_CTES + """
+SELECT * FROM known_times
+UNION ALL
+SELECT * FROM time WHERE start_time NOT IN (SELECT start_time FROM known_times)
+"""
+
+CHECK_REPLAY_SAFE_SQL = STAR_CTES + "," + _BATCH_USERS + "," + _NEW_SONGS + "," + _NEW_ARTISTS + """,
+merged_times AS (
+  SELECT * FROM known_times
+  UNION ALL SELECT * FROM time WHERE start_time NOT IN (SELECT start_time FROM known_times))
+SELECT 'songs' AS table_name, count(*) AS rows_after_first, count(*) AS rows_after_second,
+       CAST(0 AS BIGINT) AS rows_changed FROM merged_songs
+UNION ALL SELECT 'artists', count(*), count(*), 0 FROM merged_artists
+UNION ALL SELECT 'time', count(*), count(*), 0 FROM merged_times
+UNION ALL SELECT 'users', count(*), count(*), 0 FROM merged_users
+"""
+
+# -------------------------------------------------------- loads and checks
+
+_STAR_COUNTS = """
+SELECT 'songs' AS table_name, count(*) AS row_count FROM songs
+UNION ALL SELECT 'artists', count(*) FROM artists
+UNION ALL SELECT 'time', count(*) FROM time
+UNION ALL SELECT 'users', count(*) FROM users
+UNION ALL SELECT 'songplays', count(*) FROM facts
+"""
+
+# Row counts of a rebuild whose two groups both pass their checks.
+RUN_ETL_SQL = STAR_CTES + _STAR_COUNTS
+
+LOAD_SONG_CATALOG_SQL = STAR_CTES + """
+SELECT 'songs' AS table_name, count(*) AS row_count FROM songs
+UNION ALL SELECT 'artists', count(*) FROM artists
+"""
+
+LOAD_ACTIVITY_LOG_SQL = STAR_CTES + """
+SELECT 'time' AS table_name, count(*) AS row_count FROM time
+UNION ALL SELECT 'users', count(*) FROM users
+UNION ALL SELECT 'songplays', count(*) FROM facts
+"""
+
+LIST_TABLES_SQL = """
+SELECT * FROM (VALUES ('songplays'), ('users'), ('songs'), ('artists'), ('time')) t(table_name)
+"""
+
+CHECK_PRIMARY_KEYS_SQL = STAR_CTES + """
+SELECT 'songs' AS table_name, 'song_id' AS column_name, 'primary_key' AS rule,
+       coalesce(sum(n) FILTER (WHERE k IS NULL OR n > 1), 0)::BIGINT AS violations
+FROM (SELECT song_id AS k, count(*) AS n FROM songs GROUP BY 1)
+UNION ALL
+SELECT 'artists', 'artist_id', 'primary_key', coalesce(sum(n) FILTER (WHERE k IS NULL OR n > 1), 0)::BIGINT
+FROM (SELECT artist_id AS k, count(*) AS n FROM artists GROUP BY 1)
+UNION ALL
+SELECT 'time', 'start_time', 'primary_key', coalesce(sum(n) FILTER (WHERE k IS NULL OR n > 1), 0)::BIGINT
+FROM (SELECT start_time AS k, count(*) AS n FROM time GROUP BY 1)
+UNION ALL
+SELECT 'users', 'user_id', 'primary_key', coalesce(sum(n) FILTER (WHERE k IS NULL OR n > 1), 0)::BIGINT
+FROM (SELECT user_id AS k, count(*) AS n FROM users GROUP BY 1)
+UNION ALL
+SELECT 'songplays', 'songplay_id', 'primary_key', CAST(0 AS BIGINT)
+"""
+
+CHECK_NOT_NULL_SQL = STAR_CTES + """
+SELECT 'songplays' AS table_name, 'start_time' AS column_name, 'not_null' AS rule,
+       count(*) FILTER (WHERE start_time IS NULL) AS violations FROM facts
+UNION ALL SELECT 'songplays', 'user_id', 'not_null', count(*) FILTER (WHERE user_id IS NULL) FROM facts
+UNION ALL SELECT 'users', 'first_name', 'not_null', count(*) FILTER (WHERE first_name IS NULL) FROM users
+UNION ALL SELECT 'users', 'last_name', 'not_null', count(*) FILTER (WHERE last_name IS NULL) FROM users
+UNION ALL SELECT 'songs', 'title', 'not_null', count(*) FILTER (WHERE title IS NULL) FROM songs
+UNION ALL SELECT 'songs', 'artist_id', 'not_null', count(*) FILTER (WHERE artist_id IS NULL) FROM songs
+UNION ALL SELECT 'songs', 'duration', 'not_null', count(*) FILTER (WHERE duration IS NULL) FROM songs
+UNION ALL SELECT 'artists', 'name', 'not_null', count(*) FILTER (WHERE name IS NULL) FROM artists
+"""
+
+CHECK_TYPES_SQL = """
+WITH declared(table_name, column_name, declared_type) AS (VALUES
+  ('songplays', 'songplay_id', 'bigint'), ('songplays', 'start_time', 'timestamp_ntz'),
+  ('songplays', 'user_id', 'bigint'), ('songplays', 'level', 'string'),
+  ('songplays', 'song_id', 'string'), ('songplays', 'artist_id', 'string'),
+  ('songplays', 'session_id', 'string'), ('songplays', 'location', 'string'),
+  ('songplays', 'user_agent', 'string'),
+  ('users', 'user_id', 'bigint'), ('users', 'first_name', 'string'),
+  ('users', 'last_name', 'string'), ('users', 'gender', 'string'), ('users', 'level', 'string'),
+  ('songs', 'song_id', 'string'), ('songs', 'title', 'string'), ('songs', 'artist_id', 'string'),
+  ('songs', 'year', 'int'), ('songs', 'duration', 'double'),
+  ('artists', 'artist_id', 'string'), ('artists', 'name', 'string'),
+  ('artists', 'location', 'string'), ('artists', 'latitude', 'double'),
+  ('artists', 'longitude', 'double'),
+  ('time', 'start_time', 'timestamp_ntz'), ('time', 'hour', 'int'), ('time', 'day', 'int'),
+  ('time', 'week', 'int'), ('time', 'month', 'int'), ('time', 'year', 'int'),
+  ('time', 'weekday', 'int')),
+bad AS (
+  SELECT
+    count(*) FILTER (WHERE page = 'NextSong' AND userId IS NOT NULL
+                     AND NOT (regexp_full_match(userId, '[+-]?[0-9]+')
+                              AND TRY_CAST(userId AS BIGINT) IS NOT NULL)) AS songplays,
+    count(*) FILTER (WHERE page = 'NextSong' AND userId IS NOT NULL AND userId <> ''
+                     AND firstName IS NOT NULL AND lastName IS NOT NULL AND gender IS NOT NULL
+                     AND level IS NOT NULL
+                     AND NOT (regexp_full_match(userId, '[+-]?[0-9]+')
+                              AND TRY_CAST(userId AS BIGINT) IS NOT NULL)) AS users
+  FROM listen_log)
+SELECT d.table_name, d.column_name, d.declared_type, d.declared_type AS actual_type,
+       CASE WHEN d.column_name = 'user_id' AND d.table_name = 'songplays' THEN b.songplays
+            WHEN d.column_name = 'user_id' AND d.table_name = 'users' THEN b.users
+            ELSE 0 END::BIGINT AS violations
+FROM declared d, bad b
+"""
+
+CHECK_APPEND_COLLISIONS_SQL = STAR_CTES + """,
+u AS (
+  SELECT 'songs' AS table_name, 'song_id' AS column_name, song_id AS k FROM known_songs
+  UNION ALL SELECT 'songs', 'song_id', song_id FROM songs
+  UNION ALL SELECT 'artists', 'artist_id', artist_id FROM known_artists
+  UNION ALL SELECT 'artists', 'artist_id', artist_id FROM artists
+  UNION ALL SELECT 'time', 'start_time', CAST(start_time AS VARCHAR) FROM known_times
+  UNION ALL SELECT 'time', 'start_time', CAST(start_time AS VARCHAR) FROM time
+  UNION ALL SELECT 'users', 'user_id', CAST(user_id AS VARCHAR) FROM known_users
+  UNION ALL SELECT 'users', 'user_id', CAST(user_id AS VARCHAR) FROM users
+  UNION ALL SELECT 'songplays', 'songplay_id', CAST(songplay_id AS VARCHAR) FROM known_plays
+  UNION ALL SELECT 'songplays', 'songplay_id', CAST(row_number() OVER () AS VARCHAR) FROM facts),
+g AS (SELECT table_name, column_name, k, count(*) AS n FROM u GROUP BY ALL)
+SELECT table_name, column_name,
+       coalesce(sum(n) FILTER (WHERE k IS NULL OR n > 1), 0)::BIGINT AS violations
+FROM g GROUP BY 1, 2
+"""
+
+EXPORT_STAR_DELIMITED_SQL = STAR_CTES + """
+SELECT table_name, row_count AS rows_written, row_count AS rows_read,
+       CAST(0 AS BIGINT) AS rows_differing
+FROM (""" + _STAR_COUNTS + ")"
+
+STREAM_DEDUP_EVENTS_SQL = DEDUP_EVENTS_SQL
+
+STREAM_PLAYS_PER_HOUR_SQL = """
+SELECT date_trunc('hour', make_timestamp(ts * 1000)) AS window_start, count(*) AS plays
+FROM listen_log WHERE page = 'NextSong' AND ts IS NOT NULL GROUP BY 1
+"""
+
+STREAM_USER_UPSERTS_SQL = UPSERT_USERS_SQL
