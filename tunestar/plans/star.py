@@ -28,9 +28,27 @@ def plays(events: DataFrame) -> DataFrame:
     return events.where(is_play("page"))
 
 
+# Record fields the songs and artists dimensions use. Both dimensions derive
+# from one projection of the kept records, so a plan that needs both computes
+# (and shuffles) the kept records once; fields left out are never read.
+KEPT_RECORD_FIELDS = (
+    "song_id",
+    "title",
+    "artist_id",
+    "year",
+    "duration",
+    "artist_name",
+    "artist_location",
+    "artist_latitude",
+    "artist_longitude",
+)
+
+
 def kept_song_records(records: DataFrame) -> DataFrame:
-    """The last catalog record of each non-null ``song_id`` (all columns)."""
-    return keep_last(records.where(F.col("song_id").isNotNull()), ["song_id"])
+    """The last catalog record of each non-null ``song_id``, arrival position
+    and the fields of :data:`KEPT_RECORD_FIELDS` kept."""
+    fields = records.select(*ARRIVAL_ORDER, *KEPT_RECORD_FIELDS)
+    return keep_last(fields.where(F.col("song_id").isNotNull()), ["song_id"])
 
 
 def dim_songs(records: DataFrame) -> DataFrame:
