@@ -20,11 +20,16 @@ from pyspark.sql import types as T
 from tunestar import schemas
 
 
-def _qualified(spark: SparkSession, root: str) -> str:
+def _qualified_path(spark: SparkSession, root: str) -> str:
+    """The path part (no scheme or authority) of ``root`` made absolute."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(root)
-    return str(path.getFileSystem(conf).makeQualified(path).toUri().toString())
+    return str(path.getFileSystem(conf).makeQualified(path).toUri().getPath())
+
+
+# Scheme and authority of a file URI, as in ``file:``, ``file://`` or ``hdfs://host:port``.
+_URI_PREFIX = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
 def read_json_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -34,7 +39,7 @@ def read_json_lines(spark: SparkSession, root: str) -> DataFrame:
     rooted at ``.../song_data`` yields ``song_data/A/B/C/x.json``),
     ``src_line`` (1-based physical line) and ``value`` (the line's text).
     """
-    base = _qualified(spark, root).rstrip("/")
+    base = _qualified_path(spark, root).rstrip("/")
     parent = base.rsplit("/", 1)[0] + "/"
     text = (
         spark.read.option("recursiveFileLookup", "true")
@@ -60,10 +65,10 @@ def read_json_lines(spark: SparkSession, root: str) -> DataFrame:
     )
     # One row per scan split: its size is bounded by the number of scan tasks.
     lines = text.join(F.broadcast(blocks), ["__path", "__block"])
-    rel = F.when(
-        F.col("__path").startswith(parent),
-        F.expr(f"substring(__path, {len(parent) + 1})"),
-    ).otherwise(F.col("__path"))
+    bare = F.regexp_replace(F.col("__path"), _URI_PREFIX, "")
+    rel = F.when(bare.startswith(parent), F.substring(bare, len(parent) + 1, 1 << 30)).otherwise(
+        F.col("__path")
+    )
     return lines.select(
         rel.alias("src_file"),
         (F.col("__first_line") + F.col("__pos") - F.col("__first_pos") + 1)
