@@ -20,8 +20,11 @@ from tunestar.plans import reports
 from tunestar.plans.star import plays
 
 # Relative standard deviations: a few standard deviations stay inside the
-# 5% (daily listeners) and 2% (distinct songs) error the reports promise.
-DAILY_LISTENERS_RSD = 0.01
+# 5% (daily listeners) and 2% (distinct songs) error the reports promise. The
+# daily sketch is finer than the error needs so that small days, where one
+# register collision would already cost 5-10%, almost never see one; it holds
+# about 384 KB per date, and the number of dates is small.
+DAILY_LISTENERS_RSD = 0.002
 DISTINCT_PAIRS_RSD = 0.004
 QUANTILE_ACCURACY = 100_000
 
