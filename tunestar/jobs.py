@@ -404,3 +404,170 @@ def predict_upgrade(spark: SparkSession, source_dir: str) -> DataFrame:
     from tunestar.plans import learning
 
     return learning.predict_upgrade(read_log_events(spark, source_dir))
+
+
+# --------------------------------------------------- operator-level outputs
+# The building blocks of the load, each run over the whole raw tables, so a
+# step of the pipeline can be inspected on its own.
+
+
+def read_song_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog records read with their declared schema."""
+    return read_song_records(spark, source_dir)
+
+
+def read_activity_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log events read with their declared schema."""
+    return read_log_events(spark, source_dir)
+
+
+def union_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both raw inputs in one frame, aligned by column name; a column one side
+    lacks is null on that side's rows."""
+    from tunestar.sources.tables import union_by_name
+
+    return union_by_name([read_song_records(spark, source_dir), read_log_events(spark, source_dir)])
+
+
+def filter_plays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Play events (page exactly ``NextSong``), all fields."""
+    return star.plays(read_log_events(spark, source_dir))
+
+
+def project_songs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every catalog record as a songs row (before deduplication)."""
+    return merges.song_batch(read_song_records(spark, source_dir)).drop("src_file", "src_line")
+
+
+def project_artists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every catalog record as an artists row (before deduplication)."""
+    return merges.artist_batch(read_song_records(spark, source_dir)).drop("src_file", "src_line")
+
+
+def project_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every play as a users row with snake-case names, the id still text."""
+    return star.plays(read_log_events(spark, source_dir)).select(
+        F.col("userId").alias("user_id"),
+        F.col("firstName").alias("first_name"),
+        F.col("lastName").alias("last_name"),
+        "gender",
+        "level",
+    )
+
+
+def drop_incomplete_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Play user rows with all five user fields present (ids may be blank)."""
+    rows = star.plays(read_log_events(spark, source_dir)).select(*star.ARRIVAL_ORDER, *star.USER_FIELDS)
+    return rows.dropna(how="any", subset=list(star.USER_FIELDS))
+
+
+def drop_blank_user_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Complete play user rows whose id is not the empty string."""
+    return star.complete_user_rows(read_log_events(spark, source_dir))
+
+
+def match_song(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per play line, every song with its title and enough duration (null when none)."""
+    build = _build(spark, source_dir)
+    return build.plays.join(build.matches.song_matches(), ["song", "length"], "left").select(
+        "src_file", "src_line", "song_id"
+    )
+
+
+def match_artist(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per play line, every artist with its artist name (null when none)."""
+    build = _build(spark, source_dir)
+    return build.plays.join(build.matches.artist_matches(), "artist", "left").select(
+        "src_file", "src_line", "artist_id"
+    )
+
+
+def join_plays_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows joined to users on user_id and level (the natural join)."""
+    build = _build(spark, source_dir)
+    facts = build.fact_rows().drop("src_file", "src_line")
+    return facts.join(build.users, ["user_id", "level"])
+
+
+def join_plays_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows joined to the time dimension on start_time."""
+    build = _build(spark, source_dir)
+    return build.fact_rows().drop("src_file", "src_line").join(build.time, "start_time")
+
+
+def distinct_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct play instants."""
+    return dim_time(spark, source_dir).select("start_time")
+
+
+def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of each of the five tables this load builds."""
+    build = _build(spark, source_dir)
+    counted = {
+        "songs": build.songs.agg(F.count("*").alias("n")),
+        "artists": build.artists.agg(F.count("*").alias("n")),
+        "time": build.time.agg(F.count("*").alias("n")),
+        "users": build.users.agg(F.count("*").alias("n")),
+        "songplays": reports.resolution_counts(build).select(F.col("facts").alias("n")),
+    }
+    parts = [df.select(F.lit(t).alias("table_name"), F.col("n").cast("long").alias("row_count")) for t, df in counted.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def grouped_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows with a user, counted per (level, hour of day)."""
+    build = _build(spark, source_dir)
+    counted = build.matches.counted("level", F.hour("start_time").alias("hour"), F.col("user_id").isNotNull().alias("__has_user"))
+    return (
+        counted.where(F.col("__has_user"))
+        .groupBy("level", "hour")
+        .agg(F.sum(F.col("lines") * star.PlayMatches.fanout()).cast("long").alias("users"))
+    )
+
+
+def keep_last(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The last log line of each text user id in arrival order, whole row."""
+    from tunestar.operators import keep_last as last
+
+    return last(read_log_events(spark, source_dir), ["userId"])
+
+
+def epoch_ms_to_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each line's epoch-milliseconds time as a zoneless UTC timestamp."""
+    from tunestar.functions import epoch_ms_to_timestamp as to_ts
+
+    ev = read_log_events(spark, source_dir)
+    return ev.select("src_file", "src_line", "ts", to_ts("ts").alias("start_time"))
+
+
+def cast_user_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each line's text user id as a 64-bit integer (null when not one)."""
+    from tunestar.functions import user_id_from_text
+
+    ev = read_log_events(spark, source_dir)
+    return ev.select("src_file", "src_line", "userId", user_id_from_text("userId").alias("user_id"))
+
+
+def cast_session_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each line's session id as decimal text."""
+    ev = read_log_events(spark, source_dir)
+    return ev.select("src_file", "src_line", F.col("sessionId").cast("string").alias("session_id"))
+
+
+def full_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users with their full name (null when a part is null)."""
+    from tunestar.functions import full_name as name
+
+    users = star.dim_users(read_log_events(spark, source_dir))
+    return users.select("user_id", name("first_name", "last_name").alias("full_name"))
+
+
+def play_natural_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every play line with its ``sessionId-ts`` key."""
+    from tunestar.functions import play_natural_key as key
+
+    plays = star.plays(read_log_events(spark, source_dir))
+    return plays.select("src_file", "src_line", key("sessionId", "ts").alias("play_key"))

@@ -480,3 +480,76 @@ FROM listen_log WHERE page = 'NextSong' AND ts IS NOT NULL GROUP BY 1
 """
 
 STREAM_USER_UPSERTS_SQL = UPSERT_USERS_SQL
+
+# ------------------------------------------------------- operator-level views
+
+READ_SONG_CATALOG_SQL = "SELECT * FROM song_files"
+READ_ACTIVITY_LOG_SQL = "SELECT * FROM listen_log"
+UNION_BATCHES_SQL = "SELECT * FROM song_files UNION ALL BY NAME SELECT * FROM listen_log"
+FILTER_PLAYS_SQL = "SELECT * FROM listen_log WHERE page = 'NextSong'"
+PROJECT_SONGS_SQL = "SELECT song_id, title, artist_id, year, duration FROM song_files"
+PROJECT_ARTISTS_SQL = """
+SELECT artist_id, artist_name AS name, artist_location AS location,
+       artist_latitude AS latitude, artist_longitude AS longitude
+FROM song_files
+"""
+PROJECT_USERS_SQL = """
+SELECT userId AS user_id, firstName AS first_name, lastName AS last_name, gender, level
+FROM listen_log WHERE page = 'NextSong'
+"""
+DROP_INCOMPLETE_USERS_SQL = """
+SELECT src_file, src_line, userId, firstName, lastName, gender, level FROM listen_log
+WHERE page = 'NextSong' AND userId IS NOT NULL AND firstName IS NOT NULL
+  AND lastName IS NOT NULL AND gender IS NOT NULL AND level IS NOT NULL
+"""
+DROP_BLANK_USER_IDS_SQL = DROP_INCOMPLETE_USERS_SQL + " AND userId <> ''"
+MATCH_SONG_SQL = STAR_CTES + """
+SELECT p.src_file, p.src_line, s.song_id
+FROM plays p LEFT JOIN songs s ON p.song = s.title AND p.length <= s.duration
+"""
+MATCH_ARTIST_SQL = STAR_CTES + """
+SELECT p.src_file, p.src_line, a.artist_id FROM plays p LEFT JOIN artists a ON p.artist = a.name
+"""
+JOIN_PLAYS_USERS_SQL = STAR_CTES + """
+SELECT f.user_id, f.level, f.start_time, f.song_id, f.artist_id, f.session_id, f.location,
+       f.user_agent, u.first_name, u.last_name, u.gender
+FROM facts f JOIN users u ON f.user_id = u.user_id AND f.level = u.level
+"""
+JOIN_PLAYS_TIME_SQL = STAR_CTES + """
+SELECT f.start_time, f.user_id, f.level, f.song_id, f.artist_id, f.session_id, f.location,
+       f.user_agent, t.hour, t.day, t.week, t.month, t.year, t.weekday
+FROM facts f JOIN time t ON f.start_time = t.start_time
+"""
+DISTINCT_TIMES_SQL = STAR_CTES + "SELECT start_time FROM time"
+TABLE_ROW_COUNTS_SQL = STAR_CTES + _STAR_COUNTS
+GROUPED_COUNT_SQL = STAR_CTES + """
+SELECT level, CAST(hour(start_time) AS INTEGER) AS hour, count(user_id) AS users
+FROM facts WHERE user_id IS NOT NULL GROUP BY 1, 2
+"""
+KEEP_LAST_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY userId ORDER BY src_file DESC, src_line DESC) AS rn
+  FROM listen_log) WHERE rn = 1
+"""
+EPOCH_MS_TO_TIMESTAMP_SQL = """
+SELECT src_file, src_line, ts, make_timestamp(ts * 1000) AS start_time FROM listen_log
+"""
+CAST_USER_ID_SQL = """
+SELECT src_file, src_line, userId,
+       CASE WHEN regexp_full_match(userId, '[+-]?[0-9]+') THEN TRY_CAST(userId AS BIGINT) END AS user_id
+FROM listen_log
+"""
+CAST_SESSION_ID_SQL = "SELECT src_file, src_line, CAST(sessionId AS VARCHAR) AS session_id FROM listen_log"
+FULL_NAME_SQL = STAR_CTES + "SELECT user_id, first_name || ' ' || last_name AS full_name FROM users"
+PLAY_NATURAL_KEY_SQL = """
+SELECT src_file, src_line, CAST(sessionId AS VARCHAR) || '-' || CAST(ts AS VARCHAR) AS play_key
+FROM listen_log WHERE page = 'NextSong'
+"""
+PROJECT_PLAYS_SQL = """
+SELECT src_file, src_line, make_timestamp(ts * 1000) AS start_time,
+       CASE WHEN regexp_full_match(userId, '[+-]?[0-9]+') THEN TRY_CAST(userId AS BIGINT) END AS user_id,
+       level, song, artist, CAST(sessionId AS VARCHAR) AS session_id, location,
+       userAgent AS user_agent, length
+FROM listen_log WHERE page = 'NextSong'
+"""
+BULK_APPEND_SQL = DIM_SONGS_SQL

@@ -304,6 +304,27 @@ def append_new_rows(warehouse: Warehouse, table: str, new_rows: DataFrame) -> Da
     return warehouse.table(table)
 
 
+def append_by_position(
+    warehouse: Warehouse, table: str, df: DataFrame, columns: list[str] | None = None
+) -> DataFrame:
+    """Append ``df`` to a stored table, binding its columns by position to
+    ``columns`` (default: all of the table's columns, in order). Table columns
+    not named get nulls; values are cast to the declared types."""
+    schema = STAR_TABLES[table]
+    names = columns or schema.fieldNames()
+    if len(names) != len(df.columns):
+        raise ValueError(f"{len(df.columns)} columns given for {len(names)} target columns")
+    bound = df.toDF(*names)
+    rows = bound.select(
+        *[
+            (F.col(f.name) if f.name in names else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+    warehouse.append({table: rows})
+    return warehouse.table(table)
+
+
 def replace_table(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
     """Replace a stored table with rows computed from it (staged first)."""
     stage = Stage(warehouse.spark, f"replace-{table}")

@@ -54,3 +54,11 @@ class RawSources:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "RawSources":
         return cls(read_song_records(spark, folder), read_log_events(spark, folder))
+
+
+def union_by_name(frames: list[DataFrame]) -> DataFrame:
+    """Union-all of frames aligned by column name; missing columns are null."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
