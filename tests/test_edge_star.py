@@ -122,3 +122,26 @@ def test_non_integer_user_id_stops_users(spark):
     build = StarBuild(fx.song_records(spark), fx.log_events(spark, bad))
     with pytest.raises(Exception, match="not an integer"):
         build.users.collect()
+
+
+def test_salted_fact_join_gives_the_same_rows(spark):
+    from tunestar.operators import count_unmatched_rows
+    from tunestar.plans import star
+
+    records, events = fx.song_records(spark), fx.log_events(spark)
+    plain = star.PlayMatches(star.staged_plays(events), star.dim_songs(records), star.dim_artists(records))
+    salted = star.PlayMatches(
+        star.staged_plays(events), star.dim_songs(records), star.dim_artists(records),
+        hot_key_rows=1, salt_buckets=4,
+    )
+    assert count_unmatched_rows(plain.fact_rows(), salted.fact_rows()).first()["unmatched"] == 0
+    assert salted.fact_rows().count() == 8
+
+
+def test_salted_fact_join_on_real_tables(spark, small_dir):
+    from tunestar.operators import count_unmatched_rows
+    from tunestar.plans import star
+
+    build = StarBuild.from_folder(spark, small_dir)
+    salted = star.PlayMatches(build.plays, build.songs, build.artists, hot_key_rows=5, salt_buckets=8)
+    assert count_unmatched_rows(build.fact_rows(), salted.fact_rows()).first()["unmatched"] == 0

@@ -1,0 +1,59 @@
+"""Skew-aware joins: split hot keys over several tasks by salting.
+
+A key that holds a large share of the left side would put all of its rows in
+one reduce task. Here the hottest keys (at most ``limit`` of them, each with
+at least ``min_rows`` rows) are named up front from per-key counts; left rows
+with such a key get a salt in ``[0, buckets)`` from a hash of stable row
+columns (the same salt on every retry), and the right side's rows for those
+keys are repeated once per salt. All other keys keep salt 0. The join result is
+unchanged; only its work is spread.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_HOT = "__hot"
+_SALT = "__salt"
+
+
+def hot_keys(
+    key_counts: DataFrame, keys: Sequence[str], count_col: str, min_rows: int, limit: int
+) -> DataFrame:
+    """The ``limit`` largest keys holding at least ``min_rows`` rows. The
+    result has at most ``limit`` rows whatever the data, so it may be
+    broadcast."""
+    big = key_counts.where(F.col(count_col) >= F.lit(min_rows))
+    return big.orderBy(F.desc(count_col)).limit(limit).select(*keys)
+
+
+def salted_left_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    hot: DataFrame,
+    buckets: int,
+    salt_from: Sequence[str],
+) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` USING ``keys``, with hot keys salted.
+
+    ``hot`` lists the hot keys (bounded, see :func:`hot_keys`); ``salt_from``
+    are left columns whose hash spreads a hot key's rows over ``buckets``.
+    """
+    keys = list(keys)
+    flags = F.broadcast(hot.select(*keys).distinct().withColumn(_HOT, F.lit(True)))
+    salted_left = left.join(flags, keys, "left").withColumn(
+        _SALT,
+        F.when(
+            F.col(_HOT).isNotNull(),
+            F.pmod(F.xxhash64(*[F.col(c) for c in salt_from]), F.lit(buckets)),
+        ).otherwise(F.lit(0)),
+    ).drop(_HOT)
+    spread = F.when(
+        F.col(_HOT).isNotNull(), F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))
+    ).otherwise(F.array(F.lit(0).cast("long")))
+    salted_right = right.join(flags, keys, "left").withColumn(_SALT, F.explode(spread)).drop(_HOT)
+    return salted_left.join(salted_right, [*keys, _SALT], "left").drop(_SALT)

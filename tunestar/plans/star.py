@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tunestar.functions import epoch_ms_to_timestamp, is_play, time_parts, user_id_from_text
 from tunestar.operators import dense_ids, keep_last
+from tunestar.operators.skew import hot_keys, salted_left_join
 from tunestar.operators.staging import Stage
 from tunestar.schemas import ARRIVAL_ORDER, ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 
@@ -157,18 +158,47 @@ class PlayMatches:
     and a hit song played millions of times is one row here.
     """
 
-    def __init__(self, play_rows: DataFrame, songs: DataFrame, artists: DataFrame):
+    # A match key with at least this many plays is split over several tasks
+    # in the fact join; at most ``HOT_KEY_LIMIT`` keys per side are split.
+    HOT_KEY_ROWS = 2_000_000
+    HOT_KEY_LIMIT = 1_000
+    SALT_BUCKETS = 64
+
+    def __init__(
+        self,
+        play_rows: DataFrame,
+        songs: DataFrame,
+        artists: DataFrame,
+        hot_key_rows: int | None = None,
+        salt_buckets: int | None = None,
+    ):
         self.plays = play_rows
         self.songs = songs
         self.artists = artists
+        self.hot_key_rows = hot_key_rows or self.HOT_KEY_ROWS
+        self.salt_buckets = salt_buckets or self.SALT_BUCKETS
 
-    def song_matches(self) -> DataFrame:
-        """(song, length, song_id) for every matching song of each key."""
-        keys = (
+    def song_key_counts(self) -> DataFrame:
+        """Plays per non-null (song, length) key (map-side pre-aggregated)."""
+        return (
             self.plays.select("song", "length")
             .where(F.col("song").isNotNull() & F.col("length").isNotNull())
-            .distinct()
+            .groupBy("song", "length")
+            .agg(F.count("*").alias("plays"))
         )
+
+    def artist_key_counts(self) -> DataFrame:
+        """Plays per non-null artist text (map-side pre-aggregated)."""
+        return (
+            self.plays.select("artist")
+            .where(F.col("artist").isNotNull())
+            .groupBy("artist")
+            .agg(F.count("*").alias("plays"))
+        )
+
+    def song_matches(self) -> DataFrame:
+        """(song, length, song_id) for every matching song of each key."""
+        keys = self.song_key_counts().select("song", "length")
         songs = self.songs.select(
             F.col("title").alias("song"), "song_id", "duration"
         ).where(F.col("song").isNotNull() & F.col("duration").isNotNull())
@@ -179,7 +209,7 @@ class PlayMatches:
 
     def artist_matches(self) -> DataFrame:
         """(artist, artist_id) for every artist whose name equals the text."""
-        keys = self.plays.select("artist").where(F.col("artist").isNotNull()).distinct()
+        keys = self.artist_key_counts().select("artist")
         artists = self.artists.select(F.col("name").alias("artist"), "artist_id").where(
             F.col("artist").isNotNull()
         )
@@ -222,13 +252,21 @@ class PlayMatches:
     def fact_rows(self) -> DataFrame:
         """Fact rows without ``songplay_id``, arrival position kept.
 
-        Two left equi-joins on the pre-matched key tables; the plays are
-        shuffled by their key, and adaptive execution splits a partition that
-        a hot key makes too large.
+        Two left equi-joins on the pre-matched key tables. Plays are shuffled
+        by their match key; keys with at least ``hot_key_rows`` plays (a hit
+        song, a prolific artist) are salted over ``salt_buckets`` tasks, with
+        the salt taken from the play's arrival position so a retried task
+        salts identically.
         """
         p = self.plays
-        with_song = p.join(self.song_matches(), ["song", "length"], "left")
-        with_artist = with_song.join(self.artist_matches(), "artist", "left")
+        hot_songs = hot_keys(self.song_key_counts(), ["song", "length"], "plays", self.hot_key_rows, self.HOT_KEY_LIMIT)
+        hot_artists = hot_keys(self.artist_key_counts(), ["artist"], "plays", self.hot_key_rows, self.HOT_KEY_LIMIT)
+        with_song = salted_left_join(
+            p, self.song_matches(), ["song", "length"], hot_songs, self.salt_buckets, ARRIVAL_ORDER
+        )
+        with_artist = salted_left_join(
+            with_song, self.artist_matches(), ["artist"], hot_artists, self.salt_buckets, ARRIVAL_ORDER
+        )
         return with_artist.select(
             *ARRIVAL_ORDER,
             "start_time",
