@@ -30,6 +30,31 @@ def hot_keys(
     return big.orderBy(F.desc(count_col)).limit(limit).select(*keys)
 
 
+def skew_aware_left_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    key_counts: DataFrame,
+    count_col: str,
+    min_rows: int,
+    limit: int,
+    buckets: int,
+    salt_from: Sequence[str],
+) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` USING ``keys``; salted only when some key
+    holds at least ``min_rows`` rows.
+
+    The hot keys are fetched first (at most ``limit`` small rows, so bounded
+    whatever the data); with none, the plain join is planned and adaptive
+    execution handles the rest.
+    """
+    found = hot_keys(key_counts, keys, count_col, min_rows, limit).collect()
+    if not found:
+        return left.join(right, list(keys), "left")
+    hot = left.sparkSession.createDataFrame(found, left.select(*keys).schema)
+    return salted_left_join(left, right, keys, hot, buckets, salt_from)
+
+
 def salted_left_join(
     left: DataFrame,
     right: DataFrame,

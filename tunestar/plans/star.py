@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tunestar.functions import epoch_ms_to_timestamp, is_play, time_parts, user_id_from_text
 from tunestar.operators import dense_ids, keep_last
-from tunestar.operators.skew import hot_keys, salted_left_join
+from tunestar.operators.skew import skew_aware_left_join
 from tunestar.operators.staging import Stage
 from tunestar.schemas import ARRIVAL_ORDER, ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 
@@ -256,16 +256,20 @@ class PlayMatches:
         by their match key; keys with at least ``hot_key_rows`` plays (a hit
         song, a prolific artist) are salted over ``salt_buckets`` tasks, with
         the salt taken from the play's arrival position so a retried task
-        salts identically.
+        salts identically. Finding the hot keys is one small action per side.
         """
-        p = self.plays
-        hot_songs = hot_keys(self.song_key_counts(), ["song", "length"], "plays", self.hot_key_rows, self.HOT_KEY_LIMIT)
-        hot_artists = hot_keys(self.artist_key_counts(), ["artist"], "plays", self.hot_key_rows, self.HOT_KEY_LIMIT)
-        with_song = salted_left_join(
-            p, self.song_matches(), ["song", "length"], hot_songs, self.salt_buckets, ARRIVAL_ORDER
+        common = dict(
+            count_col="plays",
+            min_rows=self.hot_key_rows,
+            limit=self.HOT_KEY_LIMIT,
+            buckets=self.salt_buckets,
+            salt_from=ARRIVAL_ORDER,
         )
-        with_artist = salted_left_join(
-            with_song, self.artist_matches(), ["artist"], hot_artists, self.salt_buckets, ARRIVAL_ORDER
+        with_song = skew_aware_left_join(
+            self.plays, self.song_matches(), ["song", "length"], self.song_key_counts(), **common
+        )
+        with_artist = skew_aware_left_join(
+            with_song, self.artist_matches(), ["artist"], self.artist_key_counts(), **common
         )
         return with_artist.select(
             *ARRIVAL_ORDER,
