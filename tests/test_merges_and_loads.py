@@ -133,3 +133,20 @@ def test_export_round_trip_keeps_odd_text(spark, scratch):
     back = read_delimited(spark, path, ARTISTS)
     assert back.count() == 4
     assert count_unmatched_rows(df, back).first()["unmatched"] == 0
+
+
+def test_incremental_load_with_a_bad_batch_changes_nothing(spark, scratch):
+    wh = _warehouse(spark, scratch)
+    raw = RawSources(fx.song_records(spark), fx.log_events(spark))
+    warehouse.run_etl(wh, raw).collect()
+    before = {t: wh.table(t).count() for t in ("songs", "artists", "time", "users", "songplays")}
+    # A made-up new song without a title.
+    bad_songs = [(7, "S9", None, 60.0, 0, "A7", "Gamma", "", None, None)]
+    more_events = [(9, fx.T0 + 1, "NextSong", "2", "Bo", "Kim", "M", "paid", "Outro", "Gamma", 50.0)]
+    batch = RawSources(
+        fx.song_records(spark, bad_songs, "song_data/Z/z.json"),
+        fx.log_events(spark, more_events, "log_data/2018/11/2018-11-30-events.json"),
+    )
+    got = dict((r.table_name, r.row_count) for r in warehouse.incremental_load(wh, batch).collect())
+    assert got == before
+    assert {r.user_id: r.level for r in wh.table("users").collect()} == {1: "paid", 2: "free"}

@@ -256,8 +256,8 @@ def incremental_load(warehouse: Warehouse, raw: RawSources) -> DataFrame:
     songs, artists and time get only their new keys appended; users are
     replaced by the merge of stored users and the batch; facts are appended
     with ids after the stored maximum. Every merged table is checked (keys and
-    NOT NULL) before any stored table changes; on a failure nothing changes.
-    Returns ``(table_name, row_count)`` after the job.
+    NOT NULL, see :func:`_merge_checks`) before any stored table changes; on a
+    failure nothing changes. Returns ``(table_name, row_count)`` after the job.
     """
     spark = warehouse.spark
     stage = Stage(spark, "merge")
@@ -274,11 +274,7 @@ def incremental_load(warehouse: Warehouse, raw: RawSources) -> DataFrame:
         }
         staged_new = _stage_all(stage, new)
         staged_users = stage.put(merges.upsert_users(stored["users"], raw.events), "users")
-        merged = {t: stored[t].unionByName(staged_new[t]) for t in staged_new}
-        merged["users"] = staged_users
-        failed = quality.failures(
-            quality.primary_key_checks(merged).unionByName(quality.not_null_checks(merged))
-        )
+        failed = quality.failures(_merge_checks(stored, staged_new, staged_users, start))
         if failed:
             for t, c, r, n in failed:
                 log.warning("merge not applied: %s.%s %s violations=%d", t, c, r, n)
@@ -290,6 +286,49 @@ def incremental_load(warehouse: Warehouse, raw: RawSources) -> DataFrame:
     return warehouse.row_counts(tables)
 
 
+def _merge_checks(
+    stored: Mapping[str, DataFrame],
+    new: Mapping[str, DataFrame],
+    users: DataFrame,
+    first_new_id: int,
+) -> DataFrame:
+    """Key and NOT NULL checks of the merged tables, reading only what a merge
+    can break.
+
+    Stored tables passed these checks when they were written, so a key
+    violation of ``stored + new`` involves a new row: the checks cover the new
+    rows plus the stored rows whose key is among the new keys (a semi-join;
+    stored facts are first cut to ids at or above the first new id, which
+    Parquet statistics prune to a few files). ``users`` is replaced whole and
+    is checked whole.
+    """
+    from tunestar.schemas import PRIMARY_KEYS
+
+    parts = []
+    for name, rows in new.items():
+        key = PRIMARY_KEYS[name]
+        stored_keys = stored[name].select(key)
+        if name == "songplays":
+            stored_keys = stored_keys.where(F.col(key) >= F.lit(first_new_id))
+        clashing = stored_keys.join(rows.select(key).where(F.col(key).isNotNull()), key, "left_semi")
+        scope = rows.select(key).unionByName(clashing)
+        parts.append(
+            quality.key_violations(scope, key).select(
+                F.lit(name).alias("table_name"),
+                F.lit(key).alias("column_name"),
+                F.lit("primary_key").alias("rule"),
+                "violations",
+            )
+        )
+    checks = parts[0]
+    for p in parts[1:]:
+        checks = checks.unionByName(p)
+    checks = checks.unionByName(quality.primary_key_checks({"users": users}))
+    with_nn = {n: df for n, df in new.items()}
+    with_nn["users"] = users
+    return checks.unionByName(quality.not_null_checks(with_nn))
+
+
 # ------------------------------------------------------------ merge writers
 
 
