@@ -9,8 +9,9 @@ the build runs once however many checks and writes follow.
 
 Parquet tables have no multi-table transactions. The remaining gap -- a crash
 between two table writes of one group -- is closed by rerunning the rebuild,
-which resets the namespace first and so leaves exactly what one clean run
-leaves.
+which drops and recreates the five tables first and so leaves exactly what
+one clean run leaves. Staged files of a stopped run sit in their own run
+folder under the checkpoint location and are never part of a table.
 """
 
 from __future__ import annotations
@@ -54,19 +55,23 @@ class Warehouse:
     # ------------------------------------------------------------ catalog
 
     def reset(self) -> None:
-        """Drop the namespace with everything in it and recreate it with the
-        five empty typed tables."""
-        self.spark.sql(f"DROP DATABASE IF EXISTS `{self.namespace}` CASCADE")
-        where = f" LOCATION '{self.location}'" if self.location else ""
-        self.spark.sql(f"CREATE DATABASE `{self.namespace}`{where}")
+        """Leave the namespace with the five star tables empty and typed:
+        drop them if present, then create them. Other tables in the namespace
+        are not touched."""
+        self.create_namespace()
+        self.drop_tables()
         self.create_tables()
 
+    def create_namespace(self) -> None:
+        where = f" LOCATION '{self.location}'" if self.location else ""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}`{where}")
+
     def drop_tables(self) -> None:
         for t in STAR_TABLES:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(t)}")
 
     def create_tables(self) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}`")
+        self.create_namespace()
         for t, schema in STAR_TABLES.items():
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(t)} ({ddl(schema)}) USING parquet")
 
