@@ -278,30 +278,43 @@ def check_replay_safe(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- warehouse
 
 
-def run_etl(spark: SparkSession, source_dir: str, namespace: str = "music") -> DataFrame:
-    """Rebuild the star in ``namespace`` from the raw tables in ``source_dir``."""
-    return warehouse.run_etl(Warehouse(spark, namespace), RawSources.from_folder(spark, source_dir))
+def run_etl(
+    spark: SparkSession, source_dir: str, namespace: str = "music", location: str | None = None
+) -> DataFrame:
+    """Rebuild the star in ``namespace`` from the raw tables in ``source_dir``.
 
+    ``location`` places a namespace that does not exist yet; by default it
+    goes under the session's warehouse folder.
+    """
+    wh = Warehouse(spark, namespace, location)
+    return warehouse.run_etl(wh, RawSources.from_folder(spark, source_dir))
 
-def load_song_catalog(spark: SparkSession, source_dir: str, namespace: str = "music") -> DataFrame:
+
+def load_song_catalog(
+    spark: SparkSession, source_dir: str, namespace: str = "music", location: str | None = None
+) -> DataFrame:
     """Load only the catalog group (songs, artists) into ``namespace``."""
-    wh = Warehouse(spark, namespace)
+    wh = Warehouse(spark, namespace, location)
     wh.create_tables()
     return warehouse.load_song_catalog(wh, read_song_records(spark, source_dir))
 
 
-def load_activity_log(spark: SparkSession, source_dir: str, namespace: str = "music") -> DataFrame:
+def load_activity_log(
+    spark: SparkSession, source_dir: str, namespace: str = "music", location: str | None = None
+) -> DataFrame:
     """Load only the log group (time, users, songplays) into ``namespace``."""
-    wh = Warehouse(spark, namespace)
+    wh = Warehouse(spark, namespace, location)
     wh.create_tables()
     raw = RawSources.from_folder(spark, source_dir)
     return warehouse.load_activity_log(wh, raw.records, raw.events)
 
 
-def list_tables(spark: SparkSession, source_dir: str, namespace: str = "music") -> DataFrame:
+def list_tables(
+    spark: SparkSession, source_dir: str, namespace: str = "music", location: str | None = None
+) -> DataFrame:
     """Rebuild the star, then list the namespace's tables."""
-    run_etl(spark, source_dir, namespace).collect()
-    return Warehouse(spark, namespace).list_tables()
+    run_etl(spark, source_dir, namespace, location).collect()
+    return Warehouse(spark, namespace, location).list_tables()
 
 
 def export_star_delimited(spark: SparkSession, source_dir: str) -> DataFrame:
