@@ -83,3 +83,44 @@ MERGE_AND_CHECK_CASES = {
 @pytest.mark.parametrize("name", sorted(MERGE_AND_CHECK_CASES))
 def test_check_jobs_match_sql(spark, small_dir, name):
     assert_same(getattr(jobs, name)(spark, small_dir), small_dir, MERGE_AND_CHECK_CASES[name])
+
+
+def test_preview_rows_are_fact_rows(spark, small_dir):
+    from tests.compare import normalize, sql_rows
+
+    rows = normalize([tuple(r)[1:] for r in jobs.preview(spark, small_dir).collect()])
+    facts = sql_rows(small_dir, q.FACT_ROWS_SQL)
+    assert len(rows) == 5
+    for r in rows:
+        assert r in facts
+
+
+def test_identity_clusters_match_union_find(spark, small_dir):
+    from tests.compare import duck
+
+    links = duck(small_dir).execute(
+        "SELECT artist_id, artist_name FROM song_files WHERE artist_id IS NOT NULL"
+    ).fetchall()
+    parent = {a: a for a, _ in links}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    first_by_name = {}
+    for a, name in links:
+        if name is None:
+            continue
+        if name in first_by_name:
+            ra, rb = find(a), find(first_by_name[name])
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+        else:
+            first_by_name[name] = a
+    size = {}
+    for a in parent:
+        size[find(a)] = size.get(find(a), 0) + 1
+    want = {a: (find(a), size[find(a)]) for a in parent}
+    got = {r.artist_id: (r.cluster_id, r.cluster_size) for r in jobs.artist_identity_clusters(spark, small_dir).collect()}
+    assert got == want

@@ -367,18 +367,40 @@ UNION ALL SELECT 'users', count(*) FROM users
 UNION ALL SELECT 'songplays', count(*) FROM facts
 """
 
-# Row counts of a rebuild whose two groups both pass their checks.
-RUN_ETL_SQL = STAR_CTES + _STAR_COUNTS
-
-LOAD_SONG_CATALOG_SQL = STAR_CTES + """
-SELECT 'songs' AS table_name, count(*) AS row_count FROM songs
-UNION ALL SELECT 'artists', count(*) FROM artists
-"""
-
-LOAD_ACTIVITY_LOG_SQL = STAR_CTES + """
-SELECT 'time' AS table_name, count(*) AS row_count FROM time
-UNION ALL SELECT 'users', count(*) FROM users
-UNION ALL SELECT 'songplays', count(*) FROM facts
+# A group is written only when its tables pass their checks: keys unique and
+# non-null, NOT NULL columns filled, and every play's user id an integer.
+_GROUP_CHECKS = """,
+catalog_bad AS (
+  SELECT (SELECT count(*) FROM songs WHERE title IS NULL OR artist_id IS NULL OR duration IS NULL)
+       + (SELECT count(*) FROM artists WHERE name IS NULL) AS n),
+log_bad AS (
+  SELECT (SELECT count(*) FROM facts WHERE start_time IS NULL OR user_id IS NULL)
+       + (SELECT count(*) FROM plays WHERE userId IS NOT NULL
+            AND NOT (regexp_full_match(userId, '[+-]?[0-9]+') AND TRY_CAST(userId AS BIGINT) IS NOT NULL))
+         AS n),
+written AS (
+  SELECT 'songs' AS table_name, (SELECT count(*) FROM songs) AS row_count, 'catalog' AS grp
+  UNION ALL SELECT 'artists', (SELECT count(*) FROM artists), 'catalog'
+  UNION ALL SELECT 'time', (SELECT count(*) FROM time), 'log'
+  UNION ALL SELECT 'users', (SELECT count(*) FROM users), 'log'
+  UNION ALL SELECT 'songplays', (SELECT count(*) FROM facts), 'log')
+"""
+
+# Row counts of a rebuild: the tables of each group that passed its checks.
+RUN_ETL_SQL = STAR_CTES + _GROUP_CHECKS + """
+SELECT table_name, row_count FROM written
+WHERE (grp = 'catalog' AND (SELECT n FROM catalog_bad) = 0)
+   OR (grp = 'log' AND (SELECT n FROM log_bad) = 0)
+"""
+
+LOAD_SONG_CATALOG_SQL = STAR_CTES + _GROUP_CHECKS + """
+SELECT table_name, row_count FROM written
+WHERE grp = 'catalog' AND (SELECT n FROM catalog_bad) = 0
+"""
+
+LOAD_ACTIVITY_LOG_SQL = STAR_CTES + _GROUP_CHECKS + """
+SELECT table_name, row_count FROM written
+WHERE grp = 'log' AND (SELECT n FROM log_bad) = 0
 """
 
 LIST_TABLES_SQL = """
@@ -553,3 +575,25 @@ SELECT src_file, src_line, make_timestamp(ts * 1000) AS start_time,
 FROM listen_log WHERE page = 'NextSong'
 """
 BULK_APPEND_SQL = DIM_SONGS_SQL
+
+# Row counts after merging the batch into the stored snapshot; when a merged
+# table breaks a key or NOT NULL rule, nothing changes and the stored counts
+# are returned.
+INCREMENTAL_LOAD_SQL = STAR_CTES + "," + _BATCH_USERS + "," + _NEW_SONGS + "," + _NEW_ARTISTS + """,
+new_times AS (SELECT * FROM time WHERE start_time NOT IN (SELECT start_time FROM known_times)),
+bad AS (
+  SELECT (SELECT count(*) FROM new_songs WHERE title IS NULL OR artist_id IS NULL OR duration IS NULL)
+       + (SELECT count(*) FROM new_artists WHERE name IS NULL)
+       + (SELECT count(*) FROM merged_users WHERE first_name IS NULL OR last_name IS NULL)
+       + (SELECT count(*) FROM facts WHERE start_time IS NULL OR user_id IS NULL) AS n)
+SELECT t.table_name, CASE WHEN (SELECT n FROM bad) > 0 THEN t.stored ELSE t.merged END AS row_count
+FROM (
+  SELECT 'songs' AS table_name, (SELECT count(*) FROM known_songs) AS stored,
+         (SELECT count(*) FROM merged_songs) AS merged
+  UNION ALL SELECT 'artists', (SELECT count(*) FROM known_artists), (SELECT count(*) FROM merged_artists)
+  UNION ALL SELECT 'time', (SELECT count(*) FROM known_times),
+                   (SELECT count(*) FROM known_times) + (SELECT count(*) FROM new_times)
+  UNION ALL SELECT 'users', (SELECT count(*) FROM known_users), (SELECT count(*) FROM merged_users)
+  UNION ALL SELECT 'songplays', (SELECT count(*) FROM known_plays),
+                   (SELECT count(*) FROM known_plays) + (SELECT count(*) FROM facts)) t
+"""
