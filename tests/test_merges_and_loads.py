@@ -2,7 +2,6 @@
 
 import uuid
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests import fixtures as fx

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunestar.functions import user_id_from_text, utc_date
 from tunestar.plans import reports
 from tunestar.plans.star import plays
 
@@ -31,11 +32,9 @@ QUANTILE_ACCURACY = 100_000
 
 def approx_daily_listeners(events: DataFrame) -> DataFrame:
     """Estimated distinct listening users per UTC date."""
-    daily = reports._listening_plays(events).groupBy(
-        reports.utc_date("ts").alias("play_date")
-    )
+    daily = reports.listening_plays(events).groupBy(utc_date("ts").alias("play_date"))
     return daily.agg(
-        F.approx_count_distinct(reports.user_id_from_text("userId"), DAILY_LISTENERS_RSD)
+        F.approx_count_distinct(user_id_from_text("userId"), DAILY_LISTENERS_RSD)
         .cast("double")
         .alias("users_estimate")
     )

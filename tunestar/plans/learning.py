@@ -13,7 +13,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunestar.functions import is_decimal_integer, is_play, user_id_from_text
+from tunestar.functions import is_decimal_integer, user_id_from_text
 from tunestar.operators import dense_ids
 from tunestar.plans.build import StarBuild
 from tunestar.plans.reports import user_level_history

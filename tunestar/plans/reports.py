@@ -260,7 +260,7 @@ def count_distinct_artists(build: StarBuild) -> DataFrame:
 # ------------------------------------------------------------- log reports
 
 
-def _listening_plays(events: DataFrame) -> DataFrame:
+def listening_plays(events: DataFrame) -> DataFrame:
     """Plays with a time and a decimal-integer user id."""
     return plays(events).where(F.col("ts").isNotNull() & is_decimal_integer("userId"))
 
@@ -268,7 +268,7 @@ def _listening_plays(events: DataFrame) -> DataFrame:
 def daily_active_users(events: DataFrame) -> DataFrame:
     """Distinct listening users per UTC date."""
     return (
-        _listening_plays(events)
+        listening_plays(events)
         .select(utc_date("ts").alias("play_date"), user_id_from_text("userId").alias("user_id"))
         .groupBy("play_date")
         .agg(F.count_distinct("user_id").alias("users"))
@@ -278,7 +278,7 @@ def daily_active_users(events: DataFrame) -> DataFrame:
 def user_first_last_seen(events: DataFrame) -> DataFrame:
     """Per listening user: first and last play time, plays, distinct songs."""
     per_user = (
-        _listening_plays(events)
+        listening_plays(events)
         .select(user_id_from_text("userId").alias("user_id"), "ts", "song")
         .groupBy("user_id")
         .agg(

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tunestar.operators.staging import Stage
 from tunestar.plans import merges, quality, star
 from tunestar.plans.build import StarBuild
-from tunestar.schemas import CATALOG_TABLES, LOG_TABLES, STAR_TABLES, ddl
+from tunestar.schemas import STAR_TABLES, ddl
 from tunestar.sources import RawSources
 
 log = logging.getLogger("tunestar")
