@@ -160,6 +160,8 @@ class PlayMatches:
 
     # A match key with at least this many plays is split over several tasks
     # in the fact join; at most ``HOT_KEY_LIMIT`` keys per side are split.
+    # Sessions may override both with ``tunestar.fact.hotKeyRows`` and
+    # ``tunestar.fact.saltBuckets``.
     HOT_KEY_ROWS = 2_000_000
     HOT_KEY_LIMIT = 1_000
     SALT_BUCKETS = 64
@@ -175,8 +177,13 @@ class PlayMatches:
         self.plays = play_rows
         self.songs = songs
         self.artists = artists
-        self.hot_key_rows = hot_key_rows or self.HOT_KEY_ROWS
-        self.salt_buckets = salt_buckets or self.SALT_BUCKETS
+        conf = play_rows.sparkSession.conf
+        self.hot_key_rows = hot_key_rows or int(
+            conf.get("tunestar.fact.hotKeyRows", str(self.HOT_KEY_ROWS))
+        )
+        self.salt_buckets = salt_buckets or int(
+            conf.get("tunestar.fact.saltBuckets", str(self.SALT_BUCKETS))
+        )
 
     def song_key_counts(self) -> DataFrame:
         """Plays per non-null (song, length) key (map-side pre-aggregated)."""
