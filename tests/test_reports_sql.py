@@ -43,6 +43,8 @@ CASES = {
     "first_by_key": q.FIRST_BY_KEY_SQL,
     "fill_missing_marker": q.FILL_MISSING_MARKER_SQL,
     "lookup_song_exact": q.LOOKUP_SONG_EXACT_SQL,
+    "weekly_retention": q.WEEKLY_RETENTION_SQL,
+    "level_changes_by_week": q.LEVEL_CHANGES_BY_WEEK_SQL,
 }
 
 FOLDERS = ["sf0.001", "odd"]
@@ -54,8 +56,6 @@ def test_job_matches_sql(spark, name, folder):
     path = os.path.join(data_root(), folder)
     if folder == "odd" and not os.path.isdir(path):
         path = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
-    if name == "dim_users" and folder == "odd":
-        pytest.skip("odd rows hold no non-integer ids among complete plays")
     assert_same(getattr(jobs, name)(spark, path), path, CASES[name])
 
 

@@ -164,6 +164,14 @@ def user_level_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.user_level_history(read_log_events(spark, source_dir))
 
 
+def weekly_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.weekly_retention(read_log_events(spark, source_dir))
+
+
+def level_changes_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.level_changes_by_week(read_log_events(spark, source_dir))
+
+
 def scan_json_tree(spark: SparkSession, source_dir: str) -> DataFrame:
     """Files and records per source of the delivered raw tables."""
     return reports.scan_counts(

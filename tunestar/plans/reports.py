@@ -375,7 +375,9 @@ def drop_incomplete_plays(events: DataFrame) -> DataFrame:
     return plays(events).where(cond).select(*ARRIVAL_ORDER)
 
 
-def user_level_history(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
+def user_level_history(
+    events: DataFrame, bucket_ms: int = 3_600_000, with_next_level: bool = False
+) -> DataFrame:
     """Per user, maximal runs of events at the same level as validity intervals.
 
     Events (any page) with a time, a level and a decimal-integer user id, in
@@ -383,6 +385,7 @@ def user_level_history(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFra
     ``lag`` and stitched across buckets from one summary row per bucket, so a
     user with a large share of all events is spread over many tasks; only run
     starts (level changes) are ordered per user to close each interval.
+    ``with_next_level`` adds the level of the run that follows.
     """
     order = ["ts", *ARRIVAL_ORDER]
     ev = events.where(
@@ -412,12 +415,14 @@ def user_level_history(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFra
     ).select("user_id", "level", *order)
     starts = inner_starts.unionByName(edge_starts)
     per_user = Window.partitionBy("user_id").orderBy(*order)
-    return starts.select(
+    runs = starts.select(
         "user_id",
         "level",
         epoch_ms_to_timestamp("ts").alias("valid_from"),
         epoch_ms_to_timestamp(F.lead("ts").over(per_user)).alias("valid_to"),
+        F.lead("level").over(per_user).alias("next_level"),
     )
+    return runs if with_next_level else runs.drop("next_level")
 
 
 def scan_counts(records: DataFrame, events: DataFrame) -> DataFrame:
@@ -493,3 +498,39 @@ def lookup_song_exact(build: StarBuild) -> DataFrame:
     keys = ["song", "artist", "length"]
     play_rows = plays(build.events).select(*ARRIVAL_ORDER, *keys).dropna(how="any", subset=keys)
     return play_rows.join(songs, keys).select(*ARRIVAL_ORDER, "song_id", "artist_id")
+
+
+# ------------------------------------------------------ audience over time
+
+
+def weekly_retention(events: DataFrame) -> DataFrame:
+    """Weekly listening cohorts: users grouped by the ISO week (Monday start,
+    UTC) of their first play, and how many of them play again ``weeks_after``
+    weeks later.
+
+    Each user's active weeks are reduced map-side to one row per (user, week)
+    before anything is joined, so a heavy listener costs one row per week.
+    """
+    week_start = F.date_trunc("week", epoch_ms_to_timestamp("ts")).cast("date")
+    active = (
+        listening_plays(events)
+        .select(user_id_from_text("userId").alias("user_id"), week_start.alias("week"))
+        .distinct()
+    )
+    first = active.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    joined = active.join(first, "user_id")
+    return joined.groupBy(
+        "cohort_week",
+        (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_after"),
+    ).agg(F.count("*").alias("users"))
+
+
+def level_changes_by_week(events: DataFrame) -> DataFrame:
+    """Subscription changes per ISO week (Monday start, UTC): how many runs of
+    one level were followed by a run of another, by direction."""
+    runs = user_level_history(events, with_next_level=True).where(F.col("next_level").isNotNull())
+    return runs.groupBy(
+        F.date_trunc("week", "valid_to").cast("date").alias("week"),
+        F.col("level").alias("from_level"),
+        F.col("next_level").alias("to_level"),
+    ).agg(F.count("*").alias("changes"))

@@ -597,3 +597,23 @@ FROM (
   UNION ALL SELECT 'songplays', (SELECT count(*) FROM known_plays),
                    (SELECT count(*) FROM known_plays) + (SELECT count(*) FROM facts)) t
 """
+
+WEEKLY_RETENTION_SQL = _LISTENING + """,
+active AS (SELECT DISTINCT user_id, CAST(date_trunc('week', t) AS DATE) AS week FROM lp),
+firsts AS (SELECT user_id, min(week) AS cohort_week FROM active GROUP BY 1)
+SELECT f.cohort_week, CAST(date_diff('day', f.cohort_week, a.week) / 7 AS INTEGER) AS weeks_after,
+       count(*) AS users
+FROM active a JOIN firsts f USING (user_id) GROUP BY 1, 2
+"""
+
+LEVEL_CHANGES_BY_WEEK_SQL = """
+WITH ev AS (
+  SELECT CAST(userId AS BIGINT) AS user_id, level, ts, src_file, src_line,
+         lag(level) OVER (PARTITION BY CAST(userId AS BIGINT) ORDER BY ts, src_file, src_line) AS prev
+  FROM listen_log
+  WHERE ts IS NOT NULL AND level IS NOT NULL
+    AND regexp_full_match(userId, '[+-]?[0-9]+') AND TRY_CAST(userId AS BIGINT) IS NOT NULL)
+SELECT CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS week,
+       prev AS from_level, level AS to_level, count(*) AS changes
+FROM ev WHERE prev IS NOT NULL AND prev <> level GROUP BY 1, 2, 3
+"""
