@@ -17,7 +17,7 @@ from tunestar.sources.json_tree import count_json_files, read_log_tree, read_son
 def _write_song_tree(root, rows):
     paths = []
     for i, (line, sid, title, dur, year, aid, name, loc, lat, lon) in enumerate(rows):
-        d = os.path.join(root, "song_data", "A", chr(65 + i % 3), "C")
+        d = os.path.join(root, "song_data", "A", chr(65 + i // 2), "C")
         os.makedirs(d, exist_ok=True)
         rec = {
             "num_songs": 1, "artist_id": aid, "artist_latitude": lat, "artist_longitude": lon,
@@ -128,3 +128,36 @@ def test_components_match_union_find(spark, seed):
     edges = spark.createDataFrame(links, "artist_id string, artist_name string")
     got = {r.artist_id: r.label for r in min_label_components(members, edges, "artist_id", "artist_name").collect()}
     assert got == _brute_components(nodes, links)
+
+
+def _write_log_tree(root, rows):
+    d = os.path.join(root, "log_data", "2018", "11")
+    os.makedirs(d, exist_ok=True)
+    keys = ["ts", "page", "userId", "firstName", "lastName", "gender", "level", "song", "artist", "length"]
+    with open(os.path.join(d, "2018-11-01-events.json"), "w") as f:
+        for line, ts, page, uid, first, last, gender, level, song, artist, length in rows:
+            rec = dict(zip(keys, [ts, page, uid, first, last, gender, level, song, artist, length]))
+            rec.update({"location": "X", "sessionId": 1, "userAgent": "ua", "itemInSession": line - 1,
+                        "auth": "Logged In" if uid else "Logged Out", "method": "PUT", "status": 200})
+            f.write(json.dumps(rec) + "\n")
+
+
+def test_rebuild_from_json_trees_equals_rebuild_from_tables(spark, scratch):
+    import uuid
+
+    from tunestar import jobs
+    from tunestar.plans import warehouse
+    from tunestar.plans.warehouse import Warehouse
+    from tunestar.sources import RawSources
+
+    _write_song_tree(scratch, fx.SONG_ROWS)
+    _write_log_tree(scratch, fx.EVENT_ROWS)
+    ns = f"j_{uuid.uuid4().hex[:8]}"
+    from_json = jobs.run_etl_from_json(spark, scratch, ns, f"{scratch}/{ns}.db")
+    got = dict((r.table_name, r.row_count) for r in from_json.collect())
+    ns2 = f"t_{uuid.uuid4().hex[:8]}"
+    wh = Warehouse(spark, ns2, f"{scratch}/{ns2}.db")
+    want = dict((r.table_name, r.row_count) for r in warehouse.run_etl(wh, RawSources(fx.song_records(spark), fx.log_events(spark))).collect())
+    assert got == want
+    users = sorted((r.user_id, r.level) for r in spark.table(f"`{ns}`.`users`").collect())
+    assert users == [(1, "paid"), (2, "free")]

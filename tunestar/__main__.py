@@ -3,7 +3,8 @@
 Commands:
 
 * ``reset``   -- leave the warehouse namespace with five empty star tables
-* ``load``    -- rebuild the star from the raw tables in ``--source``
+* ``load``    -- rebuild the star from the raw tables in ``--source``, or from
+  the JSON trees ``song_data/`` and ``log_data/`` under ``--json-root``
 * ``merge``   -- merge the raw tables in ``--source`` into the stored star
 * ``report NAME`` -- run one job of :mod:`tunestar.jobs` and print its rows
 
@@ -24,6 +25,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("command", choices=["reset", "load", "merge", "report"])
     parser.add_argument("name", nargs="?", help="job name for 'report'")
     parser.add_argument("--source", help="folder with song_files and listen_log")
+    parser.add_argument("--json-root", help="folder holding song_data/ and log_data/ JSON trees")
     parser.add_argument("--namespace", default="music")
     parser.add_argument("--rows", type=int, default=20, help="rows to print for 'report'")
     args = parser.parse_args(argv)
@@ -38,6 +40,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "reset":
         Warehouse(spark, args.namespace).reset()
         return 0
+    if args.command == "load" and args.json_root:
+        jobs.run_etl_from_json(spark, args.json_root, args.namespace).show()
+        return 0
     if not args.source:
         parser.error("--source is required")
     if args.command == "load":

@@ -298,6 +298,15 @@ def run_etl(
     return warehouse.run_etl(wh, RawSources.from_folder(spark, source_dir))
 
 
+def run_etl_from_json(
+    spark: SparkSession, json_root: str, namespace: str = "music", location: str | None = None
+) -> DataFrame:
+    """Rebuild the star from JSON-lines trees ``json_root/song_data`` and
+    ``json_root/log_data``, as the files are delivered."""
+    wh = Warehouse(spark, namespace, location)
+    return warehouse.run_etl(wh, RawSources.from_json_trees(spark, json_root))
+
+
 def load_song_catalog(
     spark: SparkSession, source_dir: str, namespace: str = "music", location: str | None = None
 ) -> DataFrame:

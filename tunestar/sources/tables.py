@@ -55,6 +55,16 @@ class RawSources:
     def from_folder(cls, spark: SparkSession, folder: str) -> "RawSources":
         return cls(read_song_records(spark, folder), read_log_events(spark, folder))
 
+    @classmethod
+    def from_json_trees(cls, spark: SparkSession, root: str) -> "RawSources":
+        """Both inputs from JSON-lines trees ``<root>/song_data`` and
+        ``<root>/log_data`` (every ``*.json`` file at any depth), each row with
+        its file and exact line number."""
+        from tunestar.sources.json_tree import read_log_tree, read_song_tree
+
+        base = root.rstrip("/")
+        return cls(read_song_tree(spark, f"{base}/song_data"), read_log_tree(spark, f"{base}/log_data"))
+
 
 def union_by_name(frames: list[DataFrame]) -> DataFrame:
     """Union-all of frames aligned by column name; missing columns are null."""
