@@ -178,9 +178,10 @@ class PlayMatches:
         self.songs = songs
         self.artists = artists
         conf = play_rows.sparkSession.conf
-        self.hot_key_rows = hot_key_rows or int(
-            conf.get("tunestar.fact.hotKeyRows", str(self.HOT_KEY_ROWS))
-        )
+        if hot_key_rows is None:
+            hot_key_rows = int(conf.get("tunestar.fact.hotKeyRows", str(self.HOT_KEY_ROWS)))
+        # 0 turns salting off (the plain joins, with adaptive skew handling).
+        self.hot_key_rows = hot_key_rows
         self.salt_buckets = salt_buckets or int(
             conf.get("tunestar.fact.saltBuckets", str(self.SALT_BUCKETS))
         )
@@ -272,12 +273,16 @@ class PlayMatches:
             buckets=self.salt_buckets,
             salt_from=ARRIVAL_ORDER,
         )
-        with_song = skew_aware_left_join(
-            self.plays, self.song_matches(), ["song", "length"], self.song_key_counts(), **common
-        )
-        with_artist = skew_aware_left_join(
-            with_song, self.artist_matches(), ["artist"], self.artist_key_counts(), **common
-        )
+        if self.hot_key_rows <= 0:
+            with_song = self.plays.join(self.song_matches(), ["song", "length"], "left")
+            with_artist = with_song.join(self.artist_matches(), "artist", "left")
+        else:
+            with_song = skew_aware_left_join(
+                self.plays, self.song_matches(), ["song", "length"], self.song_key_counts(), **common
+            )
+            with_artist = skew_aware_left_join(
+                with_song, self.artist_matches(), ["artist"], self.artist_key_counts(), **common
+            )
         return with_artist.select(
             *ARRIVAL_ORDER,
             "start_time",
