@@ -200,9 +200,14 @@ def check_resolved_plays(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _built_tables(build: StarBuild, numbered: bool = True) -> dict[str, DataFrame]:
-    fact = build.songplays() if numbered else build.fact_rows().select(
-        F.lit(0).cast("long").alias("songplay_id"), *build.fact_rows().columns
-    )
+    """The five tables of this load. Unnumbered, the fact table is the lazy
+    join plan with the id column of the numbered table: same schema, and no
+    job runs until it is read."""
+    if numbered:
+        fact = build.songplays()
+    else:
+        rows = star.PlayMatches(build.plays, build.songs, build.artists, hot_key_rows=0).fact_rows()
+        fact = rows.select(F.lit(0).cast("long").alias("songplay_id"), *rows.columns)
     return {
         "songs": build.songs,
         "artists": build.artists,
