@@ -109,8 +109,17 @@ class Warehouse:
 # ------------------------------------------------------------- group loads
 
 
-def _stage_all(stage: Stage, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    return {n: stage.put(df.select(*STAR_TABLES[n].fieldNames()), n) for n, df in tables.items()}
+def _stage_all(
+    stage: Stage, tables: Mapping[str, DataFrame], already_staged: tuple[str, ...] = ()
+) -> dict[str, DataFrame]:
+    """Stage each table once; tables named in ``already_staged`` are narrow
+    projections over staged files (numbered facts) and are used as they are."""
+    return {
+        n: df.select(*STAR_TABLES[n].fieldNames())
+        if n in already_staged
+        else stage.put(df.select(*STAR_TABLES[n].fieldNames()), n)
+        for n, df in tables.items()
+    }
 
 
 def _checks(staged: Mapping[str, DataFrame], type_rows: DataFrame | None) -> DataFrame:
@@ -153,6 +162,7 @@ def write_group(
     tables: Mapping[str, DataFrame],
     events: DataFrame | None = None,
     stage: Stage | None = None,
+    already_staged: tuple[str, ...] = (),
 ) -> DataFrame:
     """Stage, check and write one group; all tables or none.
 
@@ -161,7 +171,7 @@ def write_group(
     """
     stage = stage or Stage(warehouse.spark, f"{group}-load")
     try:
-        staged = _stage_all(stage, tables)
+        staged = _stage_all(stage, tables, already_staged)
         types = _type_rows(staged, events) if events is not None else _catalog_type_rows(staged)
         failed = quality.failures(_checks(staged, types))
         if failed:
@@ -222,7 +232,14 @@ def load_activity_log(warehouse: Warehouse, records: DataFrame, events: DataFram
     build = StarBuild(records, events)
     stage = Stage(warehouse.spark, "log-load")
     try:
-        return write_group(warehouse, "log", log_tables(build, stage), events=events, stage=stage)
+        return write_group(
+            warehouse,
+            "log",
+            log_tables(build, stage),
+            events=events,
+            stage=stage,
+            already_staged=("songplays",),
+        )
     except ValidationFailed as e:
         log.warning("%s", e)
         return _empty_counts(warehouse.spark)
@@ -277,7 +294,7 @@ def incremental_load(warehouse: Warehouse, raw: RawSources) -> DataFrame:
             "time": merges.new_times(stored["time"], raw.events),
             "songplays": star.number_facts(build.fact_rows(), start=start, stage=stage),
         }
-        staged_new = _stage_all(stage, new)
+        staged_new = _stage_all(stage, new, already_staged=("songplays",))
         staged_users = stage.put(merges.upsert_users(stored["users"], raw.events), "users")
         failed = quality.failures(_merge_checks(stored, staged_new, staged_users, start))
         if failed:
