@@ -122,7 +122,7 @@ def _stage_all(
     }
 
 
-def _checks(staged: Mapping[str, DataFrame], type_rows: DataFrame | None) -> DataFrame:
+def _group_checks(staged: Mapping[str, DataFrame], type_rows: DataFrame | None) -> DataFrame:
     parts = [quality.primary_key_checks(staged), quality.not_null_checks(staged)]
     if type_rows is not None:
         parts.append(type_rows)
@@ -173,7 +173,7 @@ def write_group(
     try:
         staged = _stage_all(stage, tables, already_staged)
         types = _type_rows(staged, events) if events is not None else _catalog_type_rows(staged)
-        failed = quality.failures(_checks(staged, types))
+        failed = quality.failures(_group_checks(staged, types))
         if failed:
             for t, c, r, n in failed:
                 log.warning("validation failed: %s.%s %s violations=%d", t, c, r, n)

@@ -32,26 +32,31 @@ def _qualified_path(spark: SparkSession, root: str) -> str:
 _URI_PREFIX = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
-def read_json_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of every ``*.json`` file under ``root`` with its position.
-
-    Columns: ``src_file`` (path relative to the parent of ``root``, so a tree
-    rooted at ``.../song_data`` yields ``song_data/A/B/C/x.json``),
-    ``src_line`` (1-based physical line) and ``value`` (the line's text).
-    """
+def relative_parent(spark: SparkSession, root: str) -> str:
+    """The folder that ``src_file`` paths are relative to: the parent of
+    ``root``, as a path without scheme, ending in ``/``."""
     base = _qualified_path(spark, root).rstrip("/")
-    parent = base.rsplit("/", 1)[0] + "/"
-    text = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.json")
-        .text(root)
-        .select(
-            F.col("_metadata.file_path").alias("__path"),
-            F.col("_metadata.file_block_start").alias("__block"),
-            F.monotonically_increasing_id().alias("__pos"),
-            "value",
-        )
+    return base.rsplit("/", 1)[0] + "/"
+
+
+def with_file_position(text: DataFrame) -> DataFrame:
+    """Text lines with the file and split they were read from (``_metadata``)."""
+    return text.select(
+        F.col("_metadata.file_path").alias("__path"),
+        F.col("_metadata.file_block_start").alias("__block"),
+        "value",
     )
+
+
+def number_lines(text: DataFrame, parent: str) -> DataFrame:
+    """Give lines read by a (batch) file scan their file and 1-based line.
+
+    ``text`` has ``__path``, ``__block`` (see :func:`with_file_position`) and
+    ``value``, straight from the scan so that its partitions are the scan's
+    splits. Columns out: ``src_file`` (relative to ``parent``), ``src_line``,
+    ``value``.
+    """
+    text = text.select("*", F.monotonically_increasing_id().alias("__pos"))
     blocks = text.groupBy("__path", "__block").agg(
         F.min("__pos").alias("__first_pos"), F.count("*").alias("__rows")
     )
@@ -78,6 +83,32 @@ def read_json_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def read_json_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of every ``*.json`` file under ``root`` with its position.
+
+    Columns: ``src_file`` (path relative to the parent of ``root``, so a tree
+    rooted at ``.../song_data`` yields ``song_data/A/B/C/x.json``),
+    ``src_line`` (1-based physical line) and ``value`` (the line's text).
+    """
+    text = (
+        spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.json")
+        .text(root)
+    )
+    return number_lines(with_file_position(text), relative_parent(spark, root))
+
+
+def parse_records(lines: DataFrame, fields: T.StructType) -> DataFrame:
+    """Parse numbered non-blank lines with ``fields`` (``FAILFAST``: a
+    malformed line or a value that does not fit its type fails the job)."""
+    parsed = F.from_json("value", fields, {"mode": "FAILFAST"})
+    return (
+        lines.where(F.trim("value") != "")
+        .select("src_file", "src_line", parsed.alias("r"))
+        .select("src_file", "src_line", "r.*")
+    )
+
+
 def count_json_files(spark: SparkSession, root: str) -> int:
     """Number of ``*.json`` files under ``root`` (file listing only)."""
     df = (
@@ -96,11 +127,7 @@ def read_json_records(
     A malformed line fails the read (``FAILFAST``), as does a value that does
     not fit its declared type.
     """
-    lines = read_json_lines(spark, root).where(F.trim("value") != "")
-    parsed = F.from_json("value", fields, {"mode": "FAILFAST"})
-    return lines.select("src_file", "src_line", parsed.alias("r")).select(
-        "src_file", "src_line", "r.*"
-    )
+    return parse_records(read_json_lines(spark, root), fields)
 
 
 def read_song_tree(spark: SparkSession, root: str) -> DataFrame:
