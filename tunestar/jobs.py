@@ -11,11 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.plans import merges, quality, reports, star, warehouse
+from tunestar import functions as fn
+from tunestar import operators as ops
+from tunestar.operators.staging import Stage
+from tunestar.plans import approximate, identity, merges, quality, reports, star, warehouse
 from tunestar.plans.build import StarBuild
 from tunestar.plans.warehouse import Warehouse
 from tunestar.schemas import STAR_TABLES
 from tunestar.sources import RawSources, read_log_events, read_song_records, read_stored_table
+from tunestar.sources.tables import union_by_name
 
 
 def _build(spark: SparkSession, source_dir: str) -> StarBuild:
@@ -247,8 +251,6 @@ def check_append_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_replay_safe(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the same batch twice into the stored snapshot; the second merge
     must change nothing."""
-    from tunestar.operators import count_unmatched_rows
-
     raw = RawSources.from_folder(spark, source_dir)
     steps = {
         "songs": lambda t: merges.insert_new_songs(t, raw.records),
@@ -265,7 +267,7 @@ def check_replay_safe(spark: SparkSession, source_dir: str) -> DataFrame:
             .unionByName(second.select(F.lit(0).alias("a"), F.lit(1).alias("b")))
             .agg(F.sum("a").alias("rows_after_first"), F.sum("b").alias("rows_after_second"))
         )
-        diff = count_unmatched_rows(first, second)
+        diff = ops.count_unmatched_rows(first, second)
         both = counts.select(
             "rows_after_first", "rows_after_second", F.lit(None).cast("long").alias("rows_changed")
         ).unionByName(
@@ -342,8 +344,6 @@ def list_tables(
 def export_star_delimited(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the five built tables as pipe-delimited text in a run folder of
     the shared checkpoint location, read them back and compare."""
-    from tunestar.operators.staging import Stage
-
     stage = Stage(spark, "export")
     tables = _built_tables(_build(spark, source_dir))
     return warehouse.export_delimited(tables, stage.path("text"))
@@ -354,31 +354,31 @@ def incremental_load(spark: SparkSession, source_dir: str, namespace: str = "mus
     return warehouse.incremental_load(Warehouse(spark, namespace), RawSources.from_folder(spark, source_dir))
 
 
-def insert_new_songs_into(wh: "Warehouse", source_dir: str) -> DataFrame:
+def insert_new_songs_into(wh: Warehouse, source_dir: str) -> DataFrame:
     """Append the batch's unseen songs to the stored ``songs`` and return it."""
     records = read_song_records(wh.spark, source_dir)
     return warehouse.append_new_rows(wh, "songs", merges.new_songs(wh.table("songs"), records))
 
 
-def insert_new_artists_into(wh: "Warehouse", source_dir: str) -> DataFrame:
+def insert_new_artists_into(wh: Warehouse, source_dir: str) -> DataFrame:
     """Append the batch's unseen artists to the stored ``artists`` and return it."""
     records = read_song_records(wh.spark, source_dir)
     return warehouse.append_new_rows(wh, "artists", merges.new_artists(wh.table("artists"), records))
 
 
-def insert_new_times_into(wh: "Warehouse", source_dir: str) -> DataFrame:
+def insert_new_times_into(wh: Warehouse, source_dir: str) -> DataFrame:
     """Append the batch's unseen play instants to the stored ``time``."""
     events = read_log_events(wh.spark, source_dir)
     return warehouse.append_new_rows(wh, "time", merges.new_times(wh.table("time"), events))
 
 
-def upsert_users_into(wh: "Warehouse", source_dir: str) -> DataFrame:
+def upsert_users_into(wh: Warehouse, source_dir: str) -> DataFrame:
     """Replace the stored ``users`` with their merge with the batch."""
     events = read_log_events(wh.spark, source_dir)
     return warehouse.replace_table(wh, "users", merges.upsert_users(wh.table("users"), events))
 
 
-def append_songplays_into(wh: "Warehouse", source_dir: str) -> DataFrame:
+def append_songplays_into(wh: Warehouse, source_dir: str) -> DataFrame:
     """Append this load's facts with ids after the stored maximum."""
     build = _build(wh.spark, source_dir)
     start = merges.next_ids_start(wh.table("songplays"))
@@ -386,7 +386,7 @@ def append_songplays_into(wh: "Warehouse", source_dir: str) -> DataFrame:
     return warehouse.append_new_rows(wh, "songplays", new)
 
 
-def insert_new_songplays_into(wh: "Warehouse", source_dir: str) -> DataFrame:
+def insert_new_songplays_into(wh: Warehouse, source_dir: str) -> DataFrame:
     """Insert this load's facts, numbered 1..N by the fact build, whose id is
     not stored yet; stored facts never change."""
     batch = _build(wh.spark, source_dir).songplays()
@@ -400,37 +400,27 @@ def insert_new_songplays_into(wh: "Warehouse", source_dir: str) -> DataFrame:
 
 
 def approx_daily_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tunestar.plans import approximate
-
     return approximate.approx_daily_listeners(read_log_events(spark, source_dir))
 
 
 def approx_distinct_songs_played(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tunestar.plans import approximate
-
     return approximate.approx_distinct_songs_played(read_log_events(spark, source_dir))
 
 
 def approx_session_length_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tunestar.plans import approximate
-
     return approximate.approx_session_length_quantiles(read_log_events(spark, source_dir))
 
 
 def approx_top_songs(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tunestar.plans import approximate
-
     return approximate.approx_top_songs(read_log_events(spark, source_dir))
 
 
 def artist_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tunestar.plans import identity
-
     return identity.artist_identity_clusters(read_song_records(spark, source_dir))
 
 
 def recommend_songs(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tunestar.plans import learning
+    from tunestar.plans import learning  # loads MLlib, so only when used
 
     return learning.recommend_songs(_build(spark, source_dir))
 
@@ -459,8 +449,6 @@ def read_activity_log(spark: SparkSession, source_dir: str) -> DataFrame:
 def union_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both raw inputs in one frame, aligned by column name; a column one side
     lacks is null on that side's rows."""
-    from tunestar.sources.tables import union_by_name
-
     return union_by_name([read_song_records(spark, source_dir), read_log_events(spark, source_dir)])
 
 
@@ -565,25 +553,19 @@ def grouped_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def keep_last(spark: SparkSession, source_dir: str) -> DataFrame:
     """The last log line of each text user id in arrival order, whole row."""
-    from tunestar.operators import keep_last as last
-
-    return last(read_log_events(spark, source_dir), ["userId"])
+    return ops.keep_last(read_log_events(spark, source_dir), ["userId"])
 
 
 def epoch_ms_to_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each line's epoch-milliseconds time as a zoneless UTC timestamp."""
-    from tunestar.functions import epoch_ms_to_timestamp as to_ts
-
     ev = read_log_events(spark, source_dir)
-    return ev.select("src_file", "src_line", "ts", to_ts("ts").alias("start_time"))
+    return ev.select("src_file", "src_line", "ts", fn.epoch_ms_to_timestamp("ts").alias("start_time"))
 
 
 def cast_user_id(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each line's text user id as a 64-bit integer (null when not one)."""
-    from tunestar.functions import user_id_from_text
-
     ev = read_log_events(spark, source_dir)
-    return ev.select("src_file", "src_line", "userId", user_id_from_text("userId").alias("user_id"))
+    return ev.select("src_file", "src_line", "userId", fn.user_id_from_text("userId").alias("user_id"))
 
 
 def cast_session_id(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -594,15 +576,11 @@ def cast_session_id(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def full_name(spark: SparkSession, source_dir: str) -> DataFrame:
     """Users with their full name (null when a part is null)."""
-    from tunestar.functions import full_name as name
-
     users = star.dim_users(read_log_events(spark, source_dir))
-    return users.select("user_id", name("first_name", "last_name").alias("full_name"))
+    return users.select("user_id", fn.full_name("first_name", "last_name").alias("full_name"))
 
 
 def play_natural_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every play line with its ``sessionId-ts`` key."""
-    from tunestar.functions import play_natural_key as key
-
     plays = star.plays(read_log_events(spark, source_dir))
-    return plays.select("src_file", "src_line", key("sessionId", "ts").alias("play_key"))
+    return plays.select("src_file", "src_line", fn.play_natural_key("sessionId", "ts").alias("play_key"))
