@@ -45,6 +45,7 @@ CASES = {
     "lookup_song_exact": q.LOOKUP_SONG_EXACT_SQL,
     "weekly_retention": q.WEEKLY_RETENTION_SQL,
     "level_changes_by_week": q.LEVEL_CHANGES_BY_WEEK_SQL,
+    "session_gaps": q.SESSION_GAPS_SQL,
 }
 
 FOLDERS = ["sf0.001", "odd"]

@@ -176,6 +176,10 @@ def level_changes_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.level_changes_by_week(read_log_events(spark, source_dir))
 
 
+def session_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.session_gaps(read_log_events(spark, source_dir))
+
+
 def scan_json_tree(spark: SparkSession, source_dir: str) -> DataFrame:
     """Files and records per source of the delivered raw tables."""
     return reports.scan_counts(

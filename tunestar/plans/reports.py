@@ -534,3 +534,22 @@ def level_changes_by_week(events: DataFrame) -> DataFrame:
         F.col("level").alias("from_level"),
         F.col("next_level").alias("to_level"),
     ).agg(F.count("*").alias("changes"))
+
+
+def session_gaps(events: DataFrame) -> DataFrame:
+    """Per listening session, the idle time since the same user's previous
+    session ended (null for a user's first session), in seconds.
+
+    Sessions are first summarised (one row per session, map-side reduced), so
+    only session summaries -- not events -- are ordered per user.
+    """
+    sessions = session_summary(events)
+    per_user = Window.partitionBy("user_id").orderBy("first_ts", "session_id")
+    previous_end = F.lag("last_ts").over(per_user)
+    gap_ms = F.timestamp_diff("MILLISECOND", previous_end, F.col("first_ts"))
+    return sessions.select(
+        "user_id",
+        "session_id",
+        "first_ts",
+        (gap_ms / F.lit(1000.0)).alias("gap_seconds"),
+    )

@@ -617,3 +617,11 @@ SELECT CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS week,
        prev AS from_level, level AS to_level, count(*) AS changes
 FROM ev WHERE prev IS NOT NULL AND prev <> level GROUP BY 1, 2, 3
 """
+
+SESSION_GAPS_SQL = """
+WITH s AS (""" + SESSION_SUMMARY_SQL + """)
+SELECT user_id, session_id, first_ts,
+       date_diff('millisecond', lag(last_ts) OVER (PARTITION BY user_id ORDER BY first_ts, session_id),
+                 first_ts) / 1000.0 AS gap_seconds
+FROM s
+"""
