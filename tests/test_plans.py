@@ -16,7 +16,7 @@ LAZY_JOBS = [
     "fill_missing_marker", "lookup_song_exact", "check_not_null", "check_types",
     "check_resolved_plays", "approx_daily_listeners", "approx_distinct_songs_played",
     "approx_session_length_quantiles", "weekly_retention", "level_changes_by_week",
-    "join_plays_users", "join_plays_time", "match_song", "match_artist", "session_gaps",
+    "join_plays_users", "join_plays_time", "match_song", "match_artist", "session_gaps", "artist_play_share",
 ]
 
 

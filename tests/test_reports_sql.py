@@ -46,6 +46,7 @@ CASES = {
     "weekly_retention": q.WEEKLY_RETENTION_SQL,
     "level_changes_by_week": q.LEVEL_CHANGES_BY_WEEK_SQL,
     "session_gaps": q.SESSION_GAPS_SQL,
+    "artist_play_share": q.ARTIST_PLAY_SHARE_SQL,
 }
 
 FOLDERS = ["sf0.001", "odd"]

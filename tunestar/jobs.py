@@ -180,6 +180,10 @@ def session_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.session_gaps(read_log_events(spark, source_dir))
 
 
+def artist_play_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.artist_play_share(_build(spark, source_dir))
+
+
 def scan_json_tree(spark: SparkSession, source_dir: str) -> DataFrame:
     """Files and records per source of the delivered raw tables."""
     return reports.scan_counts(

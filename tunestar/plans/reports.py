@@ -553,3 +553,20 @@ def session_gaps(events: DataFrame) -> DataFrame:
         "first_ts",
         (gap_ms / F.lit(1000.0)).alias("gap_seconds"),
     )
+
+
+def artist_play_share(build: StarBuild) -> DataFrame:
+    """Per artist and UTC month: fact rows naming the artist and distinct
+    listening users. Artists sharing a name each get the play, which is how the
+    name join spreads plays; comparing artists that share a name shows it.
+
+    Plays are pre-aggregated by (month, user, match key) before the artist
+    match is attached; each contributes ``lines * max(1, S)`` fact rows.
+    """
+    month = F.trunc(F.to_date("start_time"), "month").alias("play_month")
+    counted = build.matches.counted(month, "user_id").where(F.col("play_month").isNotNull())
+    matched = counted.join(build.matches.artist_matches(), "artist")
+    return matched.groupBy("artist_id", "play_month").agg(
+        F.sum(F.col("lines") * F.greatest(F.col("songs"), F.lit(1))).cast("long").alias("plays"),
+        F.count_distinct("user_id").alias("listeners"),
+    )

@@ -625,3 +625,9 @@ SELECT user_id, session_id, first_ts,
                  first_ts) / 1000.0 AS gap_seconds
 FROM s
 """
+
+ARTIST_PLAY_SHARE_SQL = STAR_CTES + """
+SELECT artist_id, CAST(date_trunc('month', start_time) AS DATE) AS play_month,
+       count(*) AS plays, count(DISTINCT user_id) AS listeners
+FROM facts WHERE artist_id IS NOT NULL AND start_time IS NOT NULL GROUP BY 1, 2
+"""
