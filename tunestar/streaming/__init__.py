@@ -11,6 +11,7 @@ a line.
 from tunestar.streaming.log_stream import (
     LogStream,
     activity_log_outputs,
+    compact_user_state,
     dedup_events_output,
     plays_per_hour_output,
     run_activity_log,
@@ -23,6 +24,7 @@ from tunestar.streaming.log_stream import (
 __all__ = [
     "LogStream",
     "activity_log_outputs",
+    "compact_user_state",
     "dedup_events_output",
     "plays_per_hour_output",
     "run_activity_log",
