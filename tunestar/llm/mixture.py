@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunestar.operators.staging import Stage
+
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 #: Rate of use at the start and the end of training, by weight class: heavy sources come early.
@@ -30,6 +32,13 @@ MOST_REPEATS = 3
 #: Documents above this part (one over) of their source lead its order, so that a target ends among small ones.
 LARGE_PART = 200
 _RANGES = 1024
+#: Up to so many sources, their targets (a few numbers each) are sent to every task.
+FEW_SOURCES = 100_000
+
+
+def _key(source: Column) -> Column:
+    """The source as a join key that is never null."""
+    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
 
 
 def word_count(text: Column) -> Column:
@@ -79,21 +88,23 @@ def plan_mixture(
     document) and ``times`` (training time of each use, ascending).
     """
     rows = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), size.alias("size"), F.col(source_col).alias("source"),
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), size.alias("size"), _key(F.col(source_col)).alias("source"),
         F.xxhash64(F.col(id_col).cast("string"), F.lit("mixture")).alias("place"))
     totals = docs.select(F.col(source_col).alias("source"), size.alias("size")).groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(totals, weights, schedules, most).withColumnRenamed("source", "s")
-    rows = rows.join(targets, F.col("source").eqNullSafe(F.col("s"))).drop("s")
+    targets = source_targets(totals, weights, schedules, most).withColumn("source", _key(F.col("source")))
+    targets = Stage(docs.sparkSession, "mixture").put(targets, "targets")
+    few = targets.count() <= FEW_SOURCES
+    rows = rows.join(F.broadcast(targets) if few else targets, "source")
     large = F.col("size") * LARGE_PART > F.col("source_size")
     rows = rows.withColumn("range", F.when(large, 0).otherwise(1 + F.pmod("place", F.lit(_RANGES))))
 
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = rows.groupBy("source", "range").agg(F.sum("size").alias("range_size")).select(
-        F.col("source").alias("s"), F.col("range").alias("r"), F.coalesce(F.sum("range_size").over(earlier), F.lit(0)).alias("offset"))
+        "source", "range", F.coalesce(F.sum("range_size").over(earlier), F.lit(0)).alias("offset"))
     largest_first = F.when(F.col("range") == 0, -F.col("size"))
     within = Window.partitionBy("source", "range").orderBy(largest_first, "place", F.col("row")[id_col], "size")
     rows = rows.withColumn("upto", F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)))
-    rows = rows.join(offsets, F.col("source").eqNullSafe(F.col("s")) & (F.col("range") == F.col("r")))
+    rows = rows.join(offsets, ["source", "range"])
 
     middle = F.col("offset") + F.col("upto") - F.col("size") / 2
     uses = F.ceil((F.col("target") - middle) / F.col("source_size"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.llm import exact_dedup, mixture, nearest, piece_tokenizer, quality, toxicity
+from tunestar.llm import context_tree, exact_dedup, mixture, near_dedup, nearest, piece_tokenizer, quality, repeated_passages, toxicity
 
 #: Scores from which a document counts as good, or as toxic.
 GOOD_FROM, TOXIC_FROM = 0.3, 0.7
@@ -74,3 +74,22 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.score_quality(docs, model).select(
         "row.doc_id", (F.crc32(F.col("row.doc_id").cast("string").cast("binary")) % 5 == 0).alias("held_out"),
         "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def context_tree_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language-model score of every document; one of seven folds is held out from training."""
+    docs = _table(spark, source_dir, "documents")
+    return context_tree.score_texts(docs, _fold(7) != 2).select(
+        F.col("id").alias("doc_id"), (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to; alone, it is its own group."""
+    found = near_dedup.near_duplicates(_table(spark, source_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "group_id", (F.col("id") == F.col("group_id")).alias("kept"))
+
+
+def passages_in_common(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages of fifty words and more that documents share."""
+    found = repeated_passages.repeated_passages(_table(spark, source_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "begin", "end", F.col("match_id").alias("match_doc_id"), "similarity")
