@@ -1,12 +1,11 @@
-"""Connected components of a bipartite membership graph, distributed.
-
-Members (for example artist ids) are linked through shared groups (for example
-artist names). Rather than emitting member pairs (quadratic in a large
-group), labels alternate between the two sides: each group takes the smallest
-label of its members, each member the smallest label of its groups. Both
-steps are grouped minimums with map-side pre-aggregation, so a group holding a
-large share of members costs no more than its rows. The loop ends when no
-label changes; every round's labels are staged so lineage stays short.
+"""Connected components of a graph, distributed.
+
+Every round, each component takes the smallest neighbouring component as its
+parent; chains of parents are followed by doubling (the parent's parent, and so
+on), and the edges are redrawn between what is left. Rounds grow with the
+logarithm of the longest chain, not with its length, and end when no edge is
+left. Each step is staged, so lineage stays short; all grouping is by minimum,
+with partial aggregation before the shuffle, so a node of any degree is safe.
 """
 
 from __future__ import annotations
@@ -17,33 +16,44 @@ from pyspark.sql import functions as F
 from tunestar.operators.staging import Stage
 
 
-def min_label_components(
-    members: DataFrame,
-    links: DataFrame,
-    member: str,
-    group: str,
-    max_rounds: int = 100,
-) -> DataFrame:
-    """Label each member with the smallest member of its component.
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """``(node, label)`` for every node of an edge; the label is its component's smallest node."""
+    stage = Stage(edges.sparkSession, "components")
+    links = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).dropna()
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    labels = stage.put(nodes.select("node", F.col("node").alias("label")), "labels")
+    links = stage.put(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
+    turn = 0
+    while not links.isEmpty():
+        turn += 1
+        parents = stage.put(links.groupBy(F.col("b").alias("child")).agg(F.min("a").alias("parent")), f"parents-{turn}")
+        jump = 0
+        while True:
+            above = parents.select(F.col("child").alias("parent"), F.col("parent").alias("above"))
+            if parents.join(above, "parent", "left_semi").isEmpty():
+                break
+            jump += 1
+            parents = stage.put(
+                parents.join(above, "parent", "left").select("child", F.coalesce("above", "parent").alias("parent")),
+                f"parents-{turn}-{jump}")
+        root = lambda name: parents.select(F.col("child").alias(name), F.col("parent").alias(f"{name}_root"))
+        labels = stage.put(labels.join(root("label"), "label", "left").select("node", F.coalesce("label_root", "label").alias("label")), f"labels-{turn}")
+        moved = links.join(root("a"), "a", "left").join(root("b"), "b", "left")
+        a, b = F.coalesce("a_root", "a"), F.coalesce("b_root", "b")
+        links = stage.put(moved.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).where("a <> b").distinct(), f"links-{turn}")
+    return labels
+
+
+def min_label_components(members: DataFrame, links: DataFrame, member: str, group: str) -> DataFrame:
+    """Label each member with the smallest member that shared groups link it to.
 
-    ``members`` has one column ``member`` (every node, linked or not);
-    ``links`` has ``member`` and ``group`` (a node belongs to a group).
-    Returns ``(member, label)``.
+    ``members`` has one column ``member`` (every member, linked or not);
+    ``links`` has ``member`` and ``group`` (a member belongs to a group). Each
+    member is tied to its group's smallest, never to all others. Returns
+    ``(member, label)``.
     """
-    spark = members.sparkSession
-    stage = Stage(spark, "components")
-    edges = stage.put(links.select(member, group).dropna().distinct(), "edges")
-    labels = stage.put(members.select(member).distinct().withColumn("label", F.col(member)), "labels-0")
-    for i in range(1, max_rounds + 1):
-        group_min = edges.join(labels, member).groupBy(group).agg(F.min("label").alias("g"))
-        member_min = edges.join(group_min, group).groupBy(member).agg(F.min("g").alias("m"))
-        updated = labels.join(member_min, member, "left").select(
-            member,
-            F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label"),
-            (F.col("m") < F.col("label")).alias("changed"),
-        )
-        updated = stage.put(updated, f"labels-{i}")
-        if updated.where(F.col("changed")).limit(1).count() == 0:
-            return updated.select(member, "label")
-        labels = updated.select(member, "label")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    belongs = links.select(F.col(member).alias("_member"), F.col(group).alias("_group")).dropna()
+    smallest = belongs.groupBy("_group").agg(F.min("_member").alias("_first"))
+    edges = belongs.join(smallest, "_group").where("_member <> _first").select("_member", "_first")
+    labels = connected_components(edges, "_member", "_first").withColumnRenamed("node", member)
+    return members.select(member).distinct().join(labels, member, "left").select(member, F.coalesce("label", member).alias("label"))
