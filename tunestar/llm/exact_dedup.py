@@ -57,11 +57,14 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     id_type = docs.select(id_col).schema[0].dataType.simpleString()
     marked = in_order.mapInArrow(_first_of_run, f"id {id_type}, chars int, sha string, first boolean")
-    marked = Stage(docs.sparkSession, "equal-texts").put(marked, "runs")
+    stage = Stage(docs.sparkSession, "equal-texts")
+    marked = stage.put(marked, "runs")
 
     best = F.min(F.when(F.col("first"), F.struct((-F.col("chars")).alias("less"), "id")))
     groups = marked.groupBy("sha").agg(best.alias("best"), F.count("*").alias("group_size"))
     shared = groups.where("group_size > 1").select("sha", F.col("best.id").alias("best_id"), "group_size")
+    # Written first, so that the join below can split the rows of a text with very many copies.
+    shared = stage.put(shared, "shared")
     return marked.join(shared, "sha", "left").select(
         "id",
         F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("best_id")).alias("keep_id"),
