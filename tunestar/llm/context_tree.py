@@ -36,7 +36,8 @@ from tunestar.operators.staging import Stage
 DEPTH = 5
 BLOCK_BYTES = 24_000_000
 _END = b"\n"
-_PART = 4_000_000
+#: Bytes of text that are worked on at once when counting and when scoring.
+_COUNT_PART, _SCORE_PART = 3_000_000, 1_000_000
 _HALF = float(np.log(0.5))
 
 
@@ -186,7 +187,7 @@ def _count_block(table: pa.Table) -> pa.Table:
     """The distinct words and byte sequences of a block, with their training counts."""
     words: Counter = Counter()
     grams, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for texts, part in _parts(table):
+    for texts, part in _parts(table, _COUNT_PART):
         trains = part.column("trains").to_numpy(zero_copy_only=False).astype(bool)
         for text, used in zip(texts, trains):
             if used:
@@ -209,13 +210,13 @@ def _count_block(table: pa.Table) -> pa.Table:
     ])
 
 
-def _parts(table: pa.Table) -> Iterator[tuple[list[list[bytes]], pa.Table]]:
+def _parts(table: pa.Table, size: int) -> Iterator[tuple[list[list[bytes]], pa.Table]]:
     """A block's texts as words, a few megabytes at a time."""
     sizes = np.cumsum([len(t.as_buffer()) if t.is_valid else 0 for t in table.column("text")])
     begin = 0
     while begin < table.num_rows:
         before = sizes[begin - 1] if begin else 0
-        end = max(begin + 1, int(np.searchsorted(sizes, before + _PART, "right")))
+        end = max(begin + 1, int(np.searchsorted(sizes, before + size, "right")))
         part = table.slice(begin, end - begin)
         yield [words_of(t) for t in part.column("text").to_pylist()], part
         begin = end
@@ -286,7 +287,7 @@ def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_co
         priced = answers.filter(pa.array(~is_word))
         price = _Lookup(priced.column("gram").to_numpy(), priced.column("value").to_numpy())
         found = []
-        for words, part in _parts(texts):
+        for words, part in _parts(texts, _SCORE_PART):
             seen = np.array([count[w] for text in words for w in (*text, _END)])
             ends = np.cumsum([len(text) + 1 for text in words])
             starts = np.concatenate([[0], ends[:-1]])
