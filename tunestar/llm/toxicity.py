@@ -162,7 +162,7 @@ def fit_curve(weights: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Learn insults on one half of a bounded sample and the score curve on the other."""
+    """Learn insults from a bounded sample, and the score curve from texts they were not learned from."""
     place = F.xxhash64(F.col("id").cast("string"), F.lit("sample"))
     picked = (
         labels.where(F.col(label_col).isNotNull())
@@ -170,11 +170,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         .orderBy(place, "id").limit(SAMPLE_ROWS).withColumn("half", F.pmod(place, F.lit(2)))
     )
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(F.broadcast(picked), "id")
-    model = ToxicityModel(learn_insults(rows.where("half = 0")))
+    partial = ToxicityModel(learn_insults(rows.where("half = 0")))
+    model = ToxicityModel(learn_insults(rows))
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"toxic": batch["toxic"], "weight": [model.weight(t) for t in batch["text"]]})
+            yield pd.DataFrame({"toxic": batch["toxic"], "weight": [partial.weight(t) for t in batch["text"]]})
 
     found = rows.where("half = 1").mapInPandas(weigh, "toxic int, weight double").toPandas()
     if found["toxic"].nunique() == 2:
