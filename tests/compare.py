@@ -11,6 +11,7 @@ import duckdb
 TABLES = (
     "song_files",
     "listen_log",
+    "next_log",
     "known_users",
     "known_songs",
     "known_artists",

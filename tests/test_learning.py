@@ -42,8 +42,10 @@ def test_recommendations_are_unplayed_catalog_songs(spark, folder):
     played = build.fact_rows().where(F.col("song_id").isNotNull()).select("user_id", "song_id").distinct()
     assert recs.join(played, ["user_id", "song_id"]).count() == 0
     assert recs.join(build.songs, "song_id", "left_anti").count() == 0
-    per_user = recs.groupBy("user_id").count().agg(F.max("count")).first()[0]
-    assert per_user <= 10
+    known = played.select("song_id").distinct().count()
+    left = played.where("user_id is not null").groupBy("user_id").agg(F.least(F.lit(10), known - F.count("*")).alias("due"))
+    given = recs.groupBy("user_id").count()
+    assert left.join(given, "user_id", "left").where("due <> coalesce(count, 0)").count() == 0
 
 
 def test_recommendations_beat_popularity_on_held_out_plays(spark, folder):

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from tunestar import functions as fn
 from tunestar import operators as ops
 from tunestar.operators.staging import Stage
-from tunestar.plans import approximate, identity, merges, quality, reports, star, warehouse
+from tunestar.plans import approximate, identity, listening, merges, quality, reports, star, warehouse
 from tunestar.plans.build import StarBuild
 from tunestar.plans.warehouse import Warehouse
 from tunestar.schemas import STAR_TABLES
 from tunestar.sources import RawSources, read_log_events, read_song_records, read_stored_table
-from tunestar.sources.tables import union_by_name
+from tunestar.sources.tables import read_next_events, union_by_name
 
 
 def _build(spark: SparkSession, source_dir: str) -> StarBuild:
@@ -50,12 +50,10 @@ def fact_songplays(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def resolved_plays(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fact rows naming both a song and an artist, numbered within the fact's
-    id range (1..resolved count)."""
-    rows = _build(spark, source_dir).fact_rows().where(
+    """Fact rows naming both a song and an artist, with the ids of the fact build."""
+    return _build(spark, source_dir).songplays().where(
         F.col("song_id").isNotNull() & F.col("artist_id").isNotNull()
     )
-    return star.number_facts(rows)
 
 
 def preview(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -208,9 +206,40 @@ def check_resolved_plays(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts.select("facts", "resolved", (F.col("resolved") > 0).alias("ok"))
 
 
+def _both_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The log and its following weeks as one."""
+    return read_log_events(spark, source_dir).unionByName(read_next_events(spark, source_dir))
+
+
+def song_skips(spark: SparkSession, source_dir: str) -> DataFrame:
+    return listening.song_skips(_both_logs(spark, source_dir))
+
+
+def plays_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return listening.plays_by_state(_both_logs(spark, source_dir))
+
+
+def peak_concurrent_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return listening.peak_concurrent_sessions(read_log_events(spark, source_dir))
+
+
+def unresolved_songs(spark: SparkSession, source_dir: str) -> DataFrame:
+    build = _build(spark, source_dir)
+    return listening.unresolved_songs(build.events, build.songs, build.artists)
+
+
 # ------------------------------------------------------------------- checks
 
 
+def check_stored_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys, required values and references of the stored snapshot, after a look at its tables."""
+    stored = {t: read_stored_table(spark, source_dir, t) for t in STAR_TABLES}
+    for table, rows in stored.items():
+        (rows if table == "songplays" else rows.orderBy(listening.KEYS[table])).show(5)
+        print(f"{table}: {rows.count()} rows")
+    return listening.check_stored_star(stored)
+
+
 def _built_tables(build: StarBuild, numbered: bool = True) -> dict[str, DataFrame]:
     """The five tables of this load. Unnumbered, the fact table is the lazy
     join plan with the id column of the numbered table: same schema, and no
@@ -244,7 +273,7 @@ def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """Declared against built column types, and source values that do not convert."""
     build = _build(spark, source_dir)
-    return quality.type_checks(_built_tables(build, numbered=False), build.events)
+    return quality.type_checks(_built_tables(build), build.events)
 
 
 def check_append_collisions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tunestar.functions import is_decimal_integer, user_id_from_text
 from tunestar.operators import dense_ids
+from tunestar.operators.staging import Stage
 from tunestar.plans.build import StarBuild
 from tunestar.plans.reports import user_level_history
 
@@ -50,10 +51,17 @@ def recommend_songs(build: StarBuild, k: int = 10, rank: int = 16, iterations: i
         coldStartStrategy="drop",
         seed=42,
     ).fit(ratings)
-    # Ask for more than k so that songs already played can be removed.
-    recs = model.recommendForAllUsers(k + 50).select(
-        F.col("user").cast("long").alias("user_id"), F.posexplode("recommendations").alias("pos", "r")
-    )
+    # A user who has played n songs has k unplayed ones among the best n + k. Users
+    # are asked for in classes of n, so that few are asked for more than twice that.
+    known = ratings.groupBy("user").agg(F.ceil(F.log2(F.count("*") + 1.0)).cast("int").alias("size"))
+    known = Stage(ratings.sparkSession, "recommend").put(known, "known")
+    recs = None
+    for size in sorted(r["size"] for r in known.select("size").distinct().collect()):
+        best = model.recommendForUserSubset(known.where(F.col("size") == size).select("user"), 2**size + k)
+        recs = best if recs is None else recs.unionByName(best)
+    if recs is None:
+        recs = model.recommendForAllUsers(k)
+    recs = recs.select(F.col("user").cast("long").alias("user_id"), F.explode("recommendations").alias("r"))
     recs = recs.select("user_id", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
     recs = recs.join(songs, "item").join(
         played.select("user_id", "song_id"), ["user_id", "song_id"], "left_anti"

@@ -34,6 +34,11 @@ def read_log_events(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_next_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity events of the weeks after the log (``next_log``)."""
+    return spark.read.schema(schemas.LOG_EVENT_SCHEMA).parquet(table_path(folder, "next_log"))
+
+
 def read_stored_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A stored star table from a snapshot folder (``known_<table>``)."""
     stored_name = {"time": "known_times", "songplays": "known_plays"}.get(
