@@ -37,7 +37,7 @@ DEPTH = 5
 BLOCK_BYTES = 24_000_000
 _END = b"\n"
 #: Bytes of text that are worked on at once when counting and when scoring.
-_COUNT_PART, _SCORE_PART = 3_000_000, 1_000_000
+_COUNT_PART, _SCORE_PART = 2_000_000, 1_000_000
 _HALF = float(np.log(0.5))
 
 
