@@ -34,7 +34,7 @@ from tunestar.operators.staging import Stage
 
 #: Bytes of context; with the byte itself a sequence fits a 64-bit integer.
 DEPTH = 5
-BLOCK_BYTES = 24_000_000
+BLOCK_BYTES = 16_000_000
 _END = b"\n"
 #: Bytes of text that are worked on at once when counting and when scoring.
 _COUNT_PART, _SCORE_PART = 2_000_000, 1_000_000
@@ -186,7 +186,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_block(table: pa.Table) -> pa.Table:
     """The distinct words and byte sequences of a block, with their training counts."""
     words: Counter = Counter()
-    grams, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
     for texts, part in _parts(table, _COUNT_PART):
         trains = part.column("trains").to_numpy(zero_copy_only=False).astype(bool)
         for text, used in zip(texts, trains):
@@ -199,15 +199,23 @@ def _count_block(table: pa.Table) -> pa.Table:
         for used in (True, False):
             if (trains == used).any():
                 keys, n = np.unique(sequences([t for t, u in zip(texts, trains) if u == used])[0], return_counts=True)
-                both = np.concatenate([grams, keys])
-                grams, back = np.unique(both, return_inverse=True)
-                counts = np.bincount(back, np.concatenate([counts, n if used else 0 * n])).astype(np.int64)
+                found.append((keys, n if used else 0 * n))
+        if sum(len(keys) for keys, _ in found) > 1_500_000:
+            found = [_added(found)]
+    grams, counts = _added(found)
     nothing = lambda n, kind: pa.nulls(n, kind)
     block = table.column("block")[0].as_py()
-    return pa.concat_tables([
+    asked = pa.concat_tables([
         pa.table({"block": pa.array(np.full(len(words), block, np.int32)), "word": pa.array(list(words), pa.binary()), "gram": nothing(len(words), pa.int64()), "n": pa.array(list(words.values()), pa.int64())}),
         pa.table({"block": pa.array(np.full(len(grams), block, np.int32)), "word": nothing(len(grams), pa.binary()), "gram": pa.array(grams), "n": pa.array(counts)}),
     ])
+    return pa.Table.from_batches(asked.to_batches(max_chunksize=50_000))
+
+
+def _added(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of several counts, and their sums."""
+    keys, back = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
+    return keys, np.bincount(back, np.concatenate([n for _, n in found]), len(keys)).astype(np.int64)
 
 
 def _parts(table: pa.Table, size: int) -> Iterator[tuple[list[list[bytes]], pa.Table]]:
