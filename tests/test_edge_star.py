@@ -124,24 +124,41 @@ def test_non_integer_user_id_stops_users(spark):
         build.users.collect()
 
 
-def test_salted_fact_join_gives_the_same_rows(spark):
-    from tunestar.operators import count_unmatched_rows
+def test_plays_of_a_hit_song_are_split_over_tasks(spark):
+    """Adaptive execution splits a song that holds most plays, without changing the rows."""
+    from pyspark.sql import functions as F
+
     from tunestar.plans import star
 
-    records, events = fx.song_records(spark), fx.log_events(spark)
-    plain = star.PlayMatches(star.staged_plays(events), star.dim_songs(records), star.dim_artists(records))
-    salted = star.PlayMatches(
-        star.staged_plays(events), star.dim_songs(records), star.dim_artists(records),
-        hot_key_rows=1, salt_buckets=4,
+    plays = spark.range(0, 40_000, 1, 8).select(
+        F.lit("f").alias("src_file"), F.col("id").cast("int").alias("src_line"),
+        F.lit(None).cast("timestamp").alias("start_time"), F.col("id").alias("user_id"), F.lit("free").alias("level"),
+        F.when(F.col("id") % 10 < 8, "hit").otherwise(F.col("id").cast("string")).alias("song"),
+        F.col("id").cast("string").alias("artist"), F.lit("1").alias("session_id"), F.lit("x").alias("location"),
+        F.sha2(F.col("id").cast("string"), 256).alias("user_agent"), F.lit(1.0).alias("length"),
     )
-    assert count_unmatched_rows(plain.fact_rows(), salted.fact_rows()).first()["unmatched"] == 0
-    assert salted.fact_rows().count() == 8
-
+    songs = spark.createDataFrame([("S1", "hit", 2.0), ("S2", "hit", 0.5)], "song_id string, title string, duration double")
+    artists = spark.createDataFrame([], "artist_id string, name string")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        rows = star.PlayMatches(plays, songs, artists).fact_rows()
+        found = rows.collect()
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert "skew=true" in plan
+    assert len(found) == 40_000 and sum(r.song_id == "S1" for r in found) == 32_000
 
-def test_salted_fact_join_on_real_tables(spark, small_dir):
-    from tunestar.operators import count_unmatched_rows
-    from tunestar.plans import star
 
-    build = StarBuild.from_folder(spark, small_dir)
-    salted = star.PlayMatches(build.plays, build.songs, build.artists, hot_key_rows=5, salt_buckets=8)
-    assert count_unmatched_rows(build.fact_rows(), salted.fact_rows()).first()["unmatched"] == 0
+def test_song_factors_count_what_the_matches_list(build):
+    listed = build.matches.song_matches().groupBy("song", "length").count()
+    assert rows(listed, "song", "length", "count") == rows(build.matches.song_factors(), "song", "length", "songs")

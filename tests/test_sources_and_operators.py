@@ -161,3 +161,17 @@ def test_rebuild_from_json_trees_equals_rebuild_from_tables(spark, scratch):
     assert got == want
     users = sorted((r.user_id, r.level) for r in spark.table(f"`{ns}`.`users`").collect())
     assert users == [(1, "paid"), (2, "free")]
+
+
+def test_dense_ids_do_not_depend_on_how_files_are_read(spark):
+    from tunestar.operators import dense_ids
+
+    numbered = dense_ids(spark.range(0, 5000, 1, 7).select(F.col("id").alias("v"), F.sha2(F.col("id").cast("string"), 256).alias("t")), "n")
+    once = {r.v: r.n for r in numbered.collect()}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        again = {r.v: r.n for r in numbered.select("*").collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert once == again and sorted(once.values()) == list(range(1, 5001))

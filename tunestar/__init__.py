@@ -12,7 +12,7 @@ Layout:
 * ``tunestar.sources``    -- readers for raw tables, JSON trees and delimited text
 * ``tunestar.functions``  -- column expressions (time parts, ids, names, markers)
 * ``tunestar.operators``  -- generic DataFrame operators (arrival-order dedup,
-  dense ids, skew-aware joins, merges, multiset diff, top-k, components)
+  dense ids, merges, multiset diff, top-k, components)
 * ``tunestar.plans``      -- the star builders, reports, checks and warehouse jobs
 * ``tunestar.streaming``  -- Structured Streaming versions of the log loads
 * ``tunestar.jobs``       -- one entry point per job, taking (spark, source_dir)

@@ -247,7 +247,7 @@ def _built_tables(build: StarBuild, numbered: bool = True) -> dict[str, DataFram
     if numbered:
         fact = build.songplays()
     else:
-        rows = star.PlayMatches(build.plays, build.songs, build.artists, hot_key_rows=0).fact_rows()
+        rows = star.PlayMatches(build.plays, build.songs, build.artists).fact_rows()
         fact = rows.select(F.lit(0).cast("long").alias("songplay_id"), *rows.columns)
     return {
         "songs": build.songs,

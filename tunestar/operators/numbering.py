@@ -1,13 +1,10 @@
 """Dense surrogate keys 1..N without a single-task global window.
 
-The rows are first staged as Parquet in the shared checkpoint folder, so every
-later read sees the same partitions in the same order, also after a lost
-executor. Each staged partition is then counted (one row per partition: the
-size of this table is bounded by the partition count, not by the data), the
-counts are turned into running offsets, and each row gets
-``offset(partition) + position in partition + start``. The position comes from
-``monotonically_increasing_id``, whose low 33 bits count rows within a
-partition.
+The rows are first staged as Parquet in the shared checkpoint folder. A row's
+place is then its file and its index in that file, which stay the same however
+a later read cuts the files into partitions. Each file is counted (one row per
+file, as many as the write had tasks), the counts become running offsets, and a
+row gets ``offset(file) + index in file + start``.
 """
 
 from __future__ import annotations
@@ -17,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tunestar.operators.staging import Stage
 
-_PID = "__pid"
-_POS = "__pos"
+_FILE = "__file"
+_OFFSET = "__offset"
 
 
 def dense_ids(
@@ -29,30 +26,18 @@ def dense_ids(
 ) -> DataFrame:
     """Add ``id_col`` numbering the rows ``start, start+1, ...`` densely.
 
-    Which row gets which number is not specified. ``start`` may be a literal
-    or a column evaluated once (for example the stored maximum plus one).
+    Which row gets which number is not specified, but every read of the result
+    gives a row the same number. ``start`` may be a literal or a column
+    evaluated once (for example the stored maximum plus one).
     """
-    spark = df.sparkSession
-    stage = stage or Stage(spark, "ids")
+    stage = stage or Stage(df.sparkSession, "ids")
     staged = stage.put(df, f"rows-{id_col}")
-    tagged = staged.select(
-        "*",
-        F.spark_partition_id().alias(_PID),
-        F.monotonically_increasing_id().alias(_POS),
-    )
-    counts = staged.groupBy(F.spark_partition_id().alias(_PID)).count()
-    offsets = counts.select(
-        _PID,
-        (
-            F.sum("count").over(
-                Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, 0)
-            )
-            - F.col("count")
-        ).alias("__offset"),
+    file = F.col("_metadata.file_name").alias(_FILE)
+    before = Window.orderBy(_FILE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = staged.groupBy(file).count().select(
+        _FILE, F.coalesce(F.sum("count").over(before), F.lit(0)).alias(_OFFSET)
     )
     first = start if isinstance(start, F.Column) else F.lit(start)
-    within = F.col(_POS) - F.shiftleft(F.col(_PID).cast("long"), 33)
-    numbered = tagged.join(F.broadcast(offsets), _PID).withColumn(
-        id_col, (F.col("__offset") + within + first.cast("long")).cast("long")
-    )
-    return numbered.select(id_col, *df.columns)
+    placed = staged.select("*", file, F.col("_metadata.row_index").alias("__index"))
+    number = F.col(_OFFSET) + F.col("__index") + first.cast("long")
+    return placed.join(F.broadcast(offsets), _FILE).select(number.cast("long").alias(id_col), *df.columns)

@@ -174,14 +174,14 @@ def top_songs(build: StarBuild) -> DataFrame:
     """The ten songs with the most fact rows, with their titles."""
     top = _top_catalog(build, build.matches.song_matches(), ["song", "length"], "artists", "song_id")
     # At most ten rows: broadcasting them is bounded by construction.
-    titled = F.broadcast(top).join(build.songs.select("song_id", "title"), "song_id", "left")
+    titled = F.broadcast(top).join(build.songs.select("song_id", "title"), "song_id")
     return titled.select("song_id", "title", F.col("plays").cast("long"))
 
 
 def top_artists(build: StarBuild) -> DataFrame:
     """The ten artists with the most fact rows, with their names."""
     top = _top_catalog(build, build.matches.artist_matches(), ["artist"], "songs", "artist_id")
-    named = F.broadcast(top).join(build.artists.select("artist_id", "name"), "artist_id", "left")
+    named = F.broadcast(top).join(build.artists.select("artist_id", "name"), "artist_id")
     return named.select("artist_id", "name", F.col("plays").cast("long"))
 
 

@@ -12,12 +12,11 @@ Plays are log events whose ``page`` is exactly ``NextSong``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunestar.functions import epoch_ms_to_timestamp, is_play, time_parts, user_id_from_text
 from tunestar.operators import dense_ids, keep_last
-from tunestar.operators.skew import skew_aware_left_join
 from tunestar.operators.staging import Stage
 from tunestar.schemas import ARRIVAL_ORDER, ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 
@@ -144,93 +143,63 @@ def staged_plays(events: DataFrame) -> DataFrame:
 
 
 class PlayMatches:
-    """The fact join's matching, computed once per distinct match key.
+    """Which songs and artists each play matches.
 
     A play matches every song whose ``title`` equals its ``song`` and whose
     ``duration`` is at least its ``length``, and, independently, every artist
     whose ``name`` equals its ``artist``; nulls never match. It yields
     ``max(1, S) * max(1, A)`` fact rows.
 
-    Matching is resolved on the *distinct* keys of the plays rather than on
-    the plays themselves: ``(song, length)`` pairs for songs and ``artist``
-    texts for artists. These key sets are pre-aggregated (map-side) from the
-    plays, so the range condition and the fan-out are evaluated once per key,
-    and a hit song played millions of times is one row here.
+    Reports that only count fact rows use the *factors*, S per (song, length)
+    and A per artist text, and never list the matches.
     """
 
-    # A match key with at least this many plays is split over several tasks
-    # in the fact join; at most ``HOT_KEY_LIMIT`` keys per side are split.
-    # Sessions may override both with ``tunestar.fact.hotKeyRows`` and
-    # ``tunestar.fact.saltBuckets``.
-    HOT_KEY_ROWS = 2_000_000
-    HOT_KEY_LIMIT = 1_000
-    SALT_BUCKETS = 64
-
-    def __init__(
-        self,
-        play_rows: DataFrame,
-        songs: DataFrame,
-        artists: DataFrame,
-        hot_key_rows: int | None = None,
-        salt_buckets: int | None = None,
-    ):
+    def __init__(self, play_rows: DataFrame, songs: DataFrame, artists: DataFrame):
         self.plays = play_rows
         self.songs = songs
         self.artists = artists
-        conf = play_rows.sparkSession.conf
-        if hot_key_rows is None:
-            hot_key_rows = int(conf.get("tunestar.fact.hotKeyRows", str(self.HOT_KEY_ROWS)))
-        # 0 turns salting off (the plain joins, with adaptive skew handling).
-        self.hot_key_rows = hot_key_rows
-        self.salt_buckets = salt_buckets or int(
-            conf.get("tunestar.fact.saltBuckets", str(self.SALT_BUCKETS))
-        )
 
-    def song_key_counts(self) -> DataFrame:
-        """Plays per non-null (song, length) key (map-side pre-aggregated)."""
-        return (
-            self.plays.select("song", "length")
-            .where(F.col("song").isNotNull() & F.col("length").isNotNull())
-            .groupBy("song", "length")
-            .agg(F.count("*").alias("plays"))
-        )
-
-    def artist_key_counts(self) -> DataFrame:
-        """Plays per non-null artist text (map-side pre-aggregated)."""
-        return (
-            self.plays.select("artist")
-            .where(F.col("artist").isNotNull())
-            .groupBy("artist")
-            .agg(F.count("*").alias("plays"))
-        )
+    def song_keys(self) -> DataFrame:
+        """The distinct non-null (song, length) pairs of the plays."""
+        return self.plays.select("song", "length").dropna().distinct()
 
     def song_matches(self) -> DataFrame:
         """(song, length, song_id) for every matching song of each key."""
-        keys = self.song_key_counts().select("song", "length")
-        songs = self.songs.select(
-            F.col("title").alias("song"), "song_id", "duration"
-        ).where(F.col("song").isNotNull() & F.col("duration").isNotNull())
-        return keys.join(
-            songs,
-            (keys["song"] == songs["song"]) & (keys["length"] <= songs["duration"]),
-        ).select(keys["song"], keys["length"], songs["song_id"])
+        songs = self.songs.select(F.col("title").alias("song"), "song_id", "duration")
+        return (
+            self.song_keys()
+            .join(songs, "song")
+            .where(F.col("length") <= F.col("duration"))
+            .select("song", "length", "song_id")
+        )
 
     def artist_matches(self) -> DataFrame:
-        """(artist, artist_id) for every artist whose name equals the text."""
-        keys = self.artist_key_counts().select("artist")
-        artists = self.artists.select(F.col("name").alias("artist"), "artist_id").where(
-            F.col("artist").isNotNull()
-        )
-        return keys.join(artists, "artist")
+        """(artist, artist_id) for every named artist."""
+        return self.artists.select(F.col("name").alias("artist"), "artist_id").where(F.col("artist").isNotNull())
 
     def song_factors(self) -> DataFrame:
-        """(song, length, songs): number of matching songs, for matched keys."""
-        return self.song_matches().groupBy("song", "length").agg(
-            F.count("*").alias("songs")
+        """(song, length, songs): number of matching songs, for matched keys.
+
+        Per title, songs are counted along the falling durations; a length's
+        number is the count reached there, so no (length, song) pair is listed.
+        """
+        durations = (
+            self.songs.select(F.col("title").alias("song"), F.col("duration").alias("length"))
+            .dropna()
+            .select("song", "length", F.lit(1).alias("songs"), F.lit(False).alias("asked"))
         )
+        asked = self.song_keys().select("song", "length", F.lit(0).alias("songs"), F.lit(True).alias("asked"))
+        steps = durations.unionByName(asked).groupBy("song", "length").agg(
+            F.sum("songs").alias("songs"), F.max("asked").alias("asked")
+        )
+        longest_first = (
+            Window.partitionBy("song").orderBy(F.desc("length")).rowsBetween(Window.unboundedPreceding, 0)
+        )
+        reached = steps.withColumn("songs", F.sum("songs").over(longest_first))
+        return reached.where(F.col("asked") & (F.col("songs") > 0)).select("song", "length", "songs")
 
     def artist_factors(self) -> DataFrame:
-        """(artist, artists): number of matching artists, for matched texts."""
+        """(artist, artists): number of artists of each name."""
         return self.artist_matches().groupBy("artist").agg(F.count("*").alias("artists"))
 
     def counted(self, *keys: str | F.Column) -> DataFrame:
@@ -260,29 +229,12 @@ class PlayMatches:
     def fact_rows(self) -> DataFrame:
         """Fact rows without ``songplay_id``, arrival position kept.
 
-        Two left equi-joins on the pre-matched key tables. Plays are shuffled
-        by their match key; keys with at least ``hot_key_rows`` plays (a hit
-        song, a prolific artist) are salted over ``salt_buckets`` tasks, with
-        the salt taken from the play's arrival position so a retried task
-        salts identically. Finding the hot keys is one small action per side.
+        Two left joins that read the plays once. The plays of a hit song or a
+        prolific artist are split over several tasks by adaptive execution.
         """
-        common = dict(
-            count_col="plays",
-            min_rows=self.hot_key_rows,
-            limit=self.HOT_KEY_LIMIT,
-            buckets=self.salt_buckets,
-            salt_from=ARRIVAL_ORDER,
-        )
-        if self.hot_key_rows <= 0:
-            with_song = self.plays.join(self.song_matches(), ["song", "length"], "left")
-            with_artist = with_song.join(self.artist_matches(), "artist", "left")
-        else:
-            with_song = skew_aware_left_join(
-                self.plays, self.song_matches(), ["song", "length"], self.song_key_counts(), **common
-            )
-            with_artist = skew_aware_left_join(
-                with_song, self.artist_matches(), ["artist"], self.artist_key_counts(), **common
-            )
+        songs = self.songs.select("title", "song_id", "duration")
+        heard = (F.col("song") == F.col("title")) & (F.col("length") <= F.col("duration"))
+        with_artist = self.plays.join(songs, heard, "left").join(self.artist_matches(), "artist", "left")
         return with_artist.select(
             *ARRIVAL_ORDER,
             "start_time",
