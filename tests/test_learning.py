@@ -10,6 +10,7 @@ from tests.conftest import data_root
 from tunestar import jobs
 from tunestar.plans import learning
 from tunestar.plans.build import StarBuild
+from tunestar.plans.reports import user_level_history
 
 
 @pytest.fixture(scope="module")
@@ -17,23 +18,35 @@ def folder():
     return os.path.join(data_root(), "sf0.01")
 
 
-def test_upgrade_model_beats_chance_on_held_out_users(spark, folder):
-    build = StarBuild.from_folder(spark, folder)
-    data = learning.upgrade_training_set(build.events)
-    train, test = data.randomSplit([0.7, 0.3], seed=11)
-    assembler, model = learning.fit_upgrade_model(train)
-    scored = model.transform(assembler.transform(test.withColumn("upgraded", F.col("upgraded").cast("double"))))
-    auc = BinaryClassificationEvaluator(labelCol="upgraded").evaluate(scored)
-    assert auc > 0.55
+def test_upgrades_of_later_weeks_are_ranked_better_than_by_activity(spark):
+    """Learn from the log's earlier periods only; judge on its last two."""
+    build = StarBuild.from_folder(spark, os.path.join(data_root(), "sf0.1"))
+    snapshots = learning.upgrade_snapshots(build.events).cache()
+    assembler, model = learning.fit_upgrade_model(snapshots.where("snapshot > 2"))
+    scored = model.transform(assembler.transform(snapshots.where("snapshot in (1, 2)")))
+    learned = BinaryClassificationEvaluator(labelCol="upgraded").evaluate(scored)
+    activity = BinaryClassificationEvaluator(labelCol="upgraded", rawPredictionCol="events").evaluate(scored)
+    assert learned > max(activity, 0.5)
+
 
+def test_upgrade_snapshots_see_only_the_past(spark):
+    """A made-up user: free for five weeks, then paid for one."""
+    day = 86_400_000
+    events = spark.createDataFrame(
+        [("f", d, d * day, "NextSong", "1", "free" if d < 35 else "paid", 1) for d in range(43)],
+        "src_file string, src_line int, ts long, page string, userId string, level string, sessionId long",
+    )
+    got = learning.upgrade_snapshots(events).orderBy("snapshot").select("snapshot", "upgraded", F.round(F.expm1("days")))
+    # Snapshots fall on days 28, 14 and 0; on day 42 the user is no longer free.
+    assert [tuple(r) for r in got.collect()] == [(1, 1.0, 28.0), (2, 0.0, 15.0), (3, 0.0, 1.0)]
 
-def test_upgrade_scores_cover_currently_free_users(spark, folder):
-    scores = jobs.predict_upgrade(spark, folder)
-    rows = scores.collect()
+
+def test_upgrade_scores_cover_the_users_now_free(spark, folder):
+    rows = jobs.predict_upgrade(spark, folder).collect()
     assert rows and all(0.0 <= r.upgrade_score <= 1.0 for r in rows)
-    build = StarBuild.from_folder(spark, folder)
-    free_now = learning.upgrade_labels(build.events).where("currently_free = 1")
-    assert {r.user_id for r in rows} <= {r.user_id for r in free_now.collect()}
+    history = user_level_history(StarBuild.from_folder(spark, folder).events)
+    free_now = history.where("level = 'free' and valid_to is null").collect()
+    assert sorted(r.user_id for r in rows) == sorted(r.user_id for r in free_now)
 
 
 def test_recommendations_are_unplayed_catalog_songs(spark, folder):

@@ -2,6 +2,7 @@
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import fixtures as fx
@@ -149,3 +150,63 @@ def test_incremental_load_with_a_bad_batch_changes_nothing(spark, scratch):
     got = dict((r.table_name, r.row_count) for r in warehouse.incremental_load(wh, batch).collect())
     assert got == before
     assert {r.user_id: r.level for r in wh.table("users").collect()} == {1: "paid", 2: "free"}
+
+
+class StopsAfter(Warehouse):
+    """A warehouse whose job stops once it has written ``writes`` tables."""
+
+    writes = 0
+
+    def append(self, tables):
+        self._count()
+        super().append(tables)
+
+    def overwrite(self, tables):
+        self._count()
+        super().overwrite(tables)
+
+    def _count(self):
+        if self.writes == 0:
+            raise KeyboardInterrupt("stopped")
+        self.writes -= 1
+
+
+def _contents(wh):
+    return {t: sorted(map(str, wh.table(t).drop("songplay_id").collect())) for t in ("songs", "artists", "time", "users", "songplays")}
+
+
+def test_a_merge_stopped_after_any_write_is_finished_once(spark, scratch):
+    first = RawSources(fx.song_records(spark), fx.log_events(spark))
+    more_songs = [(7, "S9", "Outro", 60.0, 0, "A7", "Gamma", "", None, None)]
+    more_events = [(9, fx.T0 + 1, "NextSong", "2", "Bo", "Kim", "M", "paid", "Outro", "Gamma", 50.0)]
+    batch = RawSources(
+        fx.song_records(spark, more_songs, "song_data/Z/z.json"),
+        fx.log_events(spark, more_events, "log_data/2018/11/2018-11-30-events.json"),
+    )
+    clean = _warehouse(spark, scratch)
+    warehouse.run_etl(clean, first)
+    stored = {t: clean.table(t).collect() for t in ("songs", "artists", "time", "users", "songplays")}
+    schemas = {t: clean.table(t).schema for t in stored}
+    warehouse.incremental_load(clean, batch)
+    for writes in range(5):
+        wh = _warehouse(spark, scratch)
+        wh.reset()
+        wh.append({t: spark.createDataFrame(rows, schemas[t]) for t, rows in stored.items()})
+        stopping = StopsAfter(spark, wh.namespace)
+        stopping.writes = writes
+        with pytest.raises(KeyboardInterrupt):
+            warehouse.incremental_load(stopping, batch)
+        warehouse.incremental_load(wh, batch)
+        assert _contents(wh) == _contents(clean), writes
+        assert wh.stopped_load() is None
+
+
+def test_a_fault_in_a_stored_table_blocks_the_merge(spark, scratch):
+    wh = _warehouse(spark, scratch)
+    raw = RawSources(fx.song_records(spark), fx.log_events(spark))
+    warehouse.run_etl(wh, raw)
+    # A made-up fault: one song is stored twice.
+    warehouse.append_new_rows(wh, "songs", wh.table("songs").limit(1))
+    before = _contents(wh)
+    warehouse.incremental_load(wh, raw)
+    assert _contents(wh) == before

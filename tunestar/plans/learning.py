@@ -13,7 +13,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunestar.functions import is_decimal_integer, user_id_from_text
+from tunestar.functions import epoch_ms_to_timestamp, is_decimal_integer, user_id_from_text
 from tunestar.operators import dense_ids
 from tunestar.operators.staging import Stage
 from tunestar.plans.build import StarBuild
@@ -95,73 +95,78 @@ def _feature_name(page: str) -> str:
     return "pages_" + page.lower().replace(" ", "_")
 
 
-def free_level_features(events: DataFrame) -> DataFrame:
-    """Per user, behaviour while on the free level: page-visit counts (as
-    shares of the user's free events), events, sessions and active days."""
-    ev = events.where(
-        (F.col("level") == "free") & F.col("ts").isNotNull() & is_decimal_integer("userId")
-    ).select(user_id_from_text("userId").alias("user_id"), "page", "sessionId", "ts")
-    counts = [F.count_if(F.col("page") == p).alias(_feature_name(p)) for p in FEATURE_PAGES]
-    agg = ev.groupBy("user_id").agg(
-        F.count("*").alias("events"),
-        F.count_distinct("sessionId").alias("sessions"),
-        F.count_distinct(F.floor(F.col("ts") / 86_400_000)).alias("days"),
-        *counts,
+#: How far ahead an upgrade is predicted; behaviour is looked at over twice that.
+PERIOD = 14 * 86_400
+
+
+def _before(end: F.Column, moment: str | F.Column) -> F.Column:
+    """Seconds from a moment to the end of the log."""
+    return F.timestamp_diff("SECOND", moment, end)
+
+
+def free_level_behaviour(events: DataFrame, end: F.Column) -> DataFrame:
+    """Per user and snapshot, what the user did on the free level in the two
+    periods before it: page visits (as shares), events, sessions, active days.
+
+    Snapshot ``n`` is taken ``n`` periods before the end of the log.
+    """
+    period = F.floor(_before(end, epoch_ms_to_timestamp("ts")) / PERIOD).cast("int")
+    rows = events.where((F.col("level") == "free") & F.col("ts").isNotNull() & is_decimal_integer("userId")).select(
+        user_id_from_text("userId").alias("user_id"), "page", "sessionId", "ts",
+        F.explode(F.array(period, period - 1)).alias("snapshot"),
     )
-    shares = [
-        (F.col(_feature_name(p)) / F.col("events")).alias(_feature_name(p)) for p in FEATURE_PAGES
-    ]
-    return agg.select(
-        "user_id",
-        F.log1p("events").alias("events"),
-        F.log1p("sessions").alias("sessions"),
-        F.log1p("days").alias("days"),
-        *shares,
+    return rows.where("snapshot >= 0").groupBy("user_id", "snapshot").agg(
+        F.log1p(F.count("*")).alias("events"),
+        F.log1p(F.count_distinct("sessionId")).alias("sessions"),
+        F.log1p(F.count_distinct(F.floor(F.col("ts") / 86_400_000))).alias("days"),
+        *[(F.count_if(F.col("page") == p) / F.count("*")).alias(_feature_name(p)) for p in FEATURE_PAGES],
     )
 
 
-def upgrade_labels(events: DataFrame) -> DataFrame:
-    """Per user ever on the free level: ``upgraded`` = 1 when a free run is
-    followed by a paid run, and ``currently_free`` for the last run."""
-    runs = user_level_history(events)
-    by_user = Window.partitionBy("user_id").orderBy("valid_from")
-    runs = runs.withColumn("next_level", F.lead("level").over(by_user))
-    return runs.groupBy("user_id").agg(
-        F.max(
-            F.coalesce((F.col("level") == "free") & (F.col("next_level") == "paid"), F.lit(False)).cast("int")
-        ).alias("upgraded"),
-        F.max(
-            F.coalesce((F.col("level") == "free") & F.col("valid_to").isNull(), F.lit(False)).cast("int")
-        ).alias("currently_free"),
-    )
+def free_users_over_time(events: DataFrame, end: F.Column) -> DataFrame:
+    """The users on the free level at each snapshot; ``upgraded`` = 1 when they
+    turned to the paid level within the period after it (null for the last)."""
+    runs = user_level_history(events, with_next_level=True).where(F.col("level") == "free")
+    ended = _before(end, "valid_to")
+    oldest = F.floor(_before(end, "valid_from") / PERIOD).cast("int")
+    newest = F.coalesce(F.floor(ended / PERIOD).cast("int") + 1, F.lit(0))
+    runs = runs.withColumns({"oldest": oldest, "newest": newest, "ended": ended}).where("newest <= oldest")
+    at = runs.select("user_id", "next_level", "ended", F.explode(F.sequence("newest", "oldest")).alias("snapshot"))
+    soon = (F.col("next_level") == "paid") & (F.col("ended") >= (F.col("snapshot") - 1) * PERIOD)
+    upgraded = F.when(F.col("snapshot") > 0, F.coalesce(soon, F.lit(False)).cast("double"))
+    return at.select("user_id", "snapshot", upgraded.alias("upgraded"))
 
 
 def _feature_columns() -> list[str]:
     return ["events", "sessions", "days", *[_feature_name(p) for p in FEATURE_PAGES]]
 
 
-def upgrade_training_set(events: DataFrame) -> DataFrame:
-    """Features and label of every user with free-level activity."""
-    return free_level_features(events).join(upgrade_labels(events), "user_id")
+def upgrade_snapshots(events: DataFrame) -> DataFrame:
+    """Behaviour and label of every free user at every snapshot."""
+    last = events.agg(F.max("ts").alias("ts")).first()["ts"]
+    end = epoch_ms_to_timestamp(F.lit(last).cast("long"))
+    users = free_users_over_time(events, end)
+    return users.join(free_level_behaviour(events, end), ["user_id", "snapshot"], "left").fillna(0.0, _feature_columns())
 
 
-def fit_upgrade_model(training: DataFrame):
+def fit_upgrade_model(snapshots: DataFrame):
+    """A model of whether a free user upgrades within a period."""
     assembler = VectorAssembler(inputCols=_feature_columns(), outputCol="features")
-    lr = LogisticRegression(labelCol="upgraded", featuresCol="features", regParam=0.01, maxIter=50)
-    return assembler, lr.fit(assembler.transform(training.withColumn("upgraded", F.col("upgraded").cast("double"))))
+    regression = LogisticRegression(labelCol="upgraded", featuresCol="features", regParam=0.01, maxIter=50)
+    return assembler, regression.fit(assembler.transform(snapshots))
 
 
 def predict_upgrade(events: DataFrame) -> DataFrame:
-    """Score users currently on the free level by their likelihood to upgrade.
+    """Score the users now on the free level by how likely they are to upgrade.
 
-    A logistic regression learns, from every user's free-level behaviour,
-    whether a free run was followed by a paid one; users whose latest level is
-    free are then scored. Returns ``(user_id, upgrade_score)``, highest first.
+    A logistic regression learns from earlier snapshots of the log, each with
+    the behaviour before it and the level changes in the period after it; the
+    users free at the log's end are then scored on their latest behaviour.
+    Returns ``(user_id, upgrade_score)``, highest first.
     """
-    data = upgrade_training_set(events)
-    assembler, model = fit_upgrade_model(data)
-    free_now = data.where(F.col("currently_free") == 1)
-    scored = model.transform(assembler.transform(free_now))
+    snapshots = Stage(events.sparkSession, "upgrades").put(upgrade_snapshots(events), "snapshots")
+    assembler, model = fit_upgrade_model(snapshots.where("snapshot > 0"))
+    scored = model.transform(assembler.transform(snapshots.where("snapshot = 0")))
     return scored.select(
         "user_id", vector_to_array("probability")[1].alias("upgrade_score")
     ).orderBy(F.desc("upgrade_score"), F.asc("user_id"))

@@ -7,15 +7,17 @@ checkpoint folder, checked (keys, NOT NULL, types) on the staged rows, and only
 then written -- all of its tables or none. Checks read the staged files, so
 the build runs once however many checks and writes follow.
 
-Parquet tables have no multi-table transactions. The remaining gap -- a crash
-between two table writes of one group -- is closed by rerunning the rebuild,
-which drops and recreates the five tables first and so leaves exactly what
-one clean run leaves. Staged files of a stopped run sit in their own run
-folder under the checkpoint location and are never part of a table.
+Parquet tables have no transaction over several tables. A load therefore notes
+its staged folder on the facts table, in one catalog step, before it writes the
+first table. From then on the load counts as done: if it stops half-way, the
+next load first finishes it from the staged rows (see
+:meth:`Warehouse.finish_stopped_load`), and running the same batch again adds
+nothing twice. A load that stops before the note has changed nothing.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping
 
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from tunestar.operators.staging import Stage
 from tunestar.plans import merges, quality, star
 from tunestar.plans.build import StarBuild
-from tunestar.schemas import STAR_TABLES, ddl
+from tunestar.schemas import ARRIVAL_ORDER, PRIMARY_KEYS, STAR_TABLES, ddl
 from tunestar.sources import RawSources
 
 log = logging.getLogger("tunestar")
@@ -105,21 +107,55 @@ class Warehouse:
         for name, df in tables.items():
             df.select(*STAR_TABLES[name].fieldNames()).write.insertInto(self.name(name))
 
+    def write_staged(self, stage: Stage, replaced: list[str], added: list[str], batch: str = "") -> None:
+        """Write the staged tables as one step: all of them, if need be by the
+        next load. ``batch`` tells this load's input from others."""
+        load = {"folder": stage.root, "replaced": replaced, "added": added, "batch": batch}
+        self._note(json.dumps(load))
+        self._write(load)
+        self._note("")
+
+    def stopped_load(self) -> dict | None:
+        """The load that began to write its tables and has not finished."""
+        note = self.spark.catalog.getTable(self.name("songplays")).description
+        return json.loads(note) if note else None
+
+    def finish_stopped_load(self) -> str | None:
+        """Finish the writes of a stopped load, if there is one; return its batch.
+
+        The staged folder of the stopped run stays where it is.
+        """
+        load = self.stopped_load()
+        if load is None:
+            return None
+        log.warning("finishing the stopped load staged in %s", load["folder"])
+        self._write(load)
+        self._note("")
+        return load["batch"]
+
+    def _write(self, load: dict) -> None:
+        """Replace or add to each table. Rows whose key is stored are not added
+        again, so the step may be repeated after a stop at any point."""
+        staged = {
+            t: self.spark.read.schema(STAR_TABLES[t]).parquet(f"{load['folder']}/{t}")
+            for t in load["replaced"] + load["added"]
+        }
+        for t in load["added"]:
+            key = PRIMARY_KEYS[t]
+            self.append({t: staged[t].join(self.table(t).select(key), key, "left_anti")})
+        for t in load["replaced"]:
+            self.overwrite({t: staged[t]})
+
+    def _note(self, text: str) -> None:
+        quoted = text.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"COMMENT ON TABLE {self.name('songplays')} IS '{quoted}'")
+
 
 # ------------------------------------------------------------- group loads
 
 
-def _stage_all(
-    stage: Stage, tables: Mapping[str, DataFrame], already_staged: tuple[str, ...] = ()
-) -> dict[str, DataFrame]:
-    """Stage each table once; tables named in ``already_staged`` are narrow
-    projections over staged files (numbered facts) and are used as they are."""
-    return {
-        n: df.select(*STAR_TABLES[n].fieldNames())
-        if n in already_staged
-        else stage.put(df.select(*STAR_TABLES[n].fieldNames()), n)
-        for n, df in tables.items()
-    }
+def _stage_all(stage: Stage, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    return {n: stage.put(df.select(*STAR_TABLES[n].fieldNames()), n) for n, df in tables.items()}
 
 
 def _group_checks(staged: Mapping[str, DataFrame], type_rows: DataFrame | None) -> DataFrame:
@@ -162,28 +198,34 @@ def write_group(
     tables: Mapping[str, DataFrame],
     events: DataFrame | None = None,
     stage: Stage | None = None,
-    already_staged: tuple[str, ...] = (),
 ) -> DataFrame:
     """Stage, check and write one group; all tables or none.
 
     Returns ``(table_name, row_count)`` of the written tables, or raises
     :class:`ValidationFailed` (nothing written) listing the failed checks.
     """
+    warehouse.finish_stopped_load()
     stage = stage or Stage(warehouse.spark, f"{group}-load")
     try:
-        staged = _stage_all(stage, tables, already_staged)
+        staged = _stage_all(stage, tables)
         types = _type_rows(staged, events) if events is not None else _catalog_type_rows(staged)
         failed = quality.failures(_group_checks(staged, types))
         if failed:
             for t, c, r, n in failed:
                 log.warning("validation failed: %s.%s %s violations=%d", t, c, r, n)
             raise ValidationFailed(group, failed)
-        warehouse.overwrite(staged)
+        warehouse.write_staged(stage, replaced=list(staged), added=[])
     finally:
-        stage.drop()
+        _drop_unless_needed(warehouse, stage)
     return warehouse.row_counts(list(tables))
 
 
+def _drop_unless_needed(warehouse: Warehouse, stage: Stage) -> None:
+    """Remove a load's staged rows, except those its stopped writes still need."""
+    if warehouse.stopped_load() is None:
+        stage.drop()
+
+
 def catalog_tables(records: DataFrame) -> dict[str, DataFrame]:
     return {"songs": star.dim_songs(records), "artists": star.dim_artists(records)}
 
@@ -232,14 +274,7 @@ def load_activity_log(warehouse: Warehouse, records: DataFrame, events: DataFram
     build = StarBuild(records, events)
     stage = Stage(warehouse.spark, "log-load")
     try:
-        return write_group(
-            warehouse,
-            "log",
-            log_tables(build, stage),
-            events=events,
-            stage=stage,
-            already_staged=("songplays",),
-        )
+        return write_group(warehouse, "log", log_tables(build, stage), events=events, stage=stage)
     except ValidationFailed as e:
         log.warning("%s", e)
         return _empty_counts(warehouse.spark)
@@ -272,18 +307,30 @@ def run_etl(warehouse: Warehouse, raw: RawSources) -> DataFrame:
 # ---------------------------------------------------------- incremental load
 
 
+def batch_mark(raw: RawSources) -> str:
+    """Tells one batch from another by the files and lines it holds."""
+    marks = [
+        df.agg(F.count("*"), F.bit_xor(F.xxhash64(*ARRIVAL_ORDER))).first() for df in (raw.records, raw.events)
+    ]
+    return " ".join(str(v) for row in marks for v in row)
+
+
 def incremental_load(warehouse: Warehouse, raw: RawSources) -> DataFrame:
     """Merge a new batch into the stored tables instead of rebuilding them.
 
     songs, artists and time get only their new keys appended; users are
     replaced by the merge of stored users and the batch; facts are appended
-    with ids after the stored maximum. Every merged table is checked (keys and
-    NOT NULL, see :func:`_merge_checks`) before any stored table changes; on a
-    failure nothing changes. Returns ``(table_name, row_count)`` after the job.
+    with ids after the stored maximum. The merged tables are checked whole
+    (keys and NOT NULL) before any stored table changes; on a failure nothing
+    changes. If this batch's last run stopped while it wrote, its writes are
+    finished and the batch is not merged again. Returns
+    ``(table_name, row_count)`` after the job.
     """
-    spark = warehouse.spark
-    stage = Stage(spark, "merge")
     tables = list(STAR_TABLES)
+    batch = batch_mark(raw)
+    if warehouse.finish_stopped_load() == batch:
+        return warehouse.row_counts(tables)
+    stage = Stage(warehouse.spark, "merge")
     try:
         stored = {t: warehouse.table(t) for t in tables}
         build = StarBuild(raw.records, raw.events)
@@ -294,63 +341,18 @@ def incremental_load(warehouse: Warehouse, raw: RawSources) -> DataFrame:
             "time": merges.new_times(stored["time"], raw.events),
             "songplays": star.number_facts(build.fact_rows(), start=start, stage=stage),
         }
-        staged_new = _stage_all(stage, new, already_staged=("songplays",))
-        staged_users = stage.put(merges.upsert_users(stored["users"], raw.events), "users")
-        failed = quality.failures(_merge_checks(stored, staged_new, staged_users, start))
-        if failed:
-            for t, c, r, n in failed:
-                log.warning("merge not applied: %s.%s %s violations=%d", t, c, r, n)
-        else:
-            warehouse.append(staged_new)
-            warehouse.overwrite({"users": staged_users})
+        staged = _stage_all(stage, new | {"users": merges.upsert_users(stored["users"], raw.events)})
+        merged = {t: stored[t].unionByName(staged[t]) for t in new} | {"users": staged["users"]}
+        failed = quality.failures(_group_checks(merged, None))
+        for t, c, r, n in failed:
+            log.warning("merge not applied: %s.%s %s violations=%d", t, c, r, n)
+        if not failed:
+            warehouse.write_staged(stage, replaced=["users"], added=list(new), batch=batch)
     finally:
-        stage.drop()
+        _drop_unless_needed(warehouse, stage)
     return warehouse.row_counts(tables)
 
 
-def _merge_checks(
-    stored: Mapping[str, DataFrame],
-    new: Mapping[str, DataFrame],
-    users: DataFrame,
-    first_new_id: int,
-) -> DataFrame:
-    """Key and NOT NULL checks of the merged tables, reading only what a merge
-    can break.
-
-    Stored tables passed these checks when they were written, so a key
-    violation of ``stored + new`` involves a new row: the checks cover the new
-    rows plus the stored rows whose key is among the new keys (a semi-join;
-    stored facts are first cut to ids at or above the first new id, which
-    Parquet statistics prune to a few files). ``users`` is replaced whole and
-    is checked whole.
-    """
-    from tunestar.schemas import PRIMARY_KEYS
-
-    parts = []
-    for name, rows in new.items():
-        key = PRIMARY_KEYS[name]
-        stored_keys = stored[name].select(key)
-        if name == "songplays":
-            stored_keys = stored_keys.where(F.col(key) >= F.lit(first_new_id))
-        clashing = stored_keys.join(rows.select(key).where(F.col(key).isNotNull()), key, "left_semi")
-        scope = rows.select(key).unionByName(clashing)
-        parts.append(
-            quality.key_violations(scope, key).select(
-                F.lit(name).alias("table_name"),
-                F.lit(key).alias("column_name"),
-                F.lit("primary_key").alias("rule"),
-                "violations",
-            )
-        )
-    checks = parts[0]
-    for p in parts[1:]:
-        checks = checks.unionByName(p)
-    checks = checks.unionByName(quality.primary_key_checks({"users": users}))
-    with_nn = {n: df for n, df in new.items()}
-    with_nn["users"] = users
-    return checks.unionByName(quality.not_null_checks(with_nn))
-
-
 # ------------------------------------------------------------ merge writers
 
 
