@@ -8,8 +8,9 @@ probability Jaccard similarity of their weighted shingles. A shingle is dropped
 as soon as its next arrival comes too late for every register.
 
 Documents that agree on a whole band of registers are candidates. A large
-bucket never yields all its pairs: every member meets the bucket's leader and a
-neighbour, both chosen anew in each band; small buckets yield all pairs.
+bucket never yields all its pairs: every member meets the bucket's leader, chosen
+anew in each band, and the bucket is split once more by the band after it, which
+brings the most similar members together; small buckets yield all pairs.
 Candidates are linked when their shingle sets have a Jaccard similarity of at
 least ``SIMILAR``, counted exactly. Candidates that earlier links have already
 joined are not compared again. Linked documents form groups.
@@ -24,6 +25,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +40,7 @@ SIMILAR = 0.8
 BANDS, BAND_REGISTERS = 24, 5
 _REGISTERS = BANDS * BAND_REGISTERS
 #: Buckets up to this size yield all their pairs.
-SMALL_BUCKET = 6
+SMALL_BUCKET = 16
 
 
 def signatures(items: np.ndarray, weights: np.ndarray, whose: np.ndarray, texts: int) -> np.ndarray:
@@ -94,21 +96,22 @@ def _describe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _candidates(texts: DataFrame, stage: Stage) -> DataFrame:
-    """Pairs ``a`` < ``b`` that share a bucket: leader and neighbour, or all of a small one."""
-    rows = texts.where(F.size("shingles") > 0).select("id", F.posexplode("bands").alias("band", "code"))
-    rows = rows.withColumn("turn", F.xxhash64("id", "band"))
-    buckets = rows.groupBy("band", "code").agg(F.count("*").alias("n"), F.min_by("id", "turn").alias("leader")).where("n > 1")
-    members = stage.put(rows.join(stage.put(buckets, "buckets"), ["band", "code"]), "members")
-    # Parts of a large bucket, eight members each on average, are what a task gathers.
-    part = F.when(F.col("n") <= SMALL_BUCKET, 0).otherwise(F.pmod("turn", F.ceil(F.col("n") / 8)))
-    parts = members.groupBy("band", "code", part.alias("part"), "n").agg(F.array_sort(F.collect_list("id")).alias("ids"))
-    later = lambda x, i: F.transform(
-        F.when(F.col("n") <= SMALL_BUCKET, F.slice("ids", i + 2, F.size("ids"))).otherwise(F.slice("ids", i + 2, F.lit(1))),
-        lambda y: F.struct(x.alias("a"), y.alias("b")))
-    near = parts.select(F.explode(F.flatten(F.transform("ids", later))).alias("p")).select("p.a", "p.b")
-    star = members.where((F.col("n") > SMALL_BUCKET) & (F.col("id") != F.col("leader"))).select(
-        F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-    return near.unionByName(star).distinct()
+    """Pairs ``a`` < ``b`` that share a bucket: all of a small one, every member and the leader of a large one."""
+    after = F.expr(f"try_element_at(bands, (band + 1) % {BANDS} + 1)")
+    rows = texts.where(F.size("shingles") > 0).select("id", "bands", F.posexplode("bands").alias("band", "code")).select(
+        "id", "band", "code", after.alias("next"))
+    found = []
+    for level in ("one", "two"):
+        leader = F.min_by("id", F.xxhash64("id", "band"))
+        buckets = rows.groupBy("band", "code").agg(F.count("*").alias("n"), leader.alias("leader")).where("n > 1")
+        members = stage.put(rows.join(stage.put(buckets, f"buckets-{level}"), ["band", "code"]), f"members-{level}")
+        small, large = members.where(F.col("n") <= SMALL_BUCKET), members.where(F.col("n") > SMALL_BUCKET)
+        ids = small.groupBy("band", "code").agg(F.array_sort(F.collect_list("id")).alias("ids"))
+        later = lambda x, i: F.transform(F.slice("ids", i + 2, F.size("ids")), lambda y: F.struct(x.alias("a"), y.alias("b")))
+        found.append(ids.select(F.explode(F.flatten(F.transform("ids", later))).alias("p")).select("p.a", "p.b"))
+        found.append(large.where("id <> leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")))
+        rows = large.select("id", "band", F.xxhash64("code", "next").alias("code"), "next")
+    return reduce(DataFrame.unionByName, found).distinct()
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
