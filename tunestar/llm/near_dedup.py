@@ -132,7 +132,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = described.join(first.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
     texts = stage.put(texts.drop("same"), "texts")
 
-    pairs = stage.put(_candidates(texts, stage), "pairs")
+    buckets = Stage(docs.sparkSession, "near-duplicates-buckets")
+    pairs = stage.put(_candidates(texts, buckets), "pairs")
+    buckets.drop()  # only the pairs are needed from here on
     nearest = pairs.groupBy("b").agg(F.min("a").alias("a"))
     links = stage.put(_similar(nearest, texts, least), "links")
     known = connected_components(links, "a", "b")
