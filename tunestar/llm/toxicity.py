@@ -1,10 +1,15 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
 A lexicon tags words as insult, threat, target, negation or reported speech.
-Small transducers rewrite the tags of a clause -- a negation weakens what
-follows it, reported speech takes weight from what is quoted, a target near an
-insult or threat adds to it -- and are composed into one machine that sums the
-clause's weight. Words without a tag leave the machine where it is.
+Five small transducers rewrite the tags of a clause -- a negation weakens what
+follows it, reported speech takes weight from what is quoted, a target marks the
+insults and threats of its clause as aimed, an insult counts in full when aimed or
+heaped on another, and a threat only when aimed -- and are composed into one
+machine that sums the clause's weight. Words without a tag leave the machine
+where it is.
+
+A text weighs as its strongest clause, plus half of the next, a quarter of the
+third and so on: less than twice the strongest, however long the text is.
 
 The lexicon starts from common English words of each class. Insults are added
 from labelled texts: words, and word beginnings, that stand almost only in
@@ -37,6 +42,8 @@ LEAST_USES, LEAST_SHARE = 6, 0.95
 STEM_LENGTHS = (4, 5, 6)
 
 INSULT, THREAT, TARGET, NEGATION, REPORT = "insult", "threat", "target", "negation", "report"
+#: Tags that only transducers write.
+DENIED, AIMED_INSULT, AIMED_THREAT = "denied insult", "aimed insult", "aimed threat"
 #: Common English words of each class.
 WORDS = {
     INSULT: "idiot idiots moron morons stupid dumb loser losers pathetic worthless scum trash disgusting clown imbecile jerk".split(),
@@ -79,11 +86,14 @@ class Transducer:
 
 
 def clause_grammar() -> Transducer:
-    """Negation, then reported speech, then targets, as one machine."""
-    negation = Transducer({("start", NEGATION): ("denied", NEGATION, 1.0), ("denied", INSULT): ("start", INSULT, 0.5), ("denied", THREAT): ("start", THREAT, 0.2)})
-    report = Transducer({("start", REPORT): ("quoted", REPORT, 1.0), ("quoted", INSULT): ("quoted", INSULT, 0.6), ("quoted", THREAT): ("quoted", THREAT, 0.4)})
-    target = Transducer({("start", TARGET): ("aimed", TARGET, 1.0), ("aimed", INSULT): ("aimed", INSULT, 1.5), ("aimed", THREAT): ("aimed", THREAT, 3.0)})
-    return negation.then(report).then(target)
+    """Negation, reported speech, targets, insults and threats, in this order, as one machine."""
+    negation = Transducer({("start", NEGATION): ("denied", NEGATION, 1.0), ("denied", INSULT): ("start", DENIED, 0.5), ("denied", THREAT): ("start", THREAT, 0.2)})
+    report = Transducer({("start", REPORT): ("quoted", REPORT, 1.0), ("quoted", INSULT): ("quoted", INSULT, 0.6),
+                         ("quoted", DENIED): ("quoted", DENIED, 0.6), ("quoted", THREAT): ("quoted", THREAT, 0.4)})
+    target = Transducer({("start", TARGET): ("aimed", TARGET, 1.0), ("aimed", INSULT): ("aimed", AIMED_INSULT, 1.0), ("aimed", THREAT): ("aimed", AIMED_THREAT, 1.0)})
+    insult = Transducer({("start", INSULT): ("heaped", INSULT, 0.5), ("start", AIMED_INSULT): ("start", AIMED_INSULT, 1.5)})
+    threat = Transducer({("start", THREAT): ("start", THREAT, 0.0), ("start", AIMED_THREAT): ("start", AIMED_THREAT, 3.0)})
+    return negation.then(report).then(target).then(insult).then(threat)
 
 
 class Lexicon(dict):
@@ -122,15 +132,18 @@ class ToxicityModel:
         for clause in CLAUSE_END.split((text or "").lower()):
             tags = [t for t in map(self.lexicon.__getitem__, _WORD.findall(clause)) if t]
             if any(weight for _, weight in tags):
+                tags.sort(key=lambda t: t[0] != TARGET)  # a target counts wherever it stands in the clause
                 state, total = self.grammar.start, 0.0
                 for tag, weight in tags:
                     state, _, factor = self.grammar.step(state, tag)
                     total += factor * weight
-                found.append((clause, total))
+                if total:
+                    found.append((clause, total))
         return found
 
     def weight(self, text: str | None) -> float:
-        return float(np.log1p(sum(w for _, w in self.clauses(text))))
+        strongest = sorted((w for _, w in self.clauses(text)), reverse=True)
+        return float(np.log1p(sum(w / 2**k for k, w in enumerate(strongest[:50]))))
 
     def score(self, text: str | None) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.weight(text) + self.shift, -30, 30))))
