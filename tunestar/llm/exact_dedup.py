@@ -1,10 +1,10 @@
-"""Exact duplicates by sorting document contents.
+"""Exact duplicates by the SHA-256 of document contents.
 
-Documents are range-partitioned and sorted on their white-space-free text, so
-equal texts lie next to each other; each row is then compared in full with the
-row before it. A run of equal texts may cross a partition border (a text with
-very many copies spans several tasks); the runs' first rows, which carry each
-run's best copy, are joined up by SHA-256.
+Documents are range-partitioned and sorted on the first characters of their
+white-space-free text and its SHA-256, so equal texts lie next to each other;
+comparing each row with the one before it marks where runs of equal texts begin.
+Groups are formed by SHA-256 (a text with very many copies spans several tasks);
+the runs' first rows carry each run's best copy.
 
 Of equal texts the row with the most characters in its original text stays,
 then the one with the smallest id. Null texts count as empty; all texts of
