@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.llm import context_tree, exact_dedup, mixture, near_dedup, nearest, piece_tokenizer, quality, repeated_passages, toxicity
+from tunestar.llm import collocations, context_tree, exact_dedup, mixture, near_dedup, nearest, piece_tokenizer, quality, repeated_passages, simhash, toxicity
 
 #: Scores from which a document counts as good, or as toxic.
 GOOD_FROM, TOXIC_FROM = 0.3, 0.7
@@ -93,3 +93,14 @@ def passages_in_common(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passages of fifty words and more that documents share."""
     found = repeated_passages.repeated_passages(_table(spark, source_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), "begin", "end", F.col("match_id").alias("match_doc_id"), "similarity")
+
+
+def close_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fingerprint of each document, and the component of documents with close ones."""
+    found = simhash.simhash_components(_table(spark, source_dir, "documents"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The phrases of each language whose words most belong together."""
+    return collocations.collocations(_table(spark, source_dir, "documents"))
