@@ -152,53 +152,85 @@ def test_incremental_load_with_a_bad_batch_changes_nothing(spark, scratch):
     assert {r.user_id: r.level for r in wh.table("users").collect()} == {1: "paid", 2: "free"}
 
 
-class StopsAfter(Warehouse):
-    """A warehouse whose job stops once it has written ``writes`` tables."""
-
-    writes = 0
-
-    def append(self, tables):
-        self._count()
-        super().append(tables)
-
-    def overwrite(self, tables):
-        self._count()
-        super().overwrite(tables)
-
-    def _count(self):
-        if self.writes == 0:
-            raise KeyboardInterrupt("stopped")
-        self.writes -= 1
+TABLES = ("songs", "artists", "time", "users", "songplays")
 
 
 def _contents(wh):
-    return {t: sorted(map(str, wh.table(t).drop("songplay_id").collect())) for t in ("songs", "artists", "time", "users", "songplays")}
+    return {t: sorted(map(str, wh.table(t).collect())) for t in TABLES}
 
 
-def test_a_merge_stopped_after_any_write_is_finished_once(spark, scratch):
-    first = RawSources(fx.song_records(spark), fx.log_events(spark))
+def _next_batch(spark):
     more_songs = [(7, "S9", "Outro", 60.0, 0, "A7", "Gamma", "", None, None)]
     more_events = [(9, fx.T0 + 1, "NextSong", "2", "Bo", "Kim", "M", "paid", "Outro", "Gamma", 50.0)]
-    batch = RawSources(
+    return RawSources(
         fx.song_records(spark, more_songs, "song_data/Z/z.json"),
         fx.log_events(spark, more_events, "log_data/2018/11/2018-11-30-events.json"),
     )
-    clean = _warehouse(spark, scratch)
-    warehouse.run_etl(clean, first)
-    stored = {t: clean.table(t).collect() for t in ("songs", "artists", "time", "users", "songplays")}
-    schemas = {t: clean.table(t).schema for t in stored}
-    warehouse.incremental_load(clean, batch)
-    for writes in range(5):
-        wh = _warehouse(spark, scratch)
-        wh.reset()
-        wh.append({t: spark.createDataFrame(rows, schemas[t]) for t, rows in stored.items()})
-        stopping = StopsAfter(spark, wh.namespace)
-        stopping.writes = writes
-        with pytest.raises(KeyboardInterrupt):
-            warehouse.incremental_load(stopping, batch)
-        warehouse.incremental_load(wh, batch)
-        assert _contents(wh) == _contents(clean), writes
-        assert wh.stopped_load() is None
+
+
+def test_readers_see_all_of_a_merge_or_nothing(spark, scratch, monkeypatch):
+    """Read all tables before every write of a merge, and stop it before the last one."""
+    wh = _warehouse(spark, scratch)
+    warehouse.run_etl(wh, RawSources(fx.song_records(spark), fx.log_events(spark)))
+    before, seen, write = _contents(wh), [], wh.versions.write
+
+    def watched(*args):
+        seen.append(_contents(wh))
+        if len(seen) == len(TABLES):
+            raise KeyboardInterrupt("stopped")
+        return write(*args)
+
+    monkeypatch.setattr(wh.versions, "write", watched)
+    with pytest.raises(KeyboardInterrupt):
+        warehouse.incremental_load(wh, _next_batch(spark))
+    assert seen == [before] * len(TABLES) and _contents(wh) == before
+
+    monkeypatch.setattr(wh.versions, "write", write)
+    warehouse.incremental_load(wh, _next_batch(spark))
+    assert {t: len(rows) for t, rows in _contents(wh).items()} == {"songs": 5, "artists": 4, "time": 4, "users": 2, "songplays": 9}
+
+
+def test_a_merge_changes_reports_and_only_the_files_of_its_users(spark, scratch):
+    from tunestar.plans.stored_reports import star_reports
+
+    wh = _warehouse(spark, scratch)
+    warehouse.run_etl(wh, RawSources(fx.song_records(spark), fx.log_events(spark)))
+    report = lambda: {(r.report, r.user_id or r.weekday or r.hour or r.gender): r["count"] for r in star_reports(*map(wh.table, ("songplays", "users", "time"))).collect()}
+    files, earlier = set(wh.table("users").inputFiles()), report()
+    assert len(files) == 2
+    warehouse.incremental_load(wh, _next_batch(spark))
+    assert len(files & set(wh.table("users").inputFiles())) == 1
+    assert sum(n for (name, _), n in report().items() if name == "weekdays") == 1 + sum(n for (name, _), n in earlier.items() if name == "weekdays")
+
+
+def test_rolled_back_tables_are_as_before(spark, scratch):
+    wh = _warehouse(spark, scratch)
+    warehouse.run_etl(wh, RawSources(fx.song_records(spark), fx.log_events(spark)))
+    before = _contents(wh)
+    found = {r.table_name: (r.rows_before, r.rows_merged, r.rows_restored, r.rows_differing) for r in warehouse.roll_back_load(wh, _next_batch(spark)).collect()}
+    assert found == {"songs": (4, 5, 4, 0), "artists": (3, 4, 3, 0), "time": (3, 4, 3, 0), "users": (2, 2, 2, 0), "songplays": (8, 9, 8, 0)}
+    assert _contents(wh) == before
+
+
+def test_a_repeated_delivery_adds_nothing(spark, scratch):
+    wh = _warehouse(spark, scratch)
+    wh.reset()
+    records, events = fx.song_records(spark), fx.log_events(spark)
+    first = warehouse.load_delivery(wh, RawSources(records, events.union(events).repartition(5))).collect()
+    assert sorted(r.songplay_id for r in first) == list(range(1, len(first) + 1))
+    again = warehouse.load_delivery(wh, RawSources(records, events.union(_next_batch(spark).events).repartition(3))).collect()
+    assert sorted(map(str, again))[: len(first)] == sorted(map(str, first)) and len(again) == len(first) + 1
+
+
+def test_a_full_reset_leaves_only_the_empty_star(spark, scratch):
+    wh = _warehouse(spark, scratch)
+    wh.reset()
+    spark.sql(f"CREATE TABLE `{wh.namespace}`.notes (line string) USING parquet")
+    wh.reset()
+    assert {r.table_name for r in wh.list_tables().collect()} == {*TABLES, "notes"}
+    wh.reset(everything=True)
+    columns = wh.describe().collect()
+    assert len(columns) == 31 and {r.row_count for r in columns} == {0} and {r.table_name for r in columns} == set(TABLES)
 
 
 def test_a_fault_in_a_stored_table_blocks_the_merge(spark, scratch):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tunestar import functions as fn
 from tunestar import operators as ops
 from tunestar.operators.staging import Stage
-from tunestar.plans import approximate, identity, listening, merges, quality, reports, star, warehouse
+from tunestar.plans import approximate, identity, listening, merges, quality, reports, star, stored_reports, warehouse
 from tunestar.plans.build import StarBuild
 from tunestar.plans.warehouse import Warehouse
 from tunestar.schemas import STAR_TABLES
@@ -273,7 +273,7 @@ def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """Declared against built column types, and source values that do not convert."""
     build = _build(spark, source_dir)
-    return quality.type_checks(_built_tables(build), build.events)
+    return quality.type_checks(_built_tables(build, numbered=False), build.events)
 
 
 def check_append_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -412,7 +412,7 @@ def insert_new_times_into(wh: Warehouse, source_dir: str) -> DataFrame:
 def upsert_users_into(wh: Warehouse, source_dir: str) -> DataFrame:
     """Replace the stored ``users`` with their merge with the batch."""
     events = read_log_events(wh.spark, source_dir)
-    return warehouse.replace_table(wh, "users", merges.upsert_users(wh.table("users"), events))
+    return warehouse.merge_users(wh, events)
 
 
 def append_songplays_into(wh: Warehouse, source_dir: str) -> DataFrame:
@@ -424,13 +424,39 @@ def append_songplays_into(wh: Warehouse, source_dir: str) -> DataFrame:
 
 
 def insert_new_songplays_into(wh: Warehouse, source_dir: str) -> DataFrame:
-    """Insert this load's facts, numbered 1..N by the fact build, whose id is
-    not stored yet; stored facts never change."""
+    """Insert this load's facts, numbered 1..N in arrival order, whose id is
+    not stored yet; stored facts never change, and a second run adds nothing."""
     batch = _build(wh.spark, source_dir).songplays()
-    stored = wh.table("songplays")
-    merged = merges.insert_new_songplays(stored, batch)
-    new = merged.join(stored.select("songplay_id"), "songplay_id", "left_anti")
-    return warehouse.append_new_rows(wh, "songplays", new)
+    return warehouse.append_new_rows(wh, "songplays", merges.new_songplays(wh.table("songplays"), batch))
+
+
+def refresh_star_reports_of(wh: Warehouse, source_dir: str) -> DataFrame:
+    """Merge the batch into the stored star, then report from the stored tables."""
+    warehouse.incremental_load(wh, RawSources.from_folder(wh.spark, source_dir))
+    return stored_reports.star_reports(wh.table("songplays"), wh.table("users"), wh.table("time"))
+
+
+def refresh_star_reports(spark: SparkSession, source_dir: str, namespace: str = "music") -> DataFrame:
+    """The service's four questions, answered from the star of ``namespace`` after merging a batch."""
+    return refresh_star_reports_of(Warehouse(spark, namespace), source_dir)
+
+
+def reset_to_empty_star(wh: Warehouse) -> DataFrame:
+    """Drop every table of the warehouse, create the five star tables, and describe them as stored."""
+    wh.reset(everything=True)
+    return wh.describe()
+
+
+def roll_back_load_of(wh: Warehouse, source_dir: str) -> DataFrame:
+    """Merge the batch into the stored star, undo it, and compare the tables with what they were."""
+    return warehouse.roll_back_load(wh, RawSources.from_folder(wh.spark, source_dir))
+
+
+def load_files_once_into(wh: Warehouse, source_dir: str) -> DataFrame:
+    """Deliver the log, then the log again together with the weeks after it; each line is loaded once."""
+    records = read_song_records(wh.spark, source_dir)
+    warehouse.load_delivery(wh, RawSources(records, read_log_events(wh.spark, source_dir)))
+    return warehouse.load_delivery(wh, RawSources(records, _both_logs(wh.spark, source_dir)))
 
 
 # ------------------------------------------------------- approximate / learned

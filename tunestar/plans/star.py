@@ -122,6 +122,14 @@ def dim_users(events: DataFrame) -> DataFrame:
     return keep_last(user_rows(events), ["user_id"]).select(*USERS.fieldNames())
 
 
+PLAY_FIELDS = ("ts", "userId", "firstName", "lastName", "gender", "level", "song", "artist", "length", "sessionId", "location", "userAgent")
+
+
+def load_fields(events: DataFrame) -> DataFrame:
+    """What a load needs of the log: every line's position and page, and the fields of plays."""
+    return events.select(*ARRIVAL_ORDER, "page", *[F.when(is_play("page"), F.col(c)).alias(c) for c in PLAY_FIELDS])
+
+
 def staged_plays(events: DataFrame) -> DataFrame:
     """Plays shaped for the fact join, arrival position kept.
 
@@ -253,14 +261,15 @@ def fact_rows(events: DataFrame, records: DataFrame) -> DataFrame:
     return PlayMatches(staged_plays(events), dim_songs(records), dim_artists(records)).fact_rows()
 
 
+#: The order in which facts are numbered: arrival of the play, then its matches.
+FACT_ORDER = (*ARRIVAL_ORDER, "song_id", "artist_id")
+
+
 def number_facts(rows: DataFrame, start: int | F.Column = 1, stage: Stage | None = None) -> DataFrame:
-    """Give fact rows dense ``songplay_id`` values from ``start``."""
-    cols = [c for c in SONGPLAYS.fieldNames() if c != "songplay_id"]
-    return dense_ids(rows.select(*cols), "songplay_id", start=start, stage=stage).select(
-        *SONGPLAYS.fieldNames()
-    )
+    """Give fact rows dense ``songplay_id`` values from ``start``, in :data:`FACT_ORDER`."""
+    return dense_ids(rows, "songplay_id", start=start, order=FACT_ORDER, stage=stage).select(*SONGPLAYS.fieldNames())
 
 
 def fact_songplays(events: DataFrame, records: DataFrame, stage: Stage | None = None) -> DataFrame:
-    """``songplays``: fact rows numbered 1..N (which row gets which id is not fixed)."""
+    """``songplays``: fact rows numbered 1..N in arrival order."""
     return number_facts(fact_rows(events, records), stage=stage)

@@ -2,36 +2,33 @@
 
 Loads are grouped by source, as the star is fed: the *catalog group*
 (``songs``, ``artists``) and the *log group* (``time``, ``users``,
-``songplays``). A group is built, staged once as Parquet in the shared
-checkpoint folder, checked (keys, NOT NULL, types) on the staged rows, and only
-then written -- all of its tables or none. Checks read the staged files, so
-the build runs once however many checks and writes follow.
-
-Parquet tables have no transaction over several tables. A load therefore notes
-its staged folder on the facts table, in one catalog step, before it writes the
-first table. From then on the load counts as done: if it stops half-way, the
-next load first finishes it from the staged rows (see
-:meth:`Warehouse.finish_stopped_load`), and running the same batch again adds
-nothing twice. A load that stops before the note has changed nothing.
+``songplays``). A load writes the rows of all its tables where no reader sees them,
+checks what was written (keys, NOT NULL, types), and then shows all of it in one
+catalog step, or none (see :mod:`tunestar.plans.versions`). Whoever reads the
+tables while a load runs, fails or is stopped finds them as they were.
 """
 
 from __future__ import annotations
 
-import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunestar.operators import count_unmatched_rows
 from tunestar.operators.staging import Stage
 from tunestar.plans import merges, quality, star
 from tunestar.plans.build import StarBuild
-from tunestar.schemas import ARRIVAL_ORDER, PRIMARY_KEYS, STAR_TABLES, ddl
+from tunestar.plans.versions import Published, VersionedTables
+from tunestar.schemas import ARRIVAL_ORDER, LOADED_LINES, STAR_TABLES
 from tunestar.sources import RawSources
 
 log = logging.getLogger("tunestar")
 
+#: Users are stored in this many groups, by a hash of their id; a merge rewrites only groups it changes.
+USER_GROUPS = 16
+
 
 class ValidationFailed(Exception):
     """A load group failed its checks; ``failures`` lists them."""
@@ -43,136 +40,139 @@ class ValidationFailed(Exception):
         super().__init__(f"{group} group not written: {lines}")
 
 
+def _user_group(user_id: str = "user_id") -> F.Column:
+    return F.pmod(F.xxhash64(user_id), F.lit(USER_GROUPS))
+
+
 class Warehouse:
     """The star tables of ``namespace`` in the session catalog."""
 
     def __init__(self, spark: SparkSession, namespace: str = "music", location: str | None = None):
         self.spark = spark
         self.namespace = namespace
-        self.location = location
-
-    def name(self, table: str) -> str:
-        return f"`{self.namespace}`.`{table}`"
+        self.versions = VersionedTables(spark, namespace, STAR_TABLES, {"loaded_lines": LOADED_LINES}, location)
 
     # ------------------------------------------------------------ catalog
 
-    def reset(self) -> None:
-        """Leave the namespace with the five star tables empty and typed:
-        drop them if present, then create them. Other tables in the namespace
-        are not touched."""
-        self.create_namespace()
-        self.drop_tables()
-        self.create_tables()
+    def reset(self, everything: bool = False) -> None:
+        """Leave the namespace with the five star tables empty and typed.
 
-    def create_namespace(self) -> None:
-        where = f" LOCATION '{self.location}'" if self.location else ""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}`{where}")
+        Other tables in the namespace stay, unless ``everything`` is asked for.
+        """
+        self.versions.drop(everything)
+        self.versions.create()
 
     def drop_tables(self) -> None:
-        for t in STAR_TABLES:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(t)}")
+        self.versions.drop()
 
     def create_tables(self) -> None:
-        self.create_namespace()
-        for t, schema in STAR_TABLES.items():
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(t)} ({ddl(schema)}) USING parquet")
+        self.versions.create()
 
     def list_tables(self) -> DataFrame:
         """Tables of the namespace (temporary views excluded), lower case."""
         shown = self.spark.sql(f"SHOW TABLES IN `{self.namespace}`")
         return shown.where(~F.col("isTemporary")).select(F.lower("tableName").alias("table_name"))
 
+    def describe(self) -> DataFrame:
+        """One row per column of every table in the namespace, with the table's row count."""
+        columns, tables = [], [r.table_name for r in self.list_tables().collect()]
+        for t in tables:
+            columns += [(t, k, f.name, f.dataType.simpleString()) for k, f in enumerate(self.table(t).schema.fields, 1)]
+        described = self.spark.createDataFrame(columns, "table_name string, position int, column_name string, data_type string")
+        return described.join(self.row_counts(tables), "table_name")
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.table(self.name(name))
+        """A stored table as it is now; later loads do not change what this reads."""
+        return self.spark.table(f"`{self.namespace}`.`{name}`")
 
     def row_counts(self, tables) -> DataFrame:
-        parts = [self.table(t).select(F.lit(t).alias("table_name")).groupBy("table_name").count() for t in tables]
+        parts = [self.table(t).agg(F.count("*").alias("row_count")).select(F.lit(t).alias("table_name"), "row_count") for t in tables]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        # An empty table gives no group above; add it back with zero rows.
-        names = self.spark.createDataFrame([(t,) for t in tables], "table_name string")
-        return names.join(out, "table_name", "left").select(
-            "table_name", F.coalesce("count", F.lit(0)).cast("long").alias("row_count")
-        )
+        return out
 
     # ------------------------------------------------------------- writes
 
+    def append(self, tables: Mapping[str, DataFrame]) -> None:
+        """Add rows to the tables, in one step."""
+        with Load(self) as load:
+            for name, rows in tables.items():
+                load.add(name, rows)
+            load.publish()
+
     def overwrite(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace the contents of each table (staged inputs only)."""
-        for name, df in tables.items():
-            df.select(*STAR_TABLES[name].fieldNames()).write.insertInto(self.name(name), overwrite=True)
+        """Replace the contents of the tables, in one step."""
+        with Load(self) as load:
+            for name, rows in tables.items():
+                load.replace(name, rows)
+            load.publish()
 
-    def append(self, tables: Mapping[str, DataFrame]) -> None:
-        for name, df in tables.items():
-            df.select(*STAR_TABLES[name].fieldNames()).write.insertInto(self.name(name))
-
-    def write_staged(self, stage: Stage, replaced: list[str], added: list[str], batch: str = "") -> None:
-        """Write the staged tables as one step: all of them, if need be by the
-        next load. ``batch`` tells this load's input from others."""
-        load = {"folder": stage.root, "replaced": replaced, "added": added, "batch": batch}
-        self._note(json.dumps(load))
-        self._write(load)
-        self._note("")
-
-    def stopped_load(self) -> dict | None:
-        """The load that began to write its tables and has not finished."""
-        note = self.spark.catalog.getTable(self.name("songplays")).description
-        return json.loads(note) if note else None
-
-    def finish_stopped_load(self) -> str | None:
-        """Finish the writes of a stopped load, if there is one; return its batch.
-
-        The staged folder of the stopped run stays where it is.
-        """
-        load = self.stopped_load()
-        if load is None:
-            return None
-        log.warning("finishing the stopped load staged in %s", load["folder"])
-        self._write(load)
-        self._note("")
-        return load["batch"]
-
-    def _write(self, load: dict) -> None:
-        """Replace or add to each table. Rows whose key is stored are not added
-        again, so the step may be repeated after a stop at any point."""
-        staged = {
-            t: self.spark.read.schema(STAR_TABLES[t]).parquet(f"{load['folder']}/{t}")
-            for t in load["replaced"] + load["added"]
-        }
-        for t in load["added"]:
-            key = PRIMARY_KEYS[t]
-            self.append({t: staged[t].join(self.table(t).select(key), key, "left_anti")})
-        for t in load["replaced"]:
-            self.overwrite({t: staged[t]})
-
-    def _note(self, text: str) -> None:
-        quoted = text.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"COMMENT ON TABLE {self.name('songplays')} IS '{quoted}'")
 
+class Load:
+    """Changes to stored tables that readers see together once they are published.
 
-# ------------------------------------------------------------- group loads
+    Used in a ``with`` block, at whose end everything not published is deleted.
+    """
 
+    def __init__(self, warehouse: Warehouse):
+        self.versions = warehouse.versions
+        self.before = self.versions.published()
+        self.parts: Published = dict(self.before)
+        self._written: list[tuple[str, str]] = []
+
+    def _write(self, table: str, rows: DataFrame) -> list[str]:
+        within = _user_group() if table == "users" else None
+        if within is not None:
+            rows = rows.repartition(within)  # one file per group
+        name = self.versions.write(table, rows, within)
+        self._written.append((table, name))
+        return [name] if within is None else [f"{name}-{k}" for k in range(USER_GROUPS)]
+
+    def add(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` beside the stored ones; return them as written."""
+        new = self._write(table, rows)
+        self.parts[table] = self.parts[table] + new
+        return self.versions.read(table, new)
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        self.parts[table] = self._write(table, rows)
+
+    def change_users(self, batch: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the groups of users that ``batch`` has rows of by their merge; leave all others."""
+        groups = {str(r[0]) for r in batch.select(_user_group()).distinct().collect()}  # at most USER_GROUPS
+        touched = lambda names: [n for n in names if n.rsplit("-")[1] in groups]
+        old = touched(self.parts["users"])
+        new = touched(self._write("users", merge(self.versions.read("users", old))))
+        self.parts["users"] = [n for n in self.parts["users"] if n not in old] + new
 
-def _stage_all(stage: Stage, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    return {n: stage.put(df.select(*STAR_TABLES[n].fieldNames()), n) for n, df in tables.items()}
+    def table(self, name: str) -> DataFrame:
+        """A table as it will be."""
+        return self.versions.read(name, self.parts[name])
 
+    def publish(self) -> None:
+        self.versions.publish(self.parts)
+        self._written.clear()
+
+    def __enter__(self) -> "Load":
+        return self
+
+    def __exit__(self, *_) -> None:
+        for table, name in self._written:
+            self.versions.discard(table, name)
+
+
+# ------------------------------------------------------------- group loads
 
-def _group_checks(staged: Mapping[str, DataFrame], type_rows: DataFrame | None) -> DataFrame:
-    parts = [quality.primary_key_checks(staged), quality.not_null_checks(staged)]
-    if type_rows is not None:
-        parts.append(type_rows)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
+def _group_checks(written: Mapping[str, DataFrame], type_rows: DataFrame | None) -> DataFrame:
+    checks = quality.primary_key_checks(written).unionByName(quality.not_null_checks(written))
+    return checks if type_rows is None else checks.unionByName(type_rows)
 
-def _type_rows(staged: Mapping[str, DataFrame], events: DataFrame | None) -> DataFrame | None:
+
+def _type_rows(written: Mapping[str, DataFrame], events: DataFrame) -> DataFrame:
     """Type checks as check rows: a wrong column type counts as one violation."""
-    if events is None:
-        return None
-    rows = quality.type_checks(staged, events).where(F.col("table_name").isin(list(staged)))
+    rows = quality.type_checks(written, events).where(F.col("table_name").isin(list(written)))
     mismatch = F.when(F.col("actual_type") != F.col("declared_type"), F.lit(1)).otherwise(F.lit(0))
     return rows.select(
         "table_name",
@@ -182,50 +182,37 @@ def _type_rows(staged: Mapping[str, DataFrame], events: DataFrame | None) -> Dat
     )
 
 
-def _catalog_type_rows(staged: Mapping[str, DataFrame]) -> DataFrame:
-    spark = next(iter(staged.values())).sparkSession
+def _catalog_type_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Columns as built whose type is not the declared one."""
+    spark = next(iter(tables.values())).sparkSession
     rows = []
-    for name, df in staged.items():
+    for name, df in tables.items():
         actual = {f.name: f.dataType.simpleString() for f in df.schema.fields}
         for f in STAR_TABLES[name].fields:
             rows.append((name, f.name, "type", int(actual.get(f.name) != f.dataType.simpleString())))
     return spark.createDataFrame(rows, quality.CHECK_SCHEMA)
 
 
-def write_group(
-    warehouse: Warehouse,
-    group: str,
-    tables: Mapping[str, DataFrame],
-    events: DataFrame | None = None,
-    stage: Stage | None = None,
-) -> DataFrame:
-    """Stage, check and write one group; all tables or none.
+def write_group(warehouse: Warehouse, group: str, tables: Mapping[str, DataFrame], events: DataFrame | None = None) -> DataFrame:
+    """Write, check and show one group; all tables or none.
 
     Returns ``(table_name, row_count)`` of the written tables, or raises
-    :class:`ValidationFailed` (nothing written) listing the failed checks.
+    :class:`ValidationFailed` (nothing changed) listing the failed checks.
     """
-    warehouse.finish_stopped_load()
-    stage = stage or Stage(warehouse.spark, f"{group}-load")
-    try:
-        staged = _stage_all(stage, tables)
-        types = _type_rows(staged, events) if events is not None else _catalog_type_rows(staged)
-        failed = quality.failures(_group_checks(staged, types))
+    with Load(warehouse) as load:
+        for name, rows in tables.items():
+            load.replace(name, rows)
+        written = {name: load.table(name) for name in tables}
+        types = _catalog_type_rows(tables) if events is None else _type_rows(written, events)
+        failed = quality.failures(_group_checks(written, types))
         if failed:
             for t, c, r, n in failed:
                 log.warning("validation failed: %s.%s %s violations=%d", t, c, r, n)
             raise ValidationFailed(group, failed)
-        warehouse.write_staged(stage, replaced=list(staged), added=[])
-    finally:
-        _drop_unless_needed(warehouse, stage)
+        load.publish()
     return warehouse.row_counts(list(tables))
 
 
-def _drop_unless_needed(warehouse: Warehouse, stage: Stage) -> None:
-    """Remove a load's staged rows, except those its stopped writes still need."""
-    if warehouse.stopped_load() is None:
-        stage.drop()
-
-
 def catalog_tables(records: DataFrame) -> dict[str, DataFrame]:
     return {"songs": star.dim_songs(records), "artists": star.dim_artists(records)}
 
@@ -270,11 +257,17 @@ def load_song_catalog(warehouse: Warehouse, records: DataFrame) -> DataFrame:
 
 def load_activity_log(warehouse: Warehouse, records: DataFrame, events: DataFrame) -> DataFrame:
     """Build, check and write ``time``, ``users`` and ``songplays`` (all or
-    none). Plays are staged for the fact join against the catalog records."""
-    build = StarBuild(records, events)
+    none). The log is read once: all tables and checks use its staged fields."""
     stage = Stage(warehouse.spark, "log-load")
     try:
-        return write_group(warehouse, "log", log_tables(build, stage), events=events, stage=stage)
+        return _load_log(warehouse, records, stage.put(star.load_fields(events), "log"), stage)
+    finally:
+        stage.drop()
+
+
+def _load_log(warehouse: Warehouse, records: DataFrame, staged: DataFrame, stage: Stage) -> DataFrame:
+    try:
+        return write_group(warehouse, "log", log_tables(StarBuild(records, staged), stage), events=staged)
     except ValidationFailed as e:
         log.warning("%s", e)
         return _empty_counts(warehouse.spark)
@@ -298,72 +291,96 @@ def run_etl(warehouse: Warehouse, raw: RawSources) -> DataFrame:
     table written with its stored row count.
     """
     warehouse.reset()
-    report_files(raw)
-    catalog = load_song_catalog(warehouse, raw.records)
-    logs = load_activity_log(warehouse, raw.records, raw.events)
-    return catalog.unionByName(logs)
+    stage = Stage(warehouse.spark, "log-load")
+    try:
+        staged = stage.put(star.load_fields(raw.events), "log")
+        report_files(RawSources(raw.records, staged))
+        catalog = load_song_catalog(warehouse, raw.records)
+        return catalog.unionByName(_load_log(warehouse, raw.records, staged, stage))
+    finally:
+        stage.drop()
 
 
 # ---------------------------------------------------------- incremental load
 
 
-def batch_mark(raw: RawSources) -> str:
-    """Tells one batch from another by the files and lines it holds."""
-    marks = [
-        df.agg(F.count("*"), F.bit_xor(F.xxhash64(*ARRIVAL_ORDER))).first() for df in (raw.records, raw.events)
-    ]
-    return " ".join(str(v) for row in marks for v in row)
-
-
 def incremental_load(warehouse: Warehouse, raw: RawSources) -> DataFrame:
     """Merge a new batch into the stored tables instead of rebuilding them.
 
-    songs, artists and time get only their new keys appended; users are
-    replaced by the merge of stored users and the batch; facts are appended
-    with ids after the stored maximum. The merged tables are checked whole
+    songs, artists and time get only their new keys appended; of the users, only
+    groups with users of the batch are merged anew; facts are appended with ids
+    after the stored maximum, in arrival order. The merged tables are checked whole
     (keys and NOT NULL) before any stored table changes; on a failure nothing
-    changes. If this batch's last run stopped while it wrote, its writes are
-    finished and the batch is not merged again. Returns
-    ``(table_name, row_count)`` after the job.
+    changes. Returns ``(table_name, row_count)`` after the job.
     """
-    tables = list(STAR_TABLES)
-    batch = batch_mark(raw)
-    if warehouse.finish_stopped_load() == batch:
-        return warehouse.row_counts(tables)
     stage = Stage(warehouse.spark, "merge")
+    stored = {t: warehouse.table(t) for t in STAR_TABLES}
     try:
-        stored = {t: warehouse.table(t) for t in tables}
-        build = StarBuild(raw.records, raw.events)
-        start = merges.next_ids_start(stored["songplays"])
-        new = {
-            "songs": merges.new_songs(stored["songs"], raw.records),
-            "artists": merges.new_artists(stored["artists"], raw.records),
-            "time": merges.new_times(stored["time"], raw.events),
-            "songplays": star.number_facts(build.fact_rows(), start=start, stage=stage),
-        }
-        staged = _stage_all(stage, new | {"users": merges.upsert_users(stored["users"], raw.events)})
-        merged = {t: stored[t].unionByName(staged[t]) for t in new} | {"users": staged["users"]}
-        failed = quality.failures(_group_checks(merged, None))
-        for t, c, r, n in failed:
-            log.warning("merge not applied: %s.%s %s violations=%d", t, c, r, n)
-        if not failed:
-            warehouse.write_staged(stage, replaced=["users"], added=list(new), batch=batch)
+        with Load(warehouse) as load:
+            events = stage.put(star.load_fields(raw.events), "log")
+            load.add("songs", merges.new_songs(stored["songs"], raw.records))
+            load.add("artists", merges.new_artists(stored["artists"], raw.records))
+            load.add("time", merges.new_times(stored["time"], events))
+            start = merges.next_ids_start(stored["songplays"])
+            load.add("songplays", star.number_facts(StarBuild(raw.records, events).fact_rows(), start=start, stage=stage))
+            load.change_users(merges.user_batch(events), lambda users: merges.upsert_users(users, events))
+            failed = quality.failures(_group_checks({t: load.table(t) for t in STAR_TABLES}, None))
+            for t, c, r, n in failed:
+                log.warning("merge not applied: %s.%s %s violations=%d", t, c, r, n)
+            if not failed:
+                load.publish()
     finally:
-        _drop_unless_needed(warehouse, stage)
-    return warehouse.row_counts(tables)
-
+        stage.drop()
+    return warehouse.row_counts(list(STAR_TABLES))
 
-# ------------------------------------------------------------ merge writers
 
+def roll_back_load(warehouse: Warehouse, raw: RawSources) -> DataFrame:
+    """Merge a batch, then return all five tables to their earlier state in one step.
 
-def append_new_rows(warehouse: Warehouse, table: str, new_rows: DataFrame) -> DataFrame:
-    """Append rows to a stored table (staged first, since they are computed
-    from that same table), then return the table."""
-    stage = Stage(warehouse.spark, f"append-{table}")
+    Returns per table the rows before, merged and restored, and how many rows of
+    the restored and the original table differ.
+    """
+    tables = list(STAR_TABLES)
+    earlier, original = warehouse.versions.published(), {t: warehouse.table(t) for t in tables}
+    before = warehouse.row_counts(tables).withColumnRenamed("row_count", "rows_before")
+    merged = incremental_load(warehouse, raw).withColumnRenamed("row_count", "rows_merged")
+    warehouse.versions.publish(earlier)
+    counts = before.join(merged, "table_name").join(
+        warehouse.row_counts(tables).withColumnRenamed("row_count", "rows_restored"), "table_name")
+    differing = [count_unmatched_rows(original[t], warehouse.table(t)).select(F.lit(t).alias("table_name"), F.col("unmatched").alias("rows_differing")) for t in tables]
+    found = differing[0]
+    for d in differing[1:]:
+        found = found.unionByName(d)
+    return counts.join(found, "table_name")
+
+
+def load_delivery(warehouse: Warehouse, raw: RawSources) -> DataFrame:
+    """Append the facts of log lines that no earlier delivery held; return the stored facts.
+
+    A line is known by its file and number. Which lines are loaded is stored and
+    shown together with their facts, so a delivery may be stopped or repeated at any
+    point. New facts are numbered after the largest stored id, in arrival order.
+    """
+    stage = Stage(warehouse.spark, "delivery")
     try:
-        warehouse.append({table: stage.put(new_rows.select(*STAR_TABLES[table].fieldNames()), table)})
+        with Load(warehouse) as load:
+            lines = star.load_fields(raw.events).dropDuplicates(ARRIVAL_ORDER)
+            new = stage.put(lines.join(load.table("loaded_lines"), list(ARRIVAL_ORDER), "left_anti"), "new")
+            start = merges.next_ids_start(load.table("songplays"))
+            load.add("songplays", star.number_facts(StarBuild(raw.records, new).fact_rows(), start=start, stage=stage))
+            load.add("loaded_lines", new)
+            load.publish()
     finally:
         stage.drop()
+    return warehouse.table("songplays")
+
+
+# ------------------------------------------------------------ merge writers
+
+
+def append_new_rows(warehouse: Warehouse, table: str, new_rows: DataFrame) -> DataFrame:
+    """Append rows, which may be computed from the table itself, and return the table."""
+    warehouse.append({table: new_rows})
     return warehouse.table(table)
 
 
@@ -388,14 +405,12 @@ def append_by_position(
     return warehouse.table(table)
 
 
-def replace_table(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
-    """Replace a stored table with rows computed from it (staged first)."""
-    stage = Stage(warehouse.spark, f"replace-{table}")
-    try:
-        warehouse.overwrite({table: stage.put(rows.select(*STAR_TABLES[table].fieldNames()), table)})
-    finally:
-        stage.drop()
-    return warehouse.table(table)
+def merge_users(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    """Merge the batch's users into the stored ones and return the table."""
+    with Load(warehouse) as load:
+        load.change_users(merges.user_batch(events), lambda users: merges.upsert_users(users, events))
+        load.publish()
+    return warehouse.table("users")
 
 
 def export_delimited(
@@ -406,7 +421,6 @@ def export_delimited(
 
     Returns ``(table_name, rows_written, rows_read, rows_differing)``.
     """
-    from tunestar.operators import count_unmatched_rows
     from tunestar.sources.delimited import read_delimited, write_delimited
 
     spark = next(iter(warehouse_tables.values())).sparkSession

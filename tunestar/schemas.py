@@ -133,6 +133,9 @@ NOT_NULL: dict[str, tuple[str, ...]] = {
     "time": (),
 }
 
+# Log lines whose facts are stored.
+LOADED_LINES = _star(("src_file", T.StringType()), ("src_line", T.IntegerType()))
+
 # Source groups: each is validated and written as a whole.
 CATALOG_TABLES = ("songs", "artists")
 LOG_TABLES = ("time", "users", "songplays")
