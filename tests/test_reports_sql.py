@@ -61,15 +61,15 @@ def test_job_matches_sql(spark, name, folder):
     assert_same(getattr(jobs, name)(spark, path), path, CASES[name])
 
 
+@pytest.mark.parametrize("partitions", [1, 8, 13])
 @pytest.mark.parametrize("name", ["fact_songplays", "resolved_plays"])
-def test_fact_rows_match_sql_apart_from_ids(spark, small_dir, name):
-    df = getattr(jobs, name)(spark, small_dir)
-    sql = q.FACT_ROWS_SQL
-    if name == "resolved_plays":
-        sql = f"SELECT * FROM ({q.FACT_ROWS_SQL}) WHERE song_id IS NOT NULL AND artist_id IS NOT NULL"
-    assert_same(df, small_dir, sql, drop=("songplay_id",))
-    ids = [r[0] for r in df.select("songplay_id").collect()]
-    assert sorted(ids) == list(range(1, len(ids) + 1))
+def test_facts_and_their_ids_match_sql_at_any_partitioning(spark, small_dir, name, partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        assert_same(getattr(jobs, name)(spark, small_dir), small_dir, getattr(q, f"{name.upper()}_SQL"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 MERGE_AND_CHECK_CASES = {

@@ -72,6 +72,15 @@ FACT_ROWS_SQL = STAR_CTES + """
 SELECT start_time, user_id, level, song_id, artist_id, session_id, location, user_agent FROM facts
 """
 
+# Facts are numbered by the arrival of their play, then by their matches.
+FACT_SONGPLAYS_SQL = STAR_CTES + """
+SELECT row_number() OVER (ORDER BY src_file, src_line, song_id NULLS FIRST, artist_id NULLS FIRST) AS songplay_id,
+       start_time, user_id, level, song_id, artist_id, session_id, location, user_agent
+FROM facts
+"""
+
+RESOLVED_PLAYS_SQL = f"SELECT * FROM ({FACT_SONGPLAYS_SQL}) WHERE song_id IS NOT NULL AND artist_id IS NOT NULL"
+
 MOST_ACTIVE_USERS_SQL = STAR_CTES + """
 SELECT f.user_id, u.first_name || ' ' || u.last_name AS full_name, u.gender, f.location,
        count(*) AS plays
