@@ -126,13 +126,24 @@ def test_export_round_trip_keeps_odd_text(spark, scratch):
         ("a2", 'quote " and ""', "  padded  ", None, -0.0),
         ("a3", "line\nbreak", "back\\slash", 1e-300, 2.0),
         ("a4", None, "ünïcödé ☃", 0.1, None),
+        ("", "\\n is no break\r\n\\", "\\N", -1.5, None),
+        ("a5", '"' * 3000, "|" * 3000, None, None),
+        ("a6", "\\\\\n\\r", " ", None, None),
     ]
-    df = spark.createDataFrame(odd, ARTISTS)
+    df = spark.createDataFrame(odd, ARTISTS).coalesce(1)
     path = f"{scratch}/artists"
     write_delimited(df, path)
     back = read_delimited(spark, path, ARTISTS)
-    assert back.count() == 4
+    assert back.count() == len(odd)
     assert count_unmatched_rows(df, back).first()["unmatched"] == 0
+    lines = spark.read.text(path)
+    assert lines.count() == len(odd) and lines.where(r"value LIKE '%\"back\\\\\\\\slash\"%'").count() == 1
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")  # cuts the file in the middle of rows
+    try:
+        assert count_unmatched_rows(df, read_delimited(spark, path, ARTISTS)).first()["unmatched"] == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
 def test_incremental_load_with_a_bad_batch_changes_nothing(spark, scratch):
