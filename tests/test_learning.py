@@ -6,11 +6,13 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from tests.compare import normalize, sql_rows
 from tests.conftest import data_root
 from tunestar import jobs
 from tunestar.plans import learning
 from tunestar.plans.build import StarBuild
 from tunestar.plans.reports import user_level_history
+from tunestar.sources import read_log_events
 
 
 @pytest.fixture(scope="module")
@@ -88,3 +90,14 @@ def test_recommendations_beat_popularity_on_held_out_plays(spark, folder):
         .count()
     )
     assert hits >= baseline_hits
+
+
+@pytest.mark.parametrize("sub", ["sf0.01", "odd"])
+def test_forecast_outcomes_match_sql_and_never_look_ahead(spark, sub):
+    path = os.path.join(data_root(), sub)
+    found = jobs.upgrade_forecast_outcomes(spark, path).collect()
+    assert normalize([(r.user_id, r.upgraded) for r in found]) == sql_rows(path, learning.UPGRADE_OUTCOMES_SQL)
+    assert all(0 <= r.score <= 1 for r in found)
+    events = read_log_events(spark, path)
+    again = learning.upgrade_forecast_outcomes(events, events.limit(0)).collect()
+    assert {r.user_id: r.score for r in again} == {r.user_id: r.score for r in found}

@@ -68,3 +68,9 @@ def test_delimited_text_keeps_line_ends(spark, scratch):
     rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, value string")
     write_delimited(rows.coalesce(1), f"{scratch}/text")
     assert [r.value for r in read_delimited(spark, f"{scratch}/text", rows.schema).orderBy("id").collect()] == values
+
+
+@pytest.mark.parametrize("block", [3, 500])
+def test_songs_heard_together_at_any_block_size(spark, small_dir, monkeypatch, block):
+    monkeypatch.setattr(listening, "SESSION_BLOCK", block)
+    assert_same(jobs.songs_heard_together(spark, small_dir), small_dir, listening.SONGS_HEARD_TOGETHER_SQL)

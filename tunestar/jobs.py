@@ -223,6 +223,10 @@ def peak_concurrent_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     return listening.peak_concurrent_sessions(read_log_events(spark, source_dir))
 
 
+def songs_heard_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return listening.songs_heard_together(read_log_events(spark, source_dir))
+
+
 def unresolved_songs(spark: SparkSession, source_dir: str) -> DataFrame:
     build = _build(spark, source_dir)
     return listening.unresolved_songs(build.events, build.songs, build.artists)
@@ -382,7 +386,7 @@ def export_star_delimited(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the five built tables as pipe-delimited text in a run folder of
     the shared checkpoint location, read them back and compare."""
     stage = Stage(spark, "export")
-    tables = _built_tables(_build(spark, source_dir))
+    tables = {name: stage.put(rows, f"built-{name}") for name, rows in _built_tables(_build(spark, source_dir)).items()}
     return warehouse.export_delimited(tables, stage.path("text"))
 
 
@@ -494,6 +498,13 @@ def predict_upgrade(spark: SparkSession, source_dir: str) -> DataFrame:
     return learning.predict_upgrade(read_log_events(spark, source_dir))
 
 
+def upgrade_forecast_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The upgrade forecast held against the weeks after the log."""
+    from tunestar.plans import learning
+
+    return learning.upgrade_forecast_outcomes(read_log_events(spark, source_dir), read_next_events(spark, source_dir))
+
+
 # --------------------------------------------------- operator-level outputs
 # The building blocks of the load, each run over the whole raw tables, so a
 # step of the pipeline can be inspected on its own.

@@ -1,53 +1,41 @@
 """Approximate reports: bounded memory, one pass where possible.
 
-* distinct counts use HyperLogLog++ (``approx_count_distinct``) with a stated
-  relative standard deviation;
-* quantiles use ``percentile_approx`` (Greenwald-Khanna) with a stated
-  accuracy;
-* heavy hitters find candidates per partition without a shuffle, then count
-  only the candidates exactly.
+* distinct counts use HyperLogLog sketches, which stay small for few values and
+  count those exactly;
+* quantiles use ``percentile_approx`` (Greenwald-Khanna) with a stated accuracy;
+* heavy hitters come from one grouped count.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunestar.functions import user_id_from_text, utc_date
 from tunestar.plans import reports
 from tunestar.plans.star import plays
 
-# Relative standard deviations: a few standard deviations stay inside the
-# 5% (daily listeners) and 2% (distinct songs) error the reports promise. The
-# daily sketch is finer than the error needs so that small days, where one
-# register collision would already cost 5-10%, almost never see one; it holds
-# about 384 KB per date, and the number of dates is small.
-DAILY_LISTENERS_RSD = 0.002
-DISTINCT_PAIRS_RSD = 0.004
+# Binary logarithm of a sketch's registers: its standard error is about 0.65%
+# (daily listeners, 5% promised) and 0.2% (distinct songs, 2% promised).
+DAILY_LISTENERS_REGISTERS = 14
+DISTINCT_PAIRS_REGISTERS = 17
 QUANTILE_ACCURACY = 100_000
 
 
+def _distinct(values: Column, registers: int) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(values, F.lit(registers))).cast("double")
+
+
 def approx_daily_listeners(events: DataFrame) -> DataFrame:
     """Estimated distinct listening users per UTC date."""
     daily = reports.listening_plays(events).groupBy(utc_date("ts").alias("play_date"))
-    return daily.agg(
-        F.approx_count_distinct(user_id_from_text("userId"), DAILY_LISTENERS_RSD)
-        .cast("double")
-        .alias("users_estimate")
-    )
+    return daily.agg(_distinct(user_id_from_text("userId"), DAILY_LISTENERS_REGISTERS).alias("users_estimate"))
 
 
 def approx_distinct_songs_played(events: DataFrame) -> DataFrame:
     """Estimated number of distinct (song, artist) texts played."""
     pairs = plays(events).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
-    return pairs.agg(
-        F.approx_count_distinct(F.struct("song", "artist"), DISTINCT_PAIRS_RSD)
-        .cast("double")
-        .alias("distinct_estimate")
-    )
+    return pairs.agg(_distinct(F.xxhash64("song", "artist"), DISTINCT_PAIRS_REGISTERS).alias("distinct_estimate"))
 
 
 def approx_session_length_quantiles(events: DataFrame) -> DataFrame:
@@ -64,43 +52,11 @@ def approx_session_length_quantiles(events: DataFrame) -> DataFrame:
     ).select(F.col("z.quantile").cast("double").alias("quantile"), F.col("z.events").cast("long").alias("events"))
 
 
-def _local_candidates(share: float):
-    """Per partition: pairs holding at least ``share`` of that partition's plays.
-
-    A pair holding ``share`` of all plays holds at least ``share`` of the plays
-    of some partition (otherwise its total would fall short), so the union of
-    these local lists misses no heavy hitter. Each list has at most
-    ``1 / share`` entries, so the candidates are bounded by
-    ``partitions / share`` whatever the data.
-    """
-
-    def run(batches):
-        counts: Counter = Counter()
-        n = 0
-        for pdf in batches:
-            n += len(pdf)
-            both = pdf.dropna(subset=["song", "artist"])
-            if len(both):
-                counts.update(both.groupby(["song", "artist"], sort=False).size().to_dict())
-        keep = [(s, a) for (s, a), c in counts.items() if c >= share * n]
-        yield pd.DataFrame(keep, columns=["song", "artist"], dtype=object)
-
-    return run
-
-
 def approx_top_songs(events: DataFrame, share: float = 0.01) -> DataFrame:
     """(song, artist) texts with at least ``share`` of all plays, with counts.
 
-    Candidates come from one map-only pass; only they are then counted, so no
-    shuffle carries the long tail of rare pairs. The counts are exact.
+    One grouped count, reduced before the shuffle; the counts are exact.
     """
     p = plays(events).select("song", "artist")
-    total = p.count()
-    candidates = p.mapInPandas(_local_candidates(share), "song string, artist string").distinct()
-    # The candidate list is bounded by partitions / share (see above).
-    counted = p.join(F.broadcast(candidates), ["song", "artist"]).groupBy("song", "artist").agg(
-        F.count("*").alias("c")
-    )
-    return counted.where(F.col("c") >= F.lit(share * total)).select(
-        "song", "artist", F.col("c").cast("double").alias("plays_estimate")
-    )
+    counted = p.dropna().groupBy("song", "artist").agg(F.count("*").alias("c"))
+    return counted.where(F.col("c") >= F.lit(share * p.count())).select("song", "artist", F.col("c").cast("double").alias("plays_estimate"))

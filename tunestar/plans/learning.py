@@ -6,7 +6,10 @@ training data and scoring are distributed like every other job.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
@@ -18,6 +21,9 @@ from tunestar.operators import dense_ids
 from tunestar.operators.staging import Stage
 from tunestar.plans.build import StarBuild
 from tunestar.plans.reports import user_level_history
+from tunestar.schemas import ARRIVAL_ORDER
+
+log = logging.getLogger("tunestar")
 
 # ------------------------------------------------------------ recommendations
 
@@ -36,8 +42,9 @@ def recommend_songs(build: StarBuild, k: int = 10, rank: int = 16, iterations: i
         .agg(F.count("*").alias("plays"))
     )
     songs = dense_ids(played.select("song_id").distinct(), "item")
-    ratings = played.join(songs, "song_id").select(
-        F.col("user_id").cast("int").alias("user"), F.col("item").cast("int").alias("item"), "plays"
+    users = dense_ids(played.select("user_id").distinct(), "user")
+    ratings = played.join(songs, "song_id").join(users, "user_id").select(
+        F.col("user").cast("int").alias("user"), F.col("item").cast("int").alias("item"), "plays"
     )
     model = ALS(
         rank=rank,
@@ -61,7 +68,7 @@ def recommend_songs(build: StarBuild, k: int = 10, rank: int = 16, iterations: i
         recs = best if recs is None else recs.unionByName(best)
     if recs is None:
         recs = model.recommendForAllUsers(k)
-    recs = recs.select(F.col("user").cast("long").alias("user_id"), F.explode("recommendations").alias("r"))
+    recs = recs.join(users, "user").select("user_id", F.explode("recommendations").alias("r"))
     recs = recs.select("user_id", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
     recs = recs.join(songs, "item").join(
         played.select("user_id", "song_id"), ["user_id", "song_id"], "left_anti"
@@ -170,3 +177,40 @@ def predict_upgrade(events: DataFrame) -> DataFrame:
     return scored.select(
         "user_id", vector_to_array("probability")[1].alias("upgrade_score")
     ).orderBy(F.desc("upgrade_score"), F.asc("user_id"))
+
+
+def users_now_free(events: DataFrame) -> DataFrame:
+    """``user_id`` and ``events`` of the users whose latest event is on the free level."""
+    rows = events.select(user_id_from_text("userId").alias("user_id"), "level", F.struct("ts", *ARRIVAL_ORDER).alias("at"))
+    latest = rows.where("user_id is not null").groupBy("user_id").agg(F.max_by("level", "at").alias("level"), F.count_distinct("at").alias("events"))
+    return latest.where("level = 'free'").select("user_id", "events")
+
+
+def upgrade_forecast_outcomes(events: DataFrame, later: DataFrame) -> DataFrame:
+    """The upgrade score of every free user, and whether ``later`` events show an upgrade.
+
+    Scores come from ``events`` alone; a user without a score of their own gets the
+    lowest. Logs how often an upgraded user outranks another, and the same for a
+    ranking by number of events.
+    """
+    scores = predict_upgrade(events).select("user_id", F.col("upgrade_score").alias("score"))
+    paid = later.where("level = 'paid'").select(user_id_from_text("userId").alias("user_id"), F.lit(True).alias("upgraded")).distinct()
+    found = users_now_free(events).join(scores, "user_id", "left").join(paid, "user_id", "left").select(
+        "user_id", "events", F.coalesce("score", F.lit(0.0)).alias("score"), F.coalesce("upgraded", F.lit(False)).alias("upgraded"))
+    found = Stage(events.sparkSession, "forecast").put(found, "outcomes")
+    labelled = found.select("score", F.col("events").cast("double").alias("events"), F.col("upgraded").cast("double").alias("label"))
+    if labelled.select("label").distinct().count() == 2:
+        for ranking in ("score", "events"):
+            area = BinaryClassificationEvaluator(rawPredictionCol=ranking).evaluate(labelled)
+            log.info("an upgraded user outranks another by %s in %.1f%% of pairs", ranking, 100 * area)
+    return found.drop("events")
+
+
+# The candidates and what became of them; scores are not fixed.
+UPGRADE_OUTCOMES_SQL = """
+WITH ids AS (SELECT *, TRY_CAST(userId AS BIGINT) AS user_id FROM listen_log WHERE regexp_full_match(userId, '[+-]?[0-9]+'))
+SELECT user_id, user_id IN (SELECT TRY_CAST(userId AS BIGINT) FROM next_log
+                            WHERE level = 'paid' AND regexp_full_match(userId, '[+-]?[0-9]+')) AS upgraded
+FROM (SELECT user_id, arg_max(level, (ts, src_file, src_line)) AS level FROM ids WHERE user_id IS NOT NULL GROUP BY 1)
+WHERE level = 'free'
+"""

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunestar.functions import epoch_ms_to_timestamp, user_id_from_text
+from tunestar.operators import dense_ids
+from tunestar.operators.staging import Stage
 from tunestar.plans import star
 from tunestar.schemas import ARRIVAL_ORDER
 
@@ -114,3 +116,44 @@ def check_stored_star(stored: Mapping[str, DataFrame]) -> DataFrame:
     both = F.count_if(F.col("song_id").isNotNull() & F.col("artist_id").isNotNull())
     found.append(row("songplays", "song_id", "resolved", stored["songplays"].agg((both == 0).cast("int").alias("v"))))
     return reduce(DataFrame.unionByName, found)
+
+
+#: Songs of one session in a block; the songs of two blocks are paired at a time.
+SESSION_BLOCK = 500
+
+
+def songs_heard_together(events: DataFrame, k: int = 10) -> DataFrame:
+    """For every song the ``k`` others most often heard in the same sessions.
+
+    A session counts once for two songs, however often it plays them. Songs get
+    numbers in the order of their texts, so pairs are counted on two numbers. The
+    songs of a long session are dealt into blocks, so that several tasks pair them.
+    """
+    stage = Stage(events.sparkSession, "heard-together")
+    heard = star.plays(events).select("song", "artist", "sessionId").dropna()
+    songs = stage.put(dense_ids(heard.select("song", "artist").distinct(), "id", order=("song", "artist"), stage=stage), "songs")
+    sessions = stage.put(heard.distinct().join(songs, ["song", "artist"]).select("sessionId", "id"), "sessions")
+    blocks = sessions.groupBy("sessionId").agg(F.ceil(F.count("*") / SESSION_BLOCK).cast("int").alias("blocks")).where(F.col("blocks") > 0)
+    dealt = sessions.join(blocks, "sessionId").withColumn("block", F.pmod("id", "blocks").cast("int"))
+    low = dealt.select("sessionId", F.col("id").alias("a"), F.col("block").alias("low"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("high"))
+    high = dealt.select("sessionId", F.col("id").alias("b"), F.col("block").alias("high"), F.explode(F.sequence(F.lit(0), "block")).alias("low"))
+    met = low.join(high, ["sessionId", "low", "high"]).where("low < high or a < b")
+    counts = stage.put(met.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("sessions")), "counts")
+
+    both = counts.unionByName(counts.select(F.col("b").alias("a"), F.col("a").alias("b"), "sessions"))
+    rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("sessions"), "b"))
+    best = both.withColumn("rank", rank).where(F.col("rank") <= k)
+    named = lambda number, song, artist: songs.select(F.col("id").alias(number), F.col("song").alias(song), F.col("artist").alias(artist))
+    found = best.join(named("a", "song", "artist"), "a").join(named("b", "other_song", "other_artist"), "b")
+    return found.select("song", "artist", "rank", "other_song", "other_artist", "sessions")
+
+
+SONGS_HEARD_TOGETHER_SQL = """
+WITH heard AS (SELECT DISTINCT sessionId, song, artist FROM listen_log WHERE page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL),
+pairs AS (
+  SELECT a.song, a.artist, b.song AS other_song, b.artist AS other_artist, count(*) AS sessions
+  FROM heard a JOIN heard b ON a.sessionId = b.sessionId AND (a.song, a.artist) <> (b.song, b.artist) GROUP BY ALL)
+SELECT song, artist, CAST(rank AS INTEGER) AS rank, other_song, other_artist, sessions FROM (
+  SELECT *, row_number() OVER (PARTITION BY song, artist ORDER BY sessions DESC, other_song, other_artist) AS rank FROM pairs)
+WHERE rank <= 10
+"""

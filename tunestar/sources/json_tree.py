@@ -4,11 +4,11 @@ Each line is read as text together with the file it came from, numbered, and
 parsed with a declared schema, so the result has the same shape as the raw
 tables: ``src_file``, ``src_line`` and the record's fields.
 
-Line numbers are exact and computed without sending a file to one task: the
-scan records, per file split, its first row position and row count (one small
-row per split, bounded by the number of scan tasks), running sums over the
-splits of each file give each split's first line, and every row adds its
-position within the split.
+Line numbers are exact and computed without sending a file to one task. One scan
+stores every line with its file, its split and its position in the scan. From
+what is stored, running sums over the splits of each file give each split's first
+line, and every line adds its position within the split. The files are not read
+again, so it does not matter how another scan would cut them.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunestar import schemas
+from tunestar.operators.staging import Stage
 
 
 def _qualified_path(spark: SparkSession, root: str) -> str:
@@ -56,20 +57,14 @@ def number_lines(text: DataFrame, parent: str) -> DataFrame:
     splits. Columns out: ``src_file`` (relative to ``parent``), ``src_line``,
     ``value``.
     """
-    text = text.select("*", F.monotonically_increasing_id().alias("__pos"))
+    stage = Stage(text.sparkSession, "json-lines")
+    text = stage.put(text.select("*", F.monotonically_increasing_id().alias("__pos")), "lines")
     blocks = text.groupBy("__path", "__block").agg(
         F.min("__pos").alias("__first_pos"), F.count("*").alias("__rows")
     )
-    per_file = Window.partitionBy("__path").orderBy("__block")
-    blocks = blocks.withColumn(
-        "__first_line",
-        F.coalesce(
-            F.sum("__rows").over(per_file.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    )
-    # One row per scan split: its size is bounded by the number of scan tasks.
-    lines = text.join(F.broadcast(blocks), ["__path", "__block"])
+    earlier = Window.partitionBy("__path").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("__first_line", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)))
+    lines = text.join(blocks, ["__path", "__block"])
     bare = F.regexp_replace(F.col("__path"), _URI_PREFIX, "")
     rel = F.when(bare.startswith(parent), F.substring(bare, len(parent) + 1, 1 << 30)).otherwise(
         F.col("__path")
