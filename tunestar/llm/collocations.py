@@ -7,11 +7,11 @@ reversed sequence; both intervals of a phrase are kept in step, so it can be
 extended by a word on either side. Extension enumerates all phrases of up to
 ``WORDS`` words with their counts, and the counts are summed over the shards.
 
-A phrase can occur ``least`` times only if each word and each pair of neighbours
-in it does. A first pass counts those over the whole corpus and marks the
-frequent ones in a filter of ``FILTER_BITS`` bits, the only thing that is sent to
-all tasks. A false mark, or a full filter in a very large corpus, makes the second
-pass count more phrases and changes no result.
+A phrase can occur ``least`` times only if each word, pair and triple of neighbours
+in it does. Two passes count first words and pairs, then triples of frequent pairs,
+over the whole corpus, and mark the frequent ones in a filter of ``FILTER_BITS``
+bits, the only thing that is sent to all tasks. A false mark, or a full filter in a
+very large corpus, makes the last pass count more phrases and changes no result.
 
 Texts are compared with A-Z in lower case. Phrases do not reach over ``.,;:!?`` or
 line ends. Each language stands for itself; a null one is ``und``. Null and empty
@@ -42,7 +42,9 @@ ABSORBED_PERCENT = 80
 SCORE_SCALE = 2_000_000
 FILTER_BITS = 1 << 27
 _BITMAP = 1 << 15
-_SHARD_BYTES = 12_000_000
+_SHARD_BYTES = 8_000_000
+#: Bits of the keys that phrases are first counted by; a shared key can only let more phrases through.
+_KEY_BITS = np.uint64(40)
 _IS_BREAK = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _IN_WORD = ~(_IS_BREAK | np.isin(np.arange(256), list(b" \t")))
 
@@ -106,8 +108,11 @@ def joined_runs(sequence: np.ndarray, joins: np.ndarray) -> np.ndarray:
     return runs
 
 
-def phrases(sequence: np.ndarray, words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All phrases of two words, then of three and so on: word numbers, one row each, and counts."""
+def phrases(sequence: np.ndarray, words: int, frequent=None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All phrases of two words, then of three and so on: word numbers, one row each, and counts.
+
+    ``frequent`` tells which phrases of three words may be part of a phrase.
+    """
     forward, backward = WordIndex(sequence, words), WordIndex(sequence[::-1], words)
     n = np.bincount(sequence, minlength=words + 1)
     use = np.flatnonzero(n[1:]) + 1
@@ -118,10 +123,13 @@ def phrases(sequence: np.ndarray, words: int) -> Iterator[tuple[np.ndarray, np.n
         index, moved, other = (backward, back, low) if to_the_right else (forward, low, back)
         which, word, n, smaller = index.extend(moved, n)
         real = np.flatnonzero(word)
-        which, word, n = which[real], word[real], n[real]
+        longer = np.column_stack([rows[which[real]], word[real]] if to_the_right else [word[real], rows[which[real]]])
+        if length > 2 and frequent:
+            good = frequent(longer[:, -3:] if to_the_right else longer[:, :3])
+            real, longer = real[good], longer[good]
+        rows, which, word, n = longer, which[real], word[real], n[real]
         moved, other = index.begin(word, moved[which]), other[which] + smaller[real]
         back, low = (moved, other) if to_the_right else (other, moved)
-        rows = np.column_stack([rows[which], word] if to_the_right else [word, rows[which]])
         yield rows, n
 
 
@@ -137,53 +145,70 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array,
                 yield lang, words, sequence, codes, np.uint64(xxhash.xxh64_intdigest(lang))
 
 
-def _word_key(codes: np.ndarray, lang: np.uint64) -> np.ndarray:
-    return mix(codes * step(3) + lang)
+class _Marks:
+    """Which phrases of up to three words are frequent, by key, in a bitmap of fixed size."""
 
+    def __init__(self, bits: np.ndarray):
+        self.bits = bits
 
-def _pair_key(first: np.ndarray, second: np.ndarray, lang: np.uint64) -> np.ndarray:
-    return mix(first * step(1) + second * step(2) + lang)
+    @staticmethod
+    def keys(parts: list[np.ndarray], lang: np.uint64) -> np.ndarray:
+        """Keys of phrases whose words have the codes in ``parts``, first words first."""
+        return mix(sum(codes * step(k + 1) for k, codes in enumerate(parts)) + step(9) * np.uint64(len(parts)) + lang) >> (np.uint64(64) - _KEY_BITS)
 
+    def has(self, parts: list[np.ndarray], lang: np.uint64) -> np.ndarray:
+        place = (self.keys(parts, lang) % np.uint64(FILTER_BITS)).astype(np.int64)
+        return (self.bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
-def _count_words_and_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, words, sequence, codes, lang in _shards(batches):
-        uses = np.bincount(sequence, minlength=len(words) + 1)[1:]
-        both = (sequence[:-1] > 0) & (sequence[1:] > 0)
-        pairs, n = np.unique(sequence[:-1][both] * len(codes) + sequence[1:][both], return_counts=True)
-        first, second = np.divmod(pairs, len(codes))
-        keys = np.concatenate([_word_key(codes[1:], lang), _pair_key(codes[first], codes[second], lang)])
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.concatenate([uses, n]).astype(np.int64))], names=["key", "n"])
+    def joins(self, sequence: np.ndarray, codes: np.ndarray, lang: np.uint64) -> np.ndarray:
+        """For each place but the last, whether its word and the next are a frequent pair."""
+        found = (sequence[:-1] > 0) & (sequence[1:] > 0)
+        found[found] = self.has([codes[sequence[:-1][found]], codes[sequence[1:][found]]], lang)
+        return found
 
 
-def _frequent_filter(rows: DataFrame, least: int) -> np.ndarray:
-    """Marks the keys of words and pairs that occur ``least`` times; of fixed size."""
-    counts = rows.mapInArrow(_count_words_and_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    place = F.pmod("key", F.lit(FILTER_BITS))
-    marks = counts.where(F.col("n") >= least).groupBy((place / _BITMAP).cast("int").alias("part")).agg(
-        F.bitmap_construct_agg(place % _BITMAP).alias("marks"))
-    found = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in marks.toLocalIterator():
-        found[row.part * _BITMAP // 8 : (row.part + 1) * _BITMAP // 8] = np.frombuffer(row.marks, np.uint8)
-    return found
+def _count_keys(lengths: tuple[int, ...], marks):
+    """Counts by key of a shard's phrases of these lengths; of three words, only those made of frequent pairs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, _, sequence, codes, lang_code in _shards(batches):
+            joins = marks.value.joins(sequence, codes, lang_code) if marks else (sequence[:-1] > 0) & (sequence[1:] > 0)
+            for length in lengths:
+                begins = sequence > 0 if length == 1 else joins if length == 2 else joins[:-1] & joins[1:]
+                at = np.flatnonzero(begins)
+                keys, n = np.unique(_Marks.keys([codes[sequence[at + k]] for k in range(length)], lang_code), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
 
+    return run
+
+
+def _mark_frequent(rows: DataFrame, least: int) -> _Marks:
+    """Mark the words, pairs and triples that occur ``least`` times, triples by the pairs' marks."""
+    bits, marks = np.zeros(FILTER_BITS // 8, np.uint8), None
+    place = F.pmod("key", F.lit(FILTER_BITS))
+    for lengths in ((1, 2), (3,)):
+        counts = rows.mapInArrow(_count_keys(lengths, marks), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        found = counts.where(F.col("n") >= least).groupBy((place / _BITMAP).cast("int").alias("part")).agg(
+            F.bitmap_construct_agg(place % _BITMAP).alias("bits"))
+        for row in found.collect():  # at most FILTER_BITS together
+            bits[row.part * _BITMAP // 8 : (row.part + 1) * _BITMAP // 8] |= np.frombuffer(row.bits, np.uint8)
+        if marks is None:
+            marks = rows.sparkSession.sparkContext.broadcast(_Marks(bits.copy()))
+    marks.unpersist()
+    return _Marks(bits)
 
-def _count_phrases(frequent):
-    """Counts of the phrases of a shard that the filter lets through, and of all its words."""
 
-    def marked(keys: np.ndarray) -> np.ndarray:
-        place = (keys % np.uint64(FILTER_BITS)).astype(np.int64)
-        return (frequent.value[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+def _count_phrases(marks):
+    """Counts of the phrases of a shard that the marks let through, and of all its words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, sequence, codes, lang_code in _shards(batches):
             uses = np.bincount(sequence, minlength=len(words) + 1)
-            often = np.append(False, marked(_word_key(codes[1:], lang_code)))
-            joins = often[sequence[:-1]] & often[sequence[1:]]
-            joins[joins] = marked(_pair_key(codes[sequence[:-1][joins]], codes[sequence[1:][joins]], lang_code))
-            single = np.flatnonzero(often)
-            found = [(single[:, None], uses[single]), *phrases(joined_runs(sequence, joins), len(words))]
+            single = np.flatnonzero(marks.value.has([codes[1:]], lang_code)) + 1
+            runs = joined_runs(sequence, marks.value.joins(sequence, codes, lang_code))
+            frequent = lambda triples: marks.value.has([codes[column] for column in triples.T], lang_code)
             yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([""]), pa.array([uses[1:].sum()])], names=["lang", "phrase", "n"])
-            for rows, n in found:
+            for rows, n in ((single[:, None], uses[single]), *phrases(runs, len(words), frequent)):
                 texts = pc.binary_join_element_wise(*(words.take(pa.array(column - 1)) for column in rows.T), " ")
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), texts, pa.array(n)], names=["lang", "phrase", "n"])
 
@@ -200,10 +225,10 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     spark = docs.sparkSession
     stage = Stage(spark, "collocations")
     rows = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    frequent = spark.sparkContext.broadcast(_frequent_filter(rows, least))
-    counts = rows.mapInArrow(_count_phrases(frequent), "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    marks = spark.sparkContext.broadcast(_mark_frequent(rows, least))
+    counts = rows.mapInArrow(_count_phrases(marks), "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     counts = stage.put(counts.where((F.col("n") >= least) | (F.col("phrase") == "")), "counts")
-    frequent.unpersist()
+    marks.unpersist()
 
     words = F.split("phrase", " ")
     text_of = lambda begin, length: F.array_join(F.slice(words, begin, length), " ")
