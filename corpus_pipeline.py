@@ -2,7 +2,7 @@
 
 Documents of poor quality go; of equal texts and of near-duplicates one stays;
 sources are mixed to their target weights, in training order; the texts are
-encoded. Each stage takes ``(spark, docs, source_dir)`` and sees only what the
+encoded, and carry their position in that order. Each stage takes ``(spark, docs, source_dir)`` and sees only what the
 stage before it kept; all but the last return the columns of ``documents``.
 
 Rows without text are kept or dropped like an empty text, and rows that repeat
@@ -48,9 +48,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Token ids of each document, and the text that they decode to."""
+    """Token ids of each document and the text that they decode to; sort by ``position`` for the training order."""
+    docs = mixture.stored_order(docs.select("doc_id", "text")).select("text", F.struct("doc_id", "position").alias("key"))
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as model:
-        return piece_tokenizer.encode_texts(docs, model.read()).withColumnRenamed("id", "doc_id")
+        return piece_tokenizer.encode_texts(docs, model.read(), "key").select("id.*", "ids", "decoded")
 
 
 STAGES = [

@@ -1,24 +1,33 @@
 """A training mixture whose source weights change over time.
 
 Every source gets a target number of words from its weight. Its documents, in
-a fixed shuffled order after the few that are a large part of it, are laid along the source's cumulative word demand,
+a fixed shuffled order, are laid along the source's cumulative word demand,
 starting over when the target exceeds the source. The weight schedule of a
 source runs linearly from ``start`` to ``end`` over training time 0..1; its
 integral is the cumulative demand, and inverting that gives each copy of a
 document its time of use. Sorting by this time gives the training order.
 
+A document that is a large part of its source could miss the target by much if
+chance alone decided on it. These few (fewer than ``LARGE_PART`` in a source) are
+taken in turn, by size: each is used as often as brings the words taken so far
+closest to the source's share, so long and short ones are taken alike. The other
+documents make up what is left of the target.
+
 The running word counts are kept in two steps, over hash ranges of a source
 and within each range, so that a source of any size is spread over many tasks.
 
 Null texts have no words; a null source is a source of its own, ordered last.
 A source without words has target 0 and each of its documents is used once.
-Repeated rows are separate documents. An empty table gives an empty result.
+Repeated rows are separate documents; documents of equal size and place are
+ordered by id. Texts of any length are counted whole. The input's columns are
+kept in ``row``, so their names cannot clash. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +38,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 #: Rate of use at the start and the end of training, by weight class: heavy sources come early.
 SCHEDULES = ((1.5, 0.5), (1.0, 1.0), (0.5, 1.5))
 MOST_REPEATS = 3
-#: Documents above this part (one over) of their source lead its order, so that a target ends among small ones.
+#: Documents above this part (one over) of their source are taken in turn, by size.
 LARGE_PART = 200
 _RANGES = 1024
 #: Up to so many sources, their targets (a few numbers each) are sent to every task.
@@ -73,6 +82,18 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], schedules: Sequen
     )
 
 
+def _uses_in_turn(sizes: Column, share: Column, most: int) -> Column:
+    """Uses of each document, sizes descending, that keep the words taken closest to ``share`` of those seen."""
+
+    def take(done: Column, size: Column) -> Column:
+        seen = done["seen"] + size
+        uses = F.greatest(F.lit(0), F.least(F.lit(most), F.round((share * seen - done["taken"]) / size))).cast("int")
+        return F.struct(seen.alias("seen"), (done["taken"] + uses * size).alias("taken"), F.concat(done["uses"], F.array(uses)).alias("uses"))
+
+    none = F.struct(F.lit(0).cast("long").alias("seen"), F.lit(0).cast("long").alias("taken"), F.array().cast("array<int>").alias("uses"))
+    return F.aggregate(sizes, none, take, lambda done: done["uses"])
+
+
 def plan_mixture(
     docs: DataFrame,
     size: Column,
@@ -98,22 +119,41 @@ def plan_mixture(
     large = F.col("size") * LARGE_PART > F.col("source_size")
     rows = rows.withColumn("range", F.when(large, 0).otherwise(1 + F.pmod("place", F.lit(_RANGES))))
 
-    earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = rows.groupBy("source", "range").agg(F.sum("size").alias("range_size")).select(
-        "source", "range", F.coalesce(F.sum("range_size").over(earlier), F.lit(0)).alias("offset"))
-    largest_first = F.when(F.col("range") == 0, -F.col("size"))
-    within = Window.partitionBy("source", "range").orderBy(largest_first, "place", F.col("row")[id_col], "size")
+    is_large = F.col("range") == 0
+    whole = Window.partitionBy("source")
+    earlier = whole.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = rows.groupBy("source", "range").agg(
+        F.sum("size").alias("range_size"), F.first(F.col("target") / F.col("source_size")).alias("share"),
+        F.sort_array(F.collect_list(F.when(is_large, F.col("size"))), asc=False).alias("sizes"))
+    ranges = ranges.withColumn("uses", _uses_in_turn(F.col("sizes"), F.col("share"), most))
+    taken = F.aggregate(F.zip_with("sizes", "uses", lambda size, uses: size * uses), F.lit(0).cast("long"), lambda a, b: a + b)
+    small = F.when(~is_large, F.col("range_size"))
+    ranges = ranges.withColumn("taken", taken).select(
+        "source", "range", "uses", F.coalesce(F.sum(small).over(earlier), F.lit(0)).alias("offset"),
+        F.coalesce(F.sum(small).over(whole), F.lit(0)).alias("small_size"), F.sum("taken").over(whole).alias("large_taken"))
+
+    within = Window.partitionBy("source", "range").orderBy(F.when(is_large, -F.col("size")), "place", F.col("row")[id_col], "size")
     rows = rows.withColumn("upto", F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)))
-    rows = rows.join(offsets, ["source", "range"])
+    rows = rows.withColumn("turn", F.row_number().over(within)).join(ranges, ["source", "range"])
 
     middle = F.col("offset") + F.col("upto") - F.col("size") / 2
-    uses = F.ceil((F.col("target") - middle) / F.col("source_size"))
-    copies = F.when(F.col("source_size") == 0, 1).otherwise(F.greatest(F.lit(0), F.least(F.lit(most), uses)))
+    left = F.col("target") - F.col("large_taken")
+    copies = (
+        F.when(is_large, F.try_element_at("uses", F.col("turn")))
+        .when(F.col("small_size") == 0, 1)
+        .otherwise(F.greatest(F.lit(0), F.least(F.lit(most), F.ceil((left - middle) / F.col("small_size")))))
+    )
+    # The part of the source's demand that is met when a document's first, second, ... use comes.
+    chance = F.pmod("place", F.lit(1 << 20)) / (1 << 20)
+    met = lambda use: (
+        F.when(is_large, (use + chance) / F.col("copies"))
+        .when((F.col("small_size") > 0) & (left > 0), F.least(F.lit(1.0), (use * F.col("small_size") + middle) / left))
+        .otherwise(chance)
+    )
 
     def time_of(use: Column) -> Column:
         """Invert the schedule's integral at the demand that this use meets."""
-        done = F.when(F.col("target") > 0, (use * F.col("source_size") + middle) / F.col("target")).otherwise(0.5)
-        part = done * (F.col("start") + F.col("end")) / 2
+        part = met(use) * (F.col("start") + F.col("end")) / 2
         root = F.sqrt(F.greatest(F.lit(0.0), F.col("start") * F.col("start") + 2 * (F.col("end") - F.col("start")) * part))
         return 2 * part / (F.col("start") + root)
 
@@ -126,3 +166,18 @@ def in_training_order(plan: DataFrame) -> DataFrame:
     """The mixture itself: one row per use of a document, sorted by training time."""
     used = plan.select("row", F.explode("times").alias("time"))
     return used.orderBy("time", F.xxhash64("row")).select("row.*")
+
+
+def stored_order(docs: DataFrame, name: str = "position") -> DataFrame:
+    """``docs``, read back from files that ``in_training_order`` wrote, with a number that sorts them into that order.
+
+    Files hold consecutive parts of the order, but are not read in turn. The
+    number counts rows within a file, after the number of the file, so it has gaps.
+    Rows that do not come from files are numbered as they come.
+    """
+    try:
+        # A task's rows may fill several files, whose names end in c000, c001, ...
+        task, file = (F.coalesce(F.regexp_extract("_metadata.file_name", p, 1).try_cast("long"), F.lit(0)) for p in (r"^part-(\d+)", r"-c(\d+)\."))
+        return docs.withColumn(name, task * (1 << 42) + file * (1 << 32) + F.col("_metadata.row_index"))
+    except AnalysisException:
+        return docs.withColumn(name, F.monotonically_increasing_id())

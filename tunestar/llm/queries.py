@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.llm import collocations, context_tree, exact_dedup, mixture, near_dedup, nearest, piece_tokenizer, quality, repeated_passages, simhash, toxicity
+from tunestar.operators.staging import Stage
 
 #: Scores from which a document counts as good, or as toxic.
 GOOD_FROM, TOXIC_FROM = 0.3, 0.7
@@ -35,6 +36,7 @@ def equal_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much each document gives to the mixture, and when it is first used."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "source", mixture.word_count(F.col("text")).alias("size"))
+    docs = Stage(spark, "sizes").put(docs, "documents")  # the texts are read once
     plan = mixture.plan_mixture(docs, F.col("size"))
     return plan.select(
         "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).cast("long").alias("taken"),
