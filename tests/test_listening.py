@@ -22,6 +22,24 @@ def test_reports_equal_sql(spark, folder):
     assert_same(jobs.plays_by_state(spark, source), source, listening.PLAYS_BY_STATE_SQL)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_weekly_chart_equals_sql(spark, folder):
+    source = os.path.join(data_root(), folder)
+    assert_same(jobs.weekly_song_chart(spark, source), source, listening.WEEKLY_SONG_CHART_SQL)
+
+
+def test_weekly_chart_over_a_gap(spark):
+    """A song that leaves the chart for a week and comes back; plays made up for the test."""
+    monday, week = 1_704_067_200_000, 7 * 86_400_000
+    plays = [(0, "A", 3), (0, "B", 2), (1, "B", 1), (2, "A", 1), (2, "B", 2), (3, "A", 1), (3, None, 9)]
+    rows = [("NextSong", s, "X", monday + w * week + i, i, 1, "5", "f", 100 * w + i) for w, s, n in plays for i in range(n)]
+    rows = [(*r[:4], k, *r[5:8], k) for k, r in enumerate(rows)]
+    again = [("NextSong", "other name", "X", *rows[0][3:7], "later", 1)]
+    events = spark.createDataFrame(rows + again, "page string, song string, artist string, ts long, itemInSession int, sessionId int, userId string, src_file string, src_line int")
+    found = [tuple(r)[1:3] + tuple(r)[4:] for r in listening.weekly_song_chart(events).orderBy("week_start", "rank").collect()]
+    assert found == [(1, "A", 3, None, 1, 1), (2, "B", 2, None, 2, 1), (1, "B", 1, 2, 1, 2), (1, "B", 2, 1, 1, 3), (2, "A", 1, None, 1, 2), (1, "A", 1, 2, 1, 3)]
+
+
 def test_peak_sessions_equal_brute_force(spark, small_dir):
     lines = spark.read.parquet(f"{small_dir}/listen_log.parquet").select("sessionId", "ts").collect()
     spans = collections.defaultdict(list)

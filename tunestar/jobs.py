@@ -215,6 +215,10 @@ def song_skips(spark: SparkSession, source_dir: str) -> DataFrame:
     return listening.song_skips(_both_logs(spark, source_dir))
 
 
+def weekly_song_chart(spark: SparkSession, source_dir: str) -> DataFrame:
+    return listening.weekly_song_chart(_both_logs(spark, source_dir))
+
+
 def plays_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return listening.plays_by_state(_both_logs(spark, source_dir))
 

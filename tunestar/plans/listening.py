@@ -39,6 +39,44 @@ FROM plays p JOIN instants i ON p.sessionId = i.sessionId AND p.ts = i.ts GROUP
 """
 
 
+def weekly_song_chart(events: DataFrame, places: int = 10) -> DataFrame:
+    """The most played songs of each week, with their history on the chart.
+
+    Plays delivered more than once count once, as first delivered; plays without
+    song, artist or time have no place. Weeks begin on Monday, UTC. Ties go by song, then
+    artist. ``weeks_on_chart`` and ``peak_rank`` look back over all earlier charts.
+    """
+    first = F.min_by(F.struct("song", "artist"), F.struct(*ARRIVAL_ORDER))
+    plays = star.plays(events).groupBy("sessionId", "itemInSession", "ts", "userId").agg(first.alias("s"))
+    week = F.trunc(F.to_date(epoch_ms_to_timestamp("ts")), "week")
+    counts = plays.where("ts is not null and s.song is not null and s.artist is not null").groupBy(
+        week.alias("week_start"), "s.song", "s.artist").agg(F.count("*").alias("plays"))
+    rank = F.row_number().over(Window.partitionBy("week_start").orderBy(F.desc("plays"), "song", "artist"))
+    chart = counts.withColumn("rank", rank).where(F.col("rank") <= places)
+    # From here on there are only a few rows a week.
+    weeks = Window.partitionBy("song", "artist").orderBy("week_start")
+    before = F.lag(F.struct("week_start", "rank")).over(weeks)
+    chart = chart.withColumn("before", before)
+    return chart.select(
+        "week_start", "rank", "song", "artist", "plays",
+        F.when(F.date_add("before.week_start", 7) == F.col("week_start"), F.col("before.rank")).alias("previous_rank"),
+        F.min("rank").over(weeks).alias("peak_rank"), F.count("*").over(weeks).alias("weeks_on_chart"))
+
+
+WEEKLY_SONG_CHART_SQL = """
+WITH events AS (SELECT * FROM listen_log UNION ALL BY NAME SELECT * FROM next_log),
+plays AS (SELECT ts, arg_min({'song': song, 'artist': artist}, (src_file, src_line)) AS s
+  FROM events WHERE page = 'NextSong' GROUP BY sessionId, itemInSession, ts, userId),
+counts AS (SELECT CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS week_start, s.song AS song, s.artist AS artist, count(*) AS plays
+  FROM plays WHERE ts IS NOT NULL AND s.song IS NOT NULL AND s.artist IS NOT NULL GROUP BY 1, 2, 3),
+chart AS (SELECT *, CAST(row_number() OVER (PARTITION BY week_start ORDER BY plays DESC, song, artist) AS INT) AS rank
+  FROM counts QUALIFY rank <= 10)
+SELECT c.week_start, c.rank, c.song, c.artist, c.plays, max(o.rank) FILTER (o.week_start = c.week_start - 7) AS previous_rank,
+  min(o.rank) AS peak_rank, count(*) AS weeks_on_chart
+FROM chart c JOIN chart o ON o.song = c.song AND o.artist = c.artist AND o.week_start <= c.week_start GROUP BY ALL
+"""
+
+
 def plays_by_state(events: DataFrame) -> DataFrame:
     """Plays and listeners per state; a location over several states counts for its first."""
     state = F.regexp_extract("location", r",\s*([A-Z]{2})(?:-[A-Z]{2})*\s*$", 1)
