@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -63,6 +64,29 @@ def test_recommendations_are_unplayed_catalog_songs(spark, folder):
     assert left.join(given, "user_id", "left").where("due <> coalesce(count, 0)").count() == 0
 
 
+def test_best_songs_of_a_block_equal_a_full_sort():
+    random = np.random.default_rng(5)
+    for users, songs, k in ((300, 1000, 10), (3, 5, 10), (130, 64, 1)):
+        tastes, factors = (random.integers(-3, 4, (n, 4)).astype(np.float32) for n in (users, songs))
+        heard = random.random((users, songs)) < 0.3
+        heard[1] = True  # has played everything
+        scores = np.where(heard, -np.inf, tastes @ factors.T)
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        due = [(u, s, scores[u, s]) for u in range(users) for s in best[u] if not heard[u, s]]
+        assert list(zip(*learning.best_in_block(tastes, factors, np.nonzero(heard), k))) == due
+
+
+def test_best_unplayed_joins_the_blocks(spark, monkeypatch):
+    """Made-up factors: song ``n`` is worth ``n`` to everybody, and user ``u`` has played the songs from ``u`` on."""
+    monkeypatch.setattr(learning, "BLOCK_USERS", 3)
+    monkeypatch.setattr(learning, "BLOCK_SONGS", 4)
+    factors = lambda n, worth: spark.range(1, n + 1).select(F.col("id").cast("int"), F.array(worth.cast("float")).alias("features"))
+    users, songs = factors(9, F.lit(1)), factors(20, F.col("id"))
+    played = users.select(F.col("id").alias("user"), F.explode(F.sequence("id", F.lit(20))).alias("item"))
+    found = learning.best_unplayed(users, songs, played, 3).select("user", "rank", "item").collect()
+    assert sorted(map(tuple, found)) == [(u, r, u - r) for u in range(1, 10) for r in (1, 2, 3) if u > r]
+
+
 def test_recommendations_beat_popularity_on_held_out_plays(spark, folder):
     """Hide each user's last played songs; ALS should find more of them than
     recommending the globally most played songs does."""

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import logging
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -35,17 +37,20 @@ def recommend_songs(build: StarBuild, k: int = 10, rank: int = 16, iterations: i
     an alternating-least-squares model of (user, song, play count) then scores
     songs for every user. Songs the user already played are not recommended.
     """
+    stage = Stage(build.spark, "recommend")
     played = (
         build.fact_rows()
         .where(F.col("song_id").isNotNull() & F.col("user_id").isNotNull())
         .groupBy("user_id", "song_id")
         .agg(F.count("*").alias("plays"))
     )
-    songs = dense_ids(played.select("song_id").distinct(), "item")
-    users = dense_ids(played.select("user_id").distinct(), "user")
+    played = stage.put(played, "played")
+    songs = dense_ids(played.select("song_id").distinct(), "item", order=("song_id",), stage=stage)
+    users = dense_ids(played.select("user_id").distinct(), "user", order=("user_id",), stage=stage)
     ratings = played.join(songs, "song_id").join(users, "user_id").select(
         F.col("user").cast("int").alias("user"), F.col("item").cast("int").alias("item"), "plays"
     )
+    ratings = stage.put(ratings, "ratings")
     model = ALS(
         rank=rank,
         maxIter=iterations,
@@ -58,24 +63,82 @@ def recommend_songs(build: StarBuild, k: int = 10, rank: int = 16, iterations: i
         coldStartStrategy="drop",
         seed=42,
     ).fit(ratings)
-    # A user who has played n songs has k unplayed ones among the best n + k. Users
-    # are asked for in classes of n, so that few are asked for more than twice that.
-    known = ratings.groupBy("user").agg(F.ceil(F.log2(F.count("*") + 1.0)).cast("int").alias("size"))
-    known = Stage(ratings.sparkSession, "recommend").put(known, "known")
-    recs = None
-    for size in sorted(r["size"] for r in known.select("size").distinct().collect()):
-        best = model.recommendForUserSubset(known.where(F.col("size") == size).select("user"), 2**size + k)
-        recs = best if recs is None else recs.unionByName(best)
-    if recs is None:
-        recs = model.recommendForAllUsers(k)
-    recs = recs.join(users, "user").select("user_id", F.explode("recommendations").alias("r"))
-    recs = recs.select("user_id", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
-    recs = recs.join(songs, "item").join(
-        played.select("user_id", "song_id"), ["user_id", "song_id"], "left_anti"
-    )
-    by_user = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("song_id"))
-    ranked = recs.withColumn("rank", F.row_number().over(by_user)).where(F.col("rank") <= k)
-    return ranked.select("user_id", "song_id", F.col("rank").cast("int"), F.col("score").cast("double"))
+    best = best_unplayed(model.userFactors, model.itemFactors, ratings, k)
+    ranked = best.join(users, "user").join(songs, "item")
+    return ranked.select("user_id", "song_id", "rank", F.col("score").cast("double"))
+
+
+#: Users and songs in a block. Each pair of blocks is one task's work.
+BLOCK_USERS, BLOCK_SONGS = 32_768, 65_536
+_USERS_AT_ONCE, _GROUP = 128, 64
+
+
+def best_in_block(tastes: np.ndarray, songs: np.ndarray, played: tuple[np.ndarray, np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each user's ``k`` songs of highest score: rows of ``tastes``, rows of ``songs``, scores.
+
+    ``played`` holds the (user, song) rows that are left out, by ascending user.
+    Equal scores go to the earlier song.
+    """
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))]
+    groups = -(-len(songs) // _GROUP)
+    padded = np.zeros((songs.shape[1], groups * _GROUP), np.float32)
+    padded[:, : len(songs)] = songs.T
+    for begin in range(0, len(tastes), _USERS_AT_ONCE):
+        scores = tastes[begin : begin + _USERS_AT_ONCE] @ padded
+        scores[:, len(songs) :] = -np.inf
+        low, high = np.searchsorted(played[0], (begin, begin + len(scores)))
+        scores[played[0][low:high] - begin, played[1][low:high]] = -np.inf
+        # The k-th best of the groups' best scores is at most the k-th best score.
+        grouped = scores.reshape(len(scores), _GROUP, groups)
+        tops = grouped.max(axis=1)
+        least = np.full(len(scores), np.finfo(np.float32).min)
+        if groups >= k:
+            least = np.maximum(least, np.partition(tops, groups - k, axis=1)[:, groups - k])
+        user, group = np.nonzero(tops >= least[:, None])
+        near = grouped[user, :, group]
+        row, place = np.nonzero(near >= least[user, None])
+        user, song, score = user[row], place * groups + group[row], near[row, place]
+        order = np.lexsort((song, -score, user))
+        user, song, score = user[order], song[order], score[order]
+        best = np.arange(len(user)) - np.searchsorted(user, user) < k
+        found.append((user[best] + begin, song[best], score[best]))
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def best_unplayed(user_factors: DataFrame, song_factors: DataFrame, ratings: DataFrame, k: int) -> DataFrame:
+    """``user``, ``item``, ``rank``, ``score``: each user's ``k`` best songs among those not in ``ratings``.
+
+    All songs are scored for all users, a block of each at a time; a block of
+    songs brings along only what its users played of it.
+    """
+    down, across = (max(1, -(-f.count() // size)) for f, size in ((user_factors, BLOCK_USERS), (song_factors, BLOCK_SONGS)))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    heard = ratings.groupBy("user", F.pmod("item", F.lit(across)).alias("a")).agg(F.collect_list("item").alias("played"))
+    asked = user_factors.select(F.col("id").alias("user"), "features", every(across).alias("a")).join(heard, ["user", "a"], "left")
+    asked = asked.select("user", "features", F.coalesce("played", F.array().cast("array<int>")).alias("played"), "a", F.pmod("user", F.lit(down)).alias("d"))
+    songs = song_factors.select(F.col("id").alias("item"), "features", F.pmod("id", F.lit(across)).alias("a"), every(down).alias("d"))
+
+    def search(users: pa.Table, songs: pa.Table) -> pa.Table:
+        names = ["user", "item", "score"]
+        if not users.num_rows or not songs.num_rows:
+            return pa.table([pa.array([], pa.int32()), pa.array([], pa.int32()), pa.array([], pa.float32())], names)
+        songs = songs.sort_by("item")
+        user, item = users["user"].to_numpy(), songs["item"].to_numpy()
+        played = users["played"].combine_chunks()
+        whose = np.repeat(np.arange(len(user)), played.value_lengths().to_numpy())
+        places = np.searchsorted(item, played.flatten().to_numpy())
+        u, s, score = best_in_block(_matrix(users["features"]), _matrix(songs["features"]), (whose, places), k)
+        return pa.table([user[u], item[s], score], names)
+
+    # Blocks are small and take long, so they are dealt over tasks by number, not by size.
+    asked, songs = (side.repartition(2 * across * down, "a", "d") for side in (asked, songs))
+    found = asked.groupBy("a", "d").cogroup(songs.groupBy("a", "d")).applyInArrow(search, "user int, item int, score float")
+    rank = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "item"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 # ---------------------------------------------------------- upgrade scoring
