@@ -49,6 +49,18 @@ def test_unmatched_rows_counts_multisets(spark):
     assert count_unmatched_rows(a, b).first()["unmatched"] == 2
 
 
+def test_equal_rows_are_compared_without_a_shuffle_of_them(spark):
+    rows = [(None, "x", 0.0), ("x", None, float("nan")), ("x", None, float("nan")), ("", "x", None)]
+    kind = "a string, b string, c double"
+    one, same = spark.createDataFrame(rows, kind), spark.createDataFrame([(None, "x", -0.0), *rows[:0:-1]], kind)
+    compared = count_unmatched_rows(one, same)
+    assert compared.collect()[0].unmatched == 0
+    final = compared._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "EmptyRelation" in final and "hashpartitioning(a" not in final
+    other = spark.createDataFrame([("x", None, 0.0), *rows[1:3], rows[3], rows[3]], kind)
+    assert count_unmatched_rows(one, other).first().unmatched == 3
+
+
 def test_user_upsert_from_log(spark):
     stored = spark.createDataFrame([(1, "Old", "Name", "F", None)], "user_id long, first_name string, last_name string, gender string, level string")
     got = {r.user_id: tuple(r) for r in merges.upsert_users(stored, fx.log_events(spark)).collect()}
