@@ -45,8 +45,8 @@ def recommend_songs(build: StarBuild, k: int = 10, rank: int = 16, iterations: i
         .agg(F.count("*").alias("plays"))
     )
     played = stage.put(played, "played")
-    songs = dense_ids(played.select("song_id").distinct(), "item", order=("song_id",), stage=stage)
-    users = dense_ids(played.select("user_id").distinct(), "user", order=("user_id",), stage=stage)
+    songs = dense_ids(played.select("song_id").distinct(), "item", stage=stage)
+    users = dense_ids(played.select("user_id").distinct(), "user", stage=stage)
     ratings = played.join(songs, "song_id").join(users, "user_id").select(
         F.col("user").cast("int").alias("user"), F.col("item").cast("int").alias("item"), "plays"
     )
@@ -64,7 +64,8 @@ def recommend_songs(build: StarBuild, k: int = 10, rank: int = 16, iterations: i
         seed=42,
     ).fit(ratings)
     best = best_unplayed(model.userFactors, model.itemFactors, ratings, k)
-    ranked = best.join(users, "user").join(songs, "item")
+    by_user = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("song_id"))
+    ranked = best.join(users, "user").join(songs, "item").withColumn("rank", F.row_number().over(by_user))
     return ranked.select("user_id", "song_id", "rank", F.col("score").cast("double"))
 
 
