@@ -159,6 +159,31 @@ def test_plays_of_a_hit_song_are_split_over_tasks(spark):
     assert len(found) == 40_000 and sum(r.song_id == "S1" for r in found) == 32_000
 
 
+def test_facts_are_numbered_without_being_sorted(spark):
+    """Only plays are sorted, however many songs share a title; ids follow arrival, song and artist."""
+    from tunestar.plans import star
+
+    play = "src_file string, src_line int, start_time timestamp_ntz, user_id long, level string, song string, artist string, session_id string, location string, user_agent string, length double"
+    row = lambda line, song, artist, length: ("f", line, None, line, "free", song, artist, "1", "x", "y", length)
+    plays = spark.createDataFrame(
+        [row(2, "Intro", "Duo", 1.0), row(1, "Intro", None, 2.0), row(3, None, "Duo", 1.0), row(1, "Intro", None, 2.0), row(4, "Intro", "Solo", 9.0)], play)
+    songs = spark.createDataFrame([("S3", "Intro", 2.0), ("S1", "Intro", 3.0), ("S2", "Intro", 1.5), ("S4", "Intro", None)], "song_id string, title string, duration double")
+    artists = spark.createDataFrame([("B", "Duo"), ("A", "Duo"), ("C", None)], "artist_id string, name string")
+    matches = star.PlayMatches(plays, songs, artists)
+    got = [(r.songplay_id, r.user_id, r.song_id, r.artist_id) for r in star.number_facts(matches, start=5).orderBy("songplay_id").collect()]
+    expected = [(1, "S1", None)] * 2 + [(1, "S3", None)] * 2 + [(2, s, a) for s in ("S1", "S2", "S3") for a in "AB"] + [(3, None, "A"), (3, None, "B"), (4, None, None)]
+    assert got == [(n, *r) for n, r in enumerate(expected, 5)]
+
+
+def test_a_shared_title_is_not_repeated_before_the_sort(spark):
+    from tunestar.operators.staging import Stage
+    from tunestar.plans import star
+
+    build = StarBuild(fx.song_records(spark), fx.log_events(spark, fx.EVENT_ROWS))
+    matched = build.matches.matched_plays(Stage(spark, "matched"))
+    assert matched.count() == build.plays.count() < build.fact_rows().count()
+
+
 def test_song_factors_count_what_the_matches_list(build):
     listed = build.matches.song_matches().groupBy("song", "length").count()
     assert rows(listed, "song", "length", "count") == rows(build.matches.song_factors(), "song", "length", "songs")
