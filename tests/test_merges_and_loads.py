@@ -43,6 +43,18 @@ def test_replay_changes_nothing(spark):
     assert count_unmatched_rows(once, twice).first()["unmatched"] == 0
 
 
+def test_new_facts_are_inserted_without_a_shuffle_of_them(spark):
+    fact = lambda ids, level: ids.select(
+        F.col("id").alias("songplay_id"), F.lit(None).cast("timestamp_ntz").alias("start_time"), F.lit(7).cast("long").alias("user_id"), F.lit(level).alias("level"),
+        *[F.lit("x").alias(c) for c in ("song_id", "artist_id", "session_id", "location", "user_agent")])
+    far = 1 << 20
+    stored = fact(spark.range(0, 10), "paid")
+    batch = fact(spark.range(far, far + 3000, 1, 3), "free").unionByName(fact(spark.range(5, 12), "paid")).unionByName(fact(spark.range(8, 12), "free"))
+    got = [(r.songplay_id, r.level) for r in merges.new_songplays(stored, batch).collect()]
+    assert got[:3000] == [(n, "free") for n in range(far, far + 3000)]  # in the order they had
+    assert sorted(got[3000:]) == [(10, "free"), (11, "free")]
+
+
 def test_unmatched_rows_counts_multisets(spark):
     a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "a int, b string")
     b = spark.createDataFrame([(1, None), (2, "x"), (3, "")], "a int, b string")
