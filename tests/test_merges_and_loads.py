@@ -277,3 +277,17 @@ def test_a_fault_in_a_stored_table_blocks_the_merge(spark, scratch):
     before = _contents(wh)
     warehouse.incremental_load(wh, raw)
     assert _contents(wh) == before
+
+
+def test_dense_keys_are_counted_by_ranges(spark):
+    """Null and repeated ids are counted as key by key; 64 ids in a row take one row of the shuffle."""
+    from tunestar.plans import quality
+
+    dense = spark.range(1, 5001, 1, 2).select(F.col("id").alias("songplay_id"))
+    odd = spark.createDataFrame([(None,), (None,), (7,), (7,), (-3,), (-3,), (-4,), (2**62,), (-(2**63),)], "songplay_id long")
+    for ids in (dense, odd, dense.unionByName(odd), dense.limit(0)):
+        one, other = quality.dense_key_violations(ids, "songplay_id"), quality.key_violations(ids, "songplay_id")
+        assert one.collect() == other.collect()
+    assert quality.dense_key_violations(dense.unionByName(odd), "songplay_id").first().violations == 7
+    plan = quality.primary_key_checks({"songplays": dense})._jdf.queryExecution().optimizedPlan().toString()
+    assert "bit_or" in plan

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tunestar.functions import epoch_ms_to_timestamp, user_id_from_text
 from tunestar.operators import dense_ids
 from tunestar.operators.staging import Stage
-from tunestar.plans import star
+from tunestar.plans import quality, star
 from tunestar.schemas import ARRIVAL_ORDER
 
 SKIP_MS, HOUR_MS = 30_000, 3_600_000
@@ -142,8 +142,8 @@ def check_stored_star(stored: Mapping[str, DataFrame]) -> DataFrame:
 
     found = []
     for table, key in KEYS.items():
-        rows = stored[table].groupBy(key).agg(F.count("*").alias("n"))
-        found.append(row(table, key, "primary_key", rows.agg(F.sum(F.when(F.col(key).isNull() | (F.col("n") > 1), F.col("n"))).alias("v"))))
+        count = quality.dense_key_violations if table == "songplays" else quality.key_violations
+        found.append(row(table, key, "primary_key", count(stored[table], key).select(F.col("violations").alias("v"))))
     for table, columns in REQUIRED.items():
         nulls = stored[table].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
         found += [row(table, c, "not_null", nulls.select(F.col(c).alias("v"))) for c in columns]
