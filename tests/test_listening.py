@@ -3,6 +3,7 @@
 import collections
 import datetime
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,3 +93,12 @@ def test_delimited_text_keeps_line_ends(spark, scratch):
 def test_songs_heard_together_at_any_block_size(spark, small_dir, monkeypatch, block):
     monkeypatch.setattr(listening, "SESSION_BLOCK", block)
     assert_same(jobs.songs_heard_together(spark, small_dir), small_dir, listening.SONGS_HEARD_TOGETHER_SQL)
+
+
+def test_song_pairs_are_counted_and_ranked_without_being_shuffled(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(listening, "PAIRS_PER_TASK", 1000)
+    found = jobs.songs_heard_together(spark, small_dir)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Aggregate\(keys=\[a#\d+L?, b#\d+L?\]", plan)
+    assert not re.search(r"hashpartitioning\(a#\d+L?, b#", plan) and len(re.findall(r"hashpartitioning\(a#", plan)) == 1
+    assert_same(found, small_dir, listening.SONGS_HEARD_TOGETHER_SQL)

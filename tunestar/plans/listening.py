@@ -158,6 +158,8 @@ def check_stored_star(stored: Mapping[str, DataFrame]) -> DataFrame:
 
 #: Songs of one session in a block; the songs of two blocks are paired at a time.
 SESSION_BLOCK = 500
+#: About how many pairs one task counts.
+PAIRS_PER_TASK = 2_000_000
 
 
 def songs_heard_together(events: DataFrame, k: int = 10) -> DataFrame:
@@ -166,19 +168,25 @@ def songs_heard_together(events: DataFrame, k: int = 10) -> DataFrame:
     A session counts once for two songs, however often it plays them. Songs get
     numbers in the order of their texts, so pairs are counted on two numbers. The
     songs of a long session are dealt into blocks, so that several tasks pair them.
+
+    Each song is sent to its task with the lists of songs heard beside it. Pairs are
+    listed, counted and ranked there, and neither shuffled nor stored.
     """
     stage = Stage(events.sparkSession, "heard-together")
     heard = star.plays(events).select("song", "artist", "sessionId").dropna()
     songs = stage.put(dense_ids(heard.select("song", "artist").distinct(), "id", order=("song", "artist"), stage=stage), "songs")
-    sessions = stage.put(heard.distinct().join(songs, ["song", "artist"]).select("sessionId", "id"), "sessions")
-    blocks = sessions.groupBy("sessionId").agg(F.ceil(F.count("*") / SESSION_BLOCK).cast("int").alias("blocks")).where(F.col("blocks") > 0)
-    dealt = sessions.join(blocks, "sessionId").withColumn("block", F.pmod("id", "blocks").cast("int"))
-    low = dealt.select("sessionId", F.col("id").alias("a"), F.col("block").alias("low"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("high"))
-    high = dealt.select("sessionId", F.col("id").alias("b"), F.col("block").alias("high"), F.explode(F.sequence(F.lit(0), "block")).alias("low"))
-    met = low.join(high, ["sessionId", "low", "high"]).where("low < high or a < b")
-    counts = stage.put(met.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("sessions")), "counts")
-
-    both = counts.unionByName(counts.select(F.col("b").alias("a"), F.col("a").alias("b"), "sessions"))
+    sessions = stage.put(heard.join(songs, ["song", "artist"]).select("sessionId", "id").distinct(), "sessions")
+    blocks = sessions.groupBy("sessionId").agg(F.count("*").alias("n")).withColumn("blocks", F.ceil(F.col("n") / SESSION_BLOCK).cast("int"))
+    pairs = blocks.agg(F.sum(F.col("n").cast("double") * F.col("n"))).first()[0] or 0
+    dealt = sessions.join(blocks, "sessionId").groupBy("sessionId", "blocks", F.pmod("id", "blocks").cast("int").alias("block"))
+    lists = stage.put(dealt.agg(F.collect_list("id").alias("ids")), "lists")
+    each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    mine = lists.select("sessionId", F.col("block").alias("here"), each.alias("there"), "ids")
+    its = lists.select("sessionId", F.col("block").alias("there"), each.alias("here"), F.col("ids").alias("others"))
+    beside = mine.join(its, ["sessionId", "here", "there"]).select(F.explode("ids").alias("a"), "others")
+    met = beside.repartition(int(pairs / PAIRS_PER_TASK) + 1, "a").select("a", F.explode("others").alias("b")).where("a <> b")
+    both = met.groupBy("a", "b").agg(F.count("*").alias("sessions"))
+
     rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("sessions"), "b"))
     best = both.withColumn("rank", rank).where(F.col("rank") <= k)
     named = lambda number, song, artist: songs.select(F.col("id").alias(number), F.col("song").alias(song), F.col("artist").alias(artist))
